@@ -101,6 +101,11 @@ class Policy:
     task_lookback: str = "1 day"
     # Progress report interval of a full sync.
     progress_window: str = "1 hour"
+    # Streams: how late an event may arrive and still be planned (the batch run
+    # picks up anything later), and how long an idle file's retry state is kept.
+    event_lateness: str = "2 hours"
+    observation_lateness: str = "30 minutes"
+    retry_state_idle_ms: int = 24 * 3600 * 1000
 
     def with_(self, **changes) -> "Policy":
         return replace(self, **changes)

@@ -280,3 +280,49 @@ def write_action_plan(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
     """The reconcile run's action plan: uploads, links, purges, clean-up, control, labels, refreshes."""
     return _run(spark, folder, materialize=True).action_plan()
+
+
+# streams -------------------------------------------------------------------------
+def _watch(spark: SparkSession, folder: str, parts: tuple[str, ...]):
+    from shelfsync.streaming.runner import stream_root
+    from shelfsync.streaming.watch import LiveWatch
+    return LiveWatch(spark, folder, stream_root(spark, "live_watch")).run(parts)
+
+
+def read_file_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _watch(spark, folder, ("routes",)).created()
+
+
+def route_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _watch(spark, folder, ("routes",)).routes()
+
+
+def plan_sidecar_copies(spark: SparkSession, folder: str) -> DataFrame:
+    return _watch(spark, folder, ("copies",)).copies()
+
+
+def pause_new_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return _watch(spark, folder, ("routes", "matches")).pauses()
+
+
+def live_watch(spark: SparkSession, folder: str) -> DataFrame:
+    return _watch(spark, folder, ("routes", "copies", "matches")).plan()
+
+
+def library_file_count(spark: SparkSession, folder: str) -> int:
+    """Files of the cloud library in the snapshot listing: the total a full sync works through."""
+    scan = _run(spark, folder).scan
+    return inv.accepted(scan, "cloud", files_only=True).count()
+
+
+def sync_progress(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfsync.streaming.progress import SyncProgress
+    from shelfsync.streaming.runner import stream_root
+    total = library_file_count(spark, folder)
+    return SyncProgress(spark, folder, stream_root(spark, "sync_progress")).run().report(total)
+
+
+def track_retries(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfsync.streaming.retries import RetryTracker
+    from shelfsync.streaming.runner import stream_root
+    return RetryTracker(spark, folder, stream_root(spark, "track_retries")).run().ledger()

@@ -19,11 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a table as a stream of Parquet files, with its fixed schema."""
-    reader = spark.readStream.schema(TABLES[name])
+    """Read the files ``<folder>/<name>*.parquet`` as a stream, with the table's fixed schema.
+
+    New files that land in ``folder`` under that name pattern are picked up as
+    they arrive; the checkpoint of the consuming query records which were read.
+    """
+    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(folder)
 
 
 class Snapshot:
