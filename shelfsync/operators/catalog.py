@@ -135,3 +135,12 @@ def plan_refresh(targets: DataFrame) -> DataFrame:
         .filter(~F.col("_has_root") | (F.col("target") == "/"))
         .select("target", names[F.col("_t")].alias("tier"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark operators.
+FLATTEN_LIBRARIES_SQL = """
+SELECT library_id, name, CAST(pos AS BIGINT) AS pos,
+  CASE WHEN pi.network_path IS NOT NULL AND pi.network_path <> '' THEN pi.network_path ELSE pi.path END AS path
+FROM (SELECT library_id, name, unnest(path_infos) AS pi, generate_subscripts(path_infos, 1) AS pos
+      FROM media_libraries WHERE name IS NOT NULL AND name <> '')
+"""

@@ -233,3 +233,91 @@ def folder_sizes(scan: DataFrame, policy: Policy = DEFAULT_POLICY,
     )
     return spread.groupBy("store", "folder").agg(
         F.sum("b").cast("long").alias("total_bytes"), F.sum("n").cast("long").alias("files"))
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark
+# operators: as_of is the default 2024-04-01 00:00 UTC.
+AS_OF_SQL = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+
+SCAN_INVENTORY_SQL = f"""
+SELECT path, store, size_bytes, mtime, device, inode, nlink, is_dir, is_symlink,
+  CASE WHEN store IS NULL OR store NOT IN ('downloads', 'staging', 'cloud', 'symlink', 'strm') THEN 'bad_store'
+       WHEN size_bytes IS NULL OR mtime IS NULL OR inode IS NULL THEN 'stat_failed'
+       WHEN mtime > {AS_OF_SQL} THEN 'future_mtime'
+       WHEN NOT coalesce(is_dir, false) AND store = 'staging'
+            AND len(list_filter(string_split(path, '/'), lambda x: x <> '')) < 8 THEN 'too_shallow'
+       WHEN NOT coalesce(is_dir, false) AND store = 'downloads'
+            AND len(list_filter(string_split(path, '/'), lambda x: x <> '')) < 7 THEN 'too_shallow'
+  END AS reject_reason
+FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+"""
+
+# Accepted, complete staging files with their segments, name and extension.
+STAGED_FILES_SQL = f"""
+staged AS (
+  SELECT path, size_bytes, nlink, device, inode, segs, segs[-1] AS name,
+    regexp_extract(path, '(?s)^(.*)/[^/]*$', 1) AS parent,
+    CASE WHEN regexp_matches(segs[-1], '(?s)^.+\\.[^.]*$')
+         THEN lower(regexp_extract(segs[-1], '(?s)^.+\\.([^.]*)$', 1)) END AS ext,
+    '/' || array_to_string(segs[1:7], '/') AS title_path
+  FROM (SELECT *, list_filter(string_split(path, '/'), lambda x: x <> '') AS segs
+        FROM (SELECT DISTINCT ON (path) * FROM file_listing))
+  WHERE store = 'staging' AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL
+    AND inode IS NOT NULL AND mtime <= {AS_OF_SQL} AND len(segs) >= 8
+    AND NOT coalesce(lower(regexp_extract(segs[-1], '(?s)^.+\\.([^.]*)$', 1)) = '!qb'
+                     AND regexp_matches(segs[-1], '(?s)^.+\\.[^.]*$'), false)
+)
+"""
+
+MAP_PATHS_SQL = f"""
+WITH {STAGED_FILES_SQL}
+SELECT path,
+  '/netdisk(acct01)/media' || substr(path, 19) AS cloud_path,
+  '/local/dl/hlink' || substr(path, 19) AS gateway_path,
+  '/mnt/pool/netdisk/media' || substr(path, 19) AS mount_path,
+  '/mnt/pool/link/slink' || substr(path, 19) AS symlink_path,
+  CASE WHEN ext IN ('mp4', 'mkv', 'm2ts', 'iso', 'wmv', '3gp', 'ts', 'flv', 'rm', 'rmvb', 'avi', 'mov', 'vob',
+                    'm4v', 'f4v', 'webm', 'mpg', 'mpeg', 'asf', 'asx', 'dat', 'flac', 'ape', 'wav')
+       THEN '/mnt/pool/link/strm' || regexp_replace(substr(path, 19), '\\.[^./]*$', '.strm')
+       ELSE '/mnt/pool/link/strm' || substr(path, 19) END AS strm_path
+FROM staged
+"""
+
+CLASSIFY_FILES_SQL = f"""
+WITH {STAGED_FILES_SQL},
+k AS (
+  SELECT path, size_bytes, parent, title_path,
+    CASE WHEN ext IN ('mp4', 'mkv', 'm2ts', 'iso', 'wmv', '3gp', 'ts', 'flv', 'rm', 'rmvb', 'avi', 'mov', 'vob',
+                      'm4v', 'f4v', 'webm', 'mpg', 'mpeg', 'asf', 'asx', 'dat', 'flac', 'ape', 'wav') THEN 'media'
+         WHEN ext IN ('nfo', 'jpg', 'jpeg', 'png', 'gif', 'webp', 'txt', 'md5', 'xml', 'srt', 'ass', 'sup', 'mp3',
+                      'aac', 'doc', 'docx', 'pdf', 'ssa', 'sub', 'vtt', 'smi', 'lrc') THEN 'sidecar'
+         ELSE 'other' END AS kind
+  FROM staged
+)
+SELECT path, kind,
+  CASE WHEN kind = 'media' AND size_bytes > 10485760 AND parent = title_path THEN 'Movie' ELSE 'Series' END
+    AS program_type
+FROM k
+"""
+
+FOLDER_SIZES_SQL = f"""
+WITH a AS (
+  SELECT *, list_filter(string_split(path, '/'), lambda x: x <> '') AS segs,
+    CASE store WHEN 'staging' THEN '/mnt/pool/dl/hlink' WHEN 'downloads' THEN '/mnt/pool/dl/qb'
+               WHEN 'cloud' THEN '/netdisk(acct01)/media' WHEN 'symlink' THEN '/mnt/pool/link/slink'
+               WHEN 'strm' THEN '/mnt/pool/link/strm' END AS root
+  FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store IN ('downloads', 'staging', 'cloud', 'symlink', 'strm') AND NOT is_dir AND NOT is_symlink
+    AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL AND mtime <= {AS_OF_SQL}
+    AND NOT (store = 'staging' AND len(list_filter(string_split(path, '/'), lambda x: x <> '')) < 8)
+    AND NOT (store = 'downloads' AND len(list_filter(string_split(path, '/'), lambda x: x <> '')) < 7)
+),
+f AS (
+  SELECT store, size_bytes,
+    unnest(list_transform(range(len(list_filter(string_split(root, '/'), lambda x: x <> '')), len(segs)),
+                          lambda i: '/' || array_to_string(segs[1:i + 1], '/'))) AS folder
+  FROM a WHERE starts_with(path, root || '/')
+)
+SELECT store, folder, CAST(sum(size_bytes) AS BIGINT) AS total_bytes, count(*) AS files
+FROM f GROUP BY store, folder
+"""

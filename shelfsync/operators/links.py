@@ -203,3 +203,19 @@ def link_summary(results: DataFrame) -> DataFrame:
 def link_errors(results: DataFrame) -> DataFrame:
     return results.filter(F.col("outcome") == "error").dropDuplicates(["action_id"]) \
         .select("action_id", "run_id", "mode", "target", "reason")
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark operators.
+LINK_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT ON (action_id) * FROM link_results)
+SELECT run_id, mode,
+  count(*) FILTER (WHERE outcome = 'created') AS created, count(*) FILTER (WHERE outcome = 'copied') AS copied,
+  count(*) FILTER (WHERE outcome = 'skipped') AS skipped, count(*) FILTER (WHERE outcome = 'error') AS errors,
+  count(*) AS total
+FROM r GROUP BY run_id, mode
+"""
+
+LINK_ERRORS_SQL = """
+SELECT DISTINCT ON (action_id) action_id, run_id, mode, target, reason
+FROM link_results WHERE outcome = 'error'
+"""

@@ -123,3 +123,27 @@ def affected_titles(purge: DataFrame, links: DataFrame, current: DataFrame) -> D
         .unionByName(links.select("path")).distinct()
     media = current.filter(F.col("kind") == "media").select("path", "label")
     return media.join(paths, "path", "left_semi").select("label").distinct()
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark operators.
+STORAGE_REPORT_SQL = """
+WITH a AS (
+  SELECT * FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = 'cloud' AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+),
+t AS (
+  SELECT CAST(coalesce(sum(size_bytes) FILTER (WHERE NOT is_dir), 0) AS BIGINT) AS b,
+    count(*) FILTER (WHERE NOT is_dir) AS f, count(*) FILTER (WHERE is_dir) AS d FROM a
+),
+acc AS (
+  SELECT *, rtrim(root, '/') = '/netdisk(acct01)/media' OR rtrim(root, '/') = ''
+    OR starts_with('/netdisk(acct01)/media', rtrim(root, '/') || '/') AS holds
+  FROM storage_accounts
+)
+SELECT account_id, total_bytes // 1099511627776 AS total_tib, used_bytes // 1099511627776 AS used_tib,
+  free_bytes // 1099511627776 AS free_tib, quota_total - quota_free AS quota_used,
+  CASE WHEN holds THEN b ELSE 0 END AS library_bytes, CASE WHEN holds THEN f ELSE 0 END AS library_files,
+  CASE WHEN holds THEN d ELSE 0 END AS library_folders
+FROM acc, t
+"""

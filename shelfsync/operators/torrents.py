@@ -119,3 +119,36 @@ def unused_categories(categories: DataFrame, torrents: DataFrame, removed: DataF
     remaining = torrents.join(removed.select("hash").distinct(), "hash", "left_anti") \
         .filter(F.col("category").isNotNull()).select("category").distinct()
     return categories.select("category").distinct().join(remaining, "category", "left_anti")
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark operators.
+UNRECOGNIZED_TORRENTS_SQL = """
+SELECT hash, name FROM torrents
+WHERE state_group = 'seeding' AND (category IS NULL OR category = '')
+"""
+
+PLAN_DEAD_TORRENTS_SQL = """
+WITH t AS (SELECT *, trackers[len(trackers)].msg AS msg FROM torrents WHERE state_group = 'downloading')
+SELECT hash, name, size // 1073741824 AS size_gib, round(progress * 100, 2) AS progress_pct
+FROM t
+WHERE len(trackers) > 0 AND msg IS NOT NULL AND (
+  contains(msg, 'exist') OR contains(msg, 'anned') OR contains(msg, 'register') OR contains(msg, 'Dupe')
+  OR contains(msg, 'Nuked') OR contains(msg, 'frozen') OR contains(msg, '音轨') OR contains(msg, '压制')
+  OR contains(msg, '重新') OR contains(msg, '出错') OR contains(msg, '标错') OR contains(msg, '错误')
+  OR contains(msg, '打包'))
+"""
+
+PLAN_RETENTION_SQL = """
+WITH t AS (
+  SELECT *, string_split(category, '-') AS f FROM torrents
+  WHERE state_group = 'seeding' AND contains(category, '可删')
+)
+SELECT hash, name,
+  CASE WHEN ((contains(tracker, 'chdbits') OR contains(magnet_uri, 'chdbits')) AND seeding_time // 3600 < 6 * 24)
+         OR ((contains(tracker, 'btschool') OR contains(magnet_uri, 'btschool')) AND seeding_time // 3600 < 5 * 24)
+       THEN 'hold'
+       WHEN len(f) < 4 OR (regexp_matches(f[4], '[A-Za-z]') AND NOT regexp_matches(f[4], '[\\x{4E00}-\\x{9FFF}]'))
+       THEN 'suspect'
+       ELSE 'delete' END AS decision
+FROM t
+"""

@@ -237,3 +237,55 @@ def queue_summary(tasks: DataFrame) -> DataFrame:
         F.count_if(st.isin(*FAILED_STATUSES)).alias("failed"),
         F.count_if(~st.isin("Pause", *FAILED_STATUSES) | st.isNull()).alias("active"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark operators.
+QUEUE_SUMMARY_SQL = """
+SELECT count(*) AS total,
+  count(*) FILTER (WHERE status = 'Pause') AS paused,
+  count(*) FILTER (WHERE status IN ('Error', 'FatalError')) AS failed,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN ('Pause', 'Error', 'FatalError')) AS active
+FROM upload_tasks
+"""
+
+
+def _staged_sql() -> str:
+    from shelfsync.operators.inventory import STAGED_FILES_SQL
+    return STAGED_FILES_SQL
+
+
+MARK_IN_CLOUD_SQL = f"""
+WITH {_staged_sql()},
+cloud AS (
+  SELECT DISTINCT path FROM file_listing
+  WHERE store = 'cloud' AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+)
+SELECT s.path, '/netdisk(acct01)/media' || substr(s.path, 19) AS cloud_path, c.path IS NOT NULL AS in_cloud
+FROM staged s LEFT JOIN cloud c ON c.path = '/netdisk(acct01)/media' || substr(s.path, 19)
+"""
+
+ATTACH_UPLOAD_STATUS_SQL = f"""
+WITH {_staged_sql()},
+first AS (SELECT dest_path, min(task_seq) AS task_seq FROM upload_tasks GROUP BY dest_path)
+SELECT s.path, f.task_seq, t.status
+FROM staged s
+LEFT JOIN first f ON f.dest_path = '/netdisk(acct01)/media' || substr(s.path, 19)
+LEFT JOIN upload_tasks t ON t.task_seq = f.task_seq
+"""
+
+ATTACH_GROUP_WAIT_SQL = f"""
+WITH {_staged_sql()}
+SELECT path,
+  CASE WHEN contains(name, 'CMCT') THEN 'CMCT' WHEN contains(name, 'ADE') THEN 'ADE'
+       WHEN contains(name, 'FRDS') THEN 'FRDS' WHEN contains(name, 'CHD') THEN 'CHD'
+       WHEN contains(name, 'WiKi') THEN 'WiKi' WHEN contains(name, 'beAst') THEN 'beAst'
+       WHEN contains(name, 'PTer') THEN 'PTer' WHEN contains(name, 'OurTV') THEN 'OurTV'
+       WHEN contains(name, 'HHWEB') THEN 'HHWEB' END AS release_group,
+  CAST(CASE WHEN contains(name, 'CMCT') THEN 8 WHEN contains(name, 'ADE') THEN 5
+       WHEN contains(name, 'FRDS') THEN 5 WHEN contains(name, 'CHD') THEN 24
+       WHEN contains(name, 'WiKi') THEN 10 WHEN contains(name, 'beAst') THEN 12
+       WHEN contains(name, 'PTer') THEN 15 WHEN contains(name, 'OurTV') THEN 6
+       WHEN contains(name, 'HHWEB') THEN 8 END AS BIGINT) AS group_wait_hours
+FROM staged
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfsync.operators import inventory as inv
 from shelfsync.operators import uploads as up
 from shelfsync.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from shelfsync.sources.checkpoints import checkpoint_dir
 from shelfsync.sources.ledger import ledger_carry_over
 from shelfsync.sources.snapshots import Snapshot
 
@@ -43,7 +44,8 @@ class FileStates:
         plans that follow read it back instead of recomputing (and re-shuffling)
         the lineage, and a lost executor costs no recomputation from the inputs.
         """
-        if self.materialize and df.sparkSession.sparkContext.getCheckpointDir():
+        if self.materialize:
+            checkpoint_dir(df.sparkSession)
             return df.checkpoint(eager=True)
         return df
 

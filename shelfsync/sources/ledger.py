@@ -56,3 +56,11 @@ def write_ledger(version: DataFrame, path: str, run_id: str) -> None:
     """
     replace_run_partitions(version.select("run_id", "cloud_path", "process_count", "wait_hours",
                                           "written_at"), path, "ledger", "run_id", run_id)
+
+
+# Reference SQL (DuckDB dialect) for the version read by the run 'r20240401T0000'.
+LEDGER_CARRY_OVER_SQL = """
+WITH v AS (SELECT max(run_id) AS version FROM retry_ledger WHERE run_id < 'r20240401T0000')
+SELECT DISTINCT l.cloud_path, l.process_count, l.wait_hours, l.run_id AS version
+FROM retry_ledger l JOIN v ON l.run_id = v.version
+"""
