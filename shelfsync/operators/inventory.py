@@ -315,7 +315,7 @@ WITH a AS (
 f AS (
   SELECT store, size_bytes,
     unnest(list_transform(range(len(list_filter(string_split(root, '/'), lambda x: x <> '')), len(segs)),
-                          lambda i: '/' || array_to_string(segs[1:i + 1], '/'))) AS folder
+                          lambda i: '/' || array_to_string(segs[1:i], '/'))) AS folder
   FROM a WHERE starts_with(path, root || '/')
 )
 SELECT store, folder, CAST(sum(size_bytes) AS BIGINT) AS total_bytes, count(*) AS files
