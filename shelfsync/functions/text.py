@@ -17,26 +17,23 @@ def readable_size(n: Column) -> Column:
     """'0 B' for n <= 0, else n / 1024^k with two decimals and a unit.
 
     k is the largest power (at most 6) with n > 1024^k, so an exact power keeps
-    the lower unit: 1024 is '1024.00 B'. Rounding is half-to-even on the exact
-    quotient, done in decimal arithmetic so no float error creeps in.
+    the lower unit: 1024 is '1024.00 B'. It comes from the bit length of n - 1:
+    n > 2^(10k) exactly when n - 1 has more than 10k bits. Rounding is
+    half-to-even on the exact quotient, done in decimal arithmetic so no float
+    error creeps in.
     """
-    k = F.lit(0)
-    d = F.lit(1)
-    for i in range(1, 7):
-        k = F.when(n > F.lit(1024 ** i), F.lit(i)).otherwise(k)
-        d = F.when(n > F.lit(1024 ** i), F.lit(1024 ** i)).otherwise(d)
+    bits = F.length(F.bin(n - F.lit(1)))
+    k = F.least(F.lit(6), idiv(bits - F.lit(1), 10)).cast("int")
     dec = "decimal(38,0)"
-    dd = d.cast(dec)
+    d = F.call_function("shiftleft", F.lit(1).cast("long"), k * 10).cast(dec)
     m = n.cast(dec) * F.lit(100).cast(dec)
-    c = idiv(m, dd)
-    r2 = (m - c.cast(dec) * dd) * F.lit(2).cast(dec)
-    up = (r2 > dd) | ((r2 == dd) & (F.pmod(c, F.lit(2)) == 1))
-    cents = c + up.cast("long")
-    text = F.concat(
-        idiv(cents, 100).cast("string"), F.lit("."),
-        F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"),
-        F.lit(" "), F.element_at(F.array(*[F.lit(u) for u in SIZE_UNITS]), k + 1),
-    )
+    # floor(m / d) and the remainder, then half-to-even on the remainder.
+    cents = F.call_function("div", m, d)
+    r2 = F.call_function("mod", m, d) * F.lit(2).cast(dec)
+    up = F.when(r2 > d, 1).when((r2 == d) & (F.pmod(cents, F.lit(2)) == 1), 1).otherwise(0)
+    rounded = cents + up
+    text = F.format_string("%d.%02d %s", idiv(rounded, 100), F.pmod(rounded, F.lit(100)),
+                           F.element_at(F.array(*[F.lit(u) for u in SIZE_UNITS]), k + 1))
     return F.when(n.isNull(), F.lit(None).cast("string")).when(n <= 0, F.lit("0 B")).otherwise(text)
 
 
