@@ -11,6 +11,13 @@ def _table_name(kind: str, path: str) -> str:
     return f"shelfsync_{kind}_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
 
 
+def _exists(spark, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def replace_run_partitions(df: DataFrame, path: str, kind: str, run_col: str, run_id: str,
                            sub_partitions: tuple[str, ...] = ()) -> None:
     """Replace every partition of one run in the Parquet table at ``path``.
@@ -28,7 +35,8 @@ def replace_run_partitions(df: DataFrame, path: str, kind: str, run_col: str, ru
     parts = ", ".join(f"`{c}`" for c in (run_col, *sub_partitions))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols_ddl}) USING parquet "
               f"PARTITIONED BY ({parts}) LOCATION '{path}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
+    if _exists(spark, path):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     view = f"{name}_incoming"
     df.select(*data_cols, *sub_partitions).createOrReplaceTempView(view)
     spec = ", ".join([f"`{run_col}` = '{run_id}'", *[f"`{c}`" for c in sub_partitions]])
