@@ -74,3 +74,34 @@ class SyncProgress:
 
     def report(self, total: int) -> DataFrame:
         return progress_report(self.counts(), total)
+
+
+# Reference SQL (DuckDB dialect): the progress report over link_results read in
+# batch, with the library's accepted cloud files as the total.
+SYNC_PROGRESS_SQL = """
+WITH r AS (SELECT DISTINCT ON (action_id) * FROM link_results),
+tot AS (
+  SELECT count(*) AS total FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = 'cloud' AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+),
+w AS (SELECT run_id, mode, time_bucket(INTERVAL 1 HOUR, ts) AS window_start, count(*) AS done
+      FROM r GROUP BY run_id, mode, window_start),
+s AS (SELECT run_id, min(ts) AS t0 FROM r GROUP BY run_id),
+x AS (
+  SELECT w.run_id, w.mode, w.window_start, w.window_start + INTERVAL 1 HOUR AS window_end, w.done,
+    sum(w.done) OVER (PARTITION BY w.run_id, w.mode ORDER BY w.window_start) AS so_far,
+    (epoch_us(w.window_start + INTERVAL 1 HOUR) - epoch_us(s.t0)) // 1000000 AS secs
+  FROM w JOIN s ON s.run_id = w.run_id
+),
+y AS (
+  SELECT *, concat_ws(' ',
+      CASE WHEN secs // 3600 > 0 THEN (secs // 3600) || '小时' END,
+      CASE WHEN (secs % 3600) // 60 > 0 THEN ((secs % 3600) // 60) || '分钟' END,
+      CASE WHEN secs % 60 > 0 THEN (secs % 60) || '秒' END) AS parts
+  FROM x
+)
+SELECT run_id, mode, window_start, window_end, done, CAST(so_far AS BIGINT) AS done_so_far,
+  round(so_far / total * 100, 4) AS pct, CASE WHEN parts = '' THEN '0秒' ELSE parts END AS elapsed
+FROM y, tot
+"""
