@@ -55,7 +55,10 @@ def scan_inventory(listing: DataFrame, as_of: datetime = DEFAULT_AS_OF,
         .when(not_dir & (F.col("store") == "downloads")
               & (F.size(segs) < policy.downloads_title_level + 1), "too_shallow")
     )
-    return listing.dropDuplicates(["path"]).withColumn("reject_reason", reason)
+    # Rows equal in path are whole copies, so they share their store: keying the
+    # de-duplication on (store, path) gives the same rows, and lets a consumer's
+    # filter on store reach the Parquet scan instead of waiting behind the shuffle.
+    return listing.dropDuplicates(["store", "path"]).withColumn("reject_reason", reason)
 
 
 SCAN_COLUMNS = ["path", "store", "size_bytes", "mtime", "device", "inode", "nlink",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfsync.operators import inventory as inv
 from shelfsync.operators import uploads as up
 from shelfsync.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from shelfsync.sources.checkpoints import checkpoint_dir
+from shelfsync.sources.checkpoints import write_shared_table
 from shelfsync.sources.ledger import ledger_carry_over
 from shelfsync.sources.snapshots import Snapshot
 
@@ -37,21 +37,21 @@ class FileStates:
         self.link_mode = link_mode or policy.part_link_mode
         self.materialize = materialize
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a frame that many plans share, when asked and a checkpoint folder is set.
+    def _keep(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write a frame that many plans share once, when asked, and read it back.
 
-        The checkpoint goes to the session's shared checkpoint folder, so the
-        plans that follow read it back instead of recomputing (and re-shuffling)
-        the lineage, and a lost executor costs no recomputation from the inputs.
+        It goes to the session's shared checkpoint folder as Parquet, so the plans
+        that follow read it instead of recomputing (and re-shuffling) the lineage,
+        each with its own column and partition pruning, and a lost executor costs
+        no recomputation from the inputs.
         """
         if self.materialize:
-            checkpoint_dir(df.sparkSession)
-            return df.checkpoint(eager=True)
+            return write_shared_table(df, name, partition_by)
         return df
 
     @cached_property
     def scan(self) -> DataFrame:
-        return self._keep(inv.scan_inventory(self.snap.file_listing, self.as_of, self.policy))
+        return self._keep(inv.scan_inventory(self.snap.file_listing, self.as_of, self.policy), "scan", ("store",))
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -96,7 +96,8 @@ class FileStates:
     @cached_property
     def advanced(self) -> DataFrame:
         """Every staged file with its ledger transition and subset flags (one row per path)."""
-        return self._keep(up.with_subsets(up.advance_ledger(self.waits, self.ledger, self.policy), self.policy))
+        return self._keep(up.with_subsets(up.advance_ledger(self.waits, self.ledger, self.policy), self.policy),
+                          "file_state")
 
     @cached_property
     def routes(self) -> DataFrame:

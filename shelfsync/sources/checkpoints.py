@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -22,3 +24,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="shelfsync-checkpoints-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
+
+
+def write_shared_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but the read-back is a file
+    scan: every consumer gets column pruning, filter pushdown and, on the
+    partition columns, partition pruning. A frame that many plans share is
+    then computed (and shuffled) once, and each plan reads only the columns
+    and partitions it needs. Each call writes a fresh folder; the folder is
+    scratch that belongs to the checkpoint folder.
+    """
+    spark = df.sparkSession
+    folder = os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder).select(*df.columns)
