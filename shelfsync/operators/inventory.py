@@ -78,26 +78,25 @@ def enrich_inventory(scan: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Accepted staging and downloads files with name, parent, ext, levels, age and size."""
     files = accepted(scan, files_only=True).filter(F.col("store").isin("staging", "downloads"))
-    segs = P.segments(F.col("path"))
     lvl = F.when(F.col("store") == "staging", F.lit(policy.staging_title_level)) \
         .otherwise(F.lit(policy.downloads_title_level))
     age_us = F.lit(as_of_micros(as_of)) - F.unix_micros(F.col("mtime"))
-    return (
-        files.withColumn("_segs", segs)
-        .withColumn("name", F.try_element_at(F.col("_segs"), F.lit(-1)))
-        .withColumn("parent", P.parent_of(F.col("path")))
-        .withColumn("ext", P.ext_of(F.col("name")))
-        .withColumn("depth", F.size(F.col("_segs")).cast("long"))
-        .withColumn("title_folder", F.try_element_at(F.col("_segs"), lvl))
-        .withColumn("title_path", F.when(
-            F.size(F.col("_segs")) >= lvl,
-            F.concat(F.lit("/"), F.array_join(F.slice(F.col("_segs"), F.lit(1), lvl), "/"))))
-        .withColumn("subtype", F.try_element_at(F.col("_segs"), lvl - 1))
-        .withColumn("age_hours", P.idiv(age_us, F.lit(HOUR_US)))
-        .withColumn("age_minutes", P.idiv(age_us, F.lit(MINUTE_US)))
-        .withColumn("size_readable", readable_size(F.col("size_bytes")))
-        .drop("_segs")
-    )
+    segs = F.col("_segs")
+    name = F.try_element_at(segs, F.lit(-1))
+    # One projection for all derived columns keeps the plan (and its analysis) small.
+    return files.withColumn("_segs", P.segments(F.col("path"))).withColumns({
+        "name": name,
+        "parent": P.parent_of(F.col("path")),
+        "ext": P.ext_of(name),
+        "depth": F.size(segs).cast("long"),
+        "title_folder": F.try_element_at(segs, lvl),
+        "title_path": F.when(F.size(segs) >= lvl,
+                             F.concat(F.lit("/"), F.array_join(F.slice(segs, F.lit(1), lvl), "/"))),
+        "subtype": F.try_element_at(segs, lvl - 1),
+        "age_hours": P.idiv(age_us, F.lit(HOUR_US)),
+        "age_minutes": P.idiv(age_us, F.lit(MINUTE_US)),
+        "size_readable": readable_size(F.col("size_bytes")),
+    }).drop("_segs")
 
 
 ENRICH_COLUMNS = ["path", "store", "name", "parent", "ext", "depth", "title_folder",
@@ -129,14 +128,14 @@ def map_paths(staged: DataFrame, mode: str = "both", policy: Policy = DEFAULT_PO
     strm = F.concat(F.lit(r.strm), rel)
     strm = F.when(is_media(F.coalesce(F.col("ext"), F.lit("")), policy), P.replace_ext(strm, "strm")) \
         .otherwise(strm)
-    return (
-        staged.withColumn("cloud_path", F.concat(F.lit(r.cloud), rel))
-        .withColumn("gateway_path", F.concat(F.lit(r.gateway), rel))
-        .withColumn("mount_path", F.concat(F.lit(r.mount), rel))
-        .withColumn("symlink_path", F.concat(F.lit(r.symlink), rel) if "slink" in modes
-                    else F.lit(None).cast("string"))
-        .withColumn("strm_path", strm if "strm" in modes else F.lit(None).cast("string"))
-    )
+    none = F.lit(None).cast("string")
+    return staged.withColumns({
+        "cloud_path": F.concat(F.lit(r.cloud), rel),
+        "gateway_path": F.concat(F.lit(r.gateway), rel),
+        "mount_path": F.concat(F.lit(r.mount), rel),
+        "symlink_path": F.concat(F.lit(r.symlink), rel) if "slink" in modes else none,
+        "strm_path": strm if "strm" in modes else none,
+    })
 
 
 def extract_titles(df: DataFrame, folder_col: str = "title_folder",
@@ -147,23 +146,22 @@ def extract_titles(df: DataFrame, folder_col: str = "title_folder",
     if skip_col is not None:
         ok = ok & ~F.coalesce(F.col(skip_col), F.lit(False))
     raw = F.when(ok, F.regexp_extract(folder, TITLE_PATTERN, 1))
-    return (
-        df.withColumn("title_raw", raw)
-        .withColumn("title", F.regexp_replace(F.col("title_raw"), "-", ""))
-        .withColumn("year", F.when(ok, F.regexp_extract(folder, TITLE_PATTERN, 2)))
-        .withColumn("tmdb_id", F.when(ok, F.regexp_extract(folder, TITLE_PATTERN, 3)))
-    )
+    return df.withColumns({
+        "title_raw": raw,
+        "title": F.regexp_replace(raw, "-", ""),
+        "year": F.when(ok, F.regexp_extract(folder, TITLE_PATTERN, 2)),
+        "tmdb_id": F.when(ok, F.regexp_extract(folder, TITLE_PATTERN, 3)),
+    })
 
 
 def audit_names(df: DataFrame) -> DataFrame:
     """name_ok: CJK text before the first episode or TMDB marker; meta_name: only letters, '-', '.'."""
     name = F.col("name")
     before = F.regexp_extract(name, NAME_PREFIX_PATTERN, 1)
-    return (
-        df.withColumn("name_ok", F.when(name.rlike("(?sU)" + MARKER), before.rlike(CJK))
-                      .otherwise(F.lit(False)))
-        .withColumn("meta_name", name.rlike(META_NAME_PATTERN))
-    )
+    return df.withColumns({
+        "name_ok": F.when(name.rlike("(?sU)" + MARKER), before.rlike(CJK)).otherwise(F.lit(False)),
+        "meta_name": name.rlike(META_NAME_PATTERN),
+    })
 
 
 def classify_files(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -171,10 +169,9 @@ def classify_files(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     ext = F.coalesce(F.col("ext"), F.lit(""))
     kind = F.when(is_media(ext, policy), "media").when(is_sidecar(ext, policy), "sidecar") \
         .otherwise("other")
-    movie = (kind == "media") & (F.col("size_bytes") > policy.large_file_bytes) \
+    movie = is_media(ext, policy) & (F.col("size_bytes") > policy.large_file_bytes) \
         & (F.col("parent") == F.col("title_path"))
-    return df.withColumn("kind", kind).withColumn(
-        "program_type", F.when(movie, "Movie").otherwise("Series"))
+    return df.withColumns({"kind": kind, "program_type": F.when(movie, "Movie").otherwise("Series")})
 
 
 def sanitize_names(cloud_files: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

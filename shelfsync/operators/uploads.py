@@ -106,12 +106,11 @@ def with_subsets(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     uploaded: in the cloud; uploading: queued, media and large; hardlinked: nlink > 1.
     """
     live = ~F.coalesce(F.col("exhausted"), F.lit(False))
-    return (
-        df.withColumn("in_uploaded", live & F.col("in_cloud"))
-        .withColumn("in_uploading", live & F.col("task_seq").isNotNull() & (F.col("kind") == "media")
-                    & is_large(policy))
-        .withColumn("in_hardlinked", live & F.coalesce(F.col("nlink") > 1, F.lit(False)))
-    )
+    return df.withColumns({
+        "in_uploaded": live & F.col("in_cloud"),
+        "in_uploading": live & F.col("task_seq").isNotNull() & (F.col("kind") == "media") & is_large(policy),
+        "in_hardlinked": live & F.coalesce(F.col("nlink") > 1, F.lit(False)),
+    })
 
 
 def route_files(df: DataFrame) -> DataFrame:
@@ -154,14 +153,13 @@ def attach_size_wait(df: DataFrame, staging_folders: DataFrame,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """basis_bytes (a Movie's own size, a Series' parent-folder total), size wait, base wait."""
     parents = staging_folders.select(F.col("folder").alias("_pf"), F.col("total_bytes").alias("_pb"))
-    return (
-        df.join(parents, df["parent"] == parents["_pf"], "left")
-        .withColumn("basis_bytes", F.when(F.col("program_type") == "Movie", F.col("size_bytes"))
-                    .otherwise(F.col("_pb")))
-        .withColumn("size_wait_hours", size_wait(F.col("basis_bytes"), policy))
-        .withColumn("wait_hours", F.coalesce(F.col("group_wait_hours"), F.col("size_wait_hours")))
-        .drop("_pf", "_pb")
-    )
+    basis = F.when(F.col("program_type") == "Movie", F.col("size_bytes")).otherwise(F.col("_pb"))
+    band = size_wait(basis, policy)
+    return df.join(parents, df["parent"] == parents["_pf"], "left").withColumns({
+        "basis_bytes": basis,
+        "size_wait_hours": band,
+        "wait_hours": F.coalesce(F.col("group_wait_hours"), band),
+    }).drop("_pf", "_pb")
 
 
 def advance_ledger(df: DataFrame, ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -186,13 +184,10 @@ def advance_ledger(df: DataFrame, ledger: DataFrame, policy: Policy = DEFAULT_PO
                  .when(has & F.col("in_cloud"), nul).when(has, w).otherwise(nul))
     eff = (F.when(exhausted, nul).when(~has & active, base).when(has & active, w + inc)
            .when(has, w).otherwise(base))
-    return (
-        j.withColumn("next_count", next_count).withColumn("next_wait", next_wait)
-        .withColumn("effective_wait_hours", eff)
-        .withColumn("exhausted", exhausted)
-        .withColumn("allow", F.col("age_hours") >= F.col("effective_wait_hours"))
-        .drop("_lp", "_c", "_w")
-    )
+    return j.withColumns({
+        "next_count": next_count, "next_wait": next_wait, "effective_wait_hours": eff,
+        "exhausted": exhausted, "allow": F.col("age_hours") >= eff,
+    }).drop("_lp", "_c", "_w")
 
 
 def plan_upload_control(df: DataFrame) -> DataFrame:
@@ -217,15 +212,13 @@ def plan_upload_control(df: DataFrame) -> DataFrame:
         .otherwise(r("none"))
     )
     relabel = (F.col("program_type") == "Movie") & (F.col("state") != "metadata") & F.col("_r.s").isNotNull()
-    return (
-        df.withColumn("_r", rule)
-        .withColumn("action", F.col("_r.a"))
-        .withColumn("counter", F.col("_r.c"))
-        .withColumn("new_state", F.when(relabel, F.col("_r.s")).otherwise(F.col("state")))
-        .withColumn("new_label", F.when(relabel, swap_label_prefix(F.col("label"), F.col("new_state")))
-                    .otherwise(F.col("label")))
-        .drop("_r")
-    )
+    new_state = F.when(relabel, F.col("_r.s")).otherwise(F.col("state"))
+    return df.withColumn("_r", rule).withColumns({
+        "action": F.col("_r.a"),
+        "counter": F.col("_r.c"),
+        "new_state": new_state,
+        "new_label": F.when(relabel, swap_label_prefix(F.col("label"), new_state)).otherwise(F.col("label")),
+    }).drop("_r")
 
 
 def queue_summary(tasks: DataFrame) -> DataFrame:
