@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsync.functions import paths as P
 from shelfsync.functions.text import readable_size
 from shelfsync.operators.inventory import TITLE_PATTERN, accepted
-from shelfsync.operators.uploads import queue_summary
+from shelfsync.operators.uploads import LABELLED_FILES_SQL, _TITLE_SQL, _staged_sql, queue_summary
 from shelfsync.policy import DEFAULT_POLICY, TIB, Policy
 
 
@@ -147,3 +147,26 @@ SELECT account_id, total_bytes // 1099511627776 AS total_tib, used_bytes // 1099
   CASE WHEN holds THEN d ELSE 0 END AS library_folders
 FROM acc, t
 """
+
+SECTION_STATE_SUMMARY_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}
+SELECT subtype, state, count(*) AS files, CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS bytes
+FROM labelled GROUP BY subtype, state
+"""
+
+TITLE_COMPLETENESS_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL},
+g AS (
+  SELECT title_path, any_value(title_folder) AS tf, any_value(subtype) AS st, count(*) AS files,
+    count(*) FILTER (WHERE in_cloud) AS uploaded, count(*) FILTER (WHERE NOT in_cloud) AS missing,
+    bool_or(NOT (name_ok OR meta_name)) AS bad
+  FROM labelled GROUP BY title_path
+)
+SELECT title_path,
+  coalesce(CASE WHEN regexp_matches(tf, '{_TITLE_SQL}') THEN replace(regexp_extract(tf, '{_TITLE_SQL}', 1), '-', '')
+           END, '未知') AS title,
+  coalesce(CASE WHEN regexp_matches(tf, '{_TITLE_SQL}') THEN regexp_extract(tf, '{_TITLE_SQL}', 2) END, '未知') AS year,
+  coalesce(st, '剧集') AS subtype, files, uploaded, missing,
+  CASE WHEN bad THEN 'rename' WHEN missing > 0 THEN 'incomplete' ELSE 'complete' END AS completeness
+FROM g
+"""

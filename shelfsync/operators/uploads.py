@@ -282,3 +282,90 @@ SELECT path,
        WHEN contains(name, 'HHWEB') THEN 8 END AS BIGINT) AS group_wait_hours
 FROM staged
 """
+
+
+# The same rules in DuckDB's regular expressions: \p{Nd} for Unicode digits and
+# the Unicode white-space set spelled out, as Java's (?U)\d and (?U)\s read them.
+_WS_SQL = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+_TITLE_SQL = (r"(?s)^(.*?)" + _WS_SQL + r"*\((\p{Nd}{4})\)" + _WS_SQL
+              + r"*[\{\[](?:tmdbid|tmdb)[-=](\p{Nd}+)[\}\]]")
+_MARKER_SQL = r"(?:S\p{Nd}+E\p{Nd}+|[\{\[](?:tmdbid|tmdb)[-=]\p{Nd}+[\}\]])"
+_MEDIA_SQL = ("('mp4', 'mkv', 'm2ts', 'iso', 'wmv', '3gp', 'ts', 'flv', 'rm', 'rmvb', 'avi', 'mov', 'vob', "
+              "'m4v', 'f4v', 'webm', 'mpg', 'mpeg', 'asf', 'asx', 'dat', 'flac', 'ape', 'wav')")
+
+# Staged files with their name audit, titles, kind, cloud presence, first task and state.
+LABELLED_FILES_SQL = f"""
+named AS (
+  SELECT *, segs[7] AS title_folder, segs[6] AS subtype,
+    '/netdisk(acct01)/media' || substr(path, 19) AS cloud_path,
+    regexp_matches(name, '^[A-Za-z.\\-]+$') AS meta_name,
+    CASE WHEN regexp_matches(name, '(?s){_MARKER_SQL}')
+         THEN regexp_matches(regexp_extract(name, '(?s)^(.*?) ?{_MARKER_SQL}', 1), '[\\x{{4E00}}-\\x{{9FFF}}]')
+         ELSE false END AS name_ok,
+    CASE WHEN ext IN {_MEDIA_SQL} AND size_bytes > 10485760 AND parent = title_path THEN 'Movie'
+         ELSE 'Series' END AS program_type
+  FROM staged
+),
+titled AS (
+  SELECT *,
+    CASE WHEN ok THEN regexp_extract(title_folder, '{_TITLE_SQL}', 1) END AS title_raw,
+    CASE WHEN ok THEN regexp_extract(title_folder, '{_TITLE_SQL}', 2) END AS year,
+    CASE WHEN ok THEN regexp_extract(title_folder, '{_TITLE_SQL}', 3) END AS tmdb_id
+  FROM (SELECT *, NOT meta_name AND regexp_matches(title_folder, '{_TITLE_SQL}') AS ok FROM named)
+),
+cloud AS (
+  SELECT DISTINCT path AS cp FROM file_listing
+  WHERE store = 'cloud' AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+),
+first_task AS (
+  SELECT t.dest_path, t.task_seq, t.status FROM upload_tasks t
+  JOIN (SELECT dest_path, min(task_seq) AS s FROM upload_tasks GROUP BY dest_path) f ON t.task_seq = f.s
+),
+marked AS (
+  SELECT n.*, c.cp IS NOT NULL AS in_cloud, k.task_seq, k.status
+  FROM titled n LEFT JOIN cloud c ON c.cp = n.cloud_path LEFT JOIN first_task k ON k.dest_path = n.cloud_path
+),
+labelled AS (
+  SELECT *,
+    CASE WHEN meta_name THEN 'metadata' WHEN NOT name_ok THEN 'rescrape' WHEN in_cloud THEN 'uploaded'
+         WHEN task_seq IS NOT NULL THEN CASE status WHEN 'Pause' THEN 'paused'
+              WHEN 'WaitingforPreprocessing' THEN 'waiting' WHEN 'Preprocessing' THEN 'preprocessing'
+              WHEN 'Transfer' THEN 'transferring' WHEN 'Inqueue' THEN 'queued' WHEN 'Finish' THEN 'finishing'
+              WHEN 'Error' THEN 'error' WHEN 'FatalError' THEN 'fatal' ELSE 'not_uploaded' END
+         ELSE 'not_uploaded' END AS state
+  FROM marked
+)
+"""
+
+LABEL_FILES_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}
+SELECT path, state,
+  CASE WHEN state = 'metadata' THEN '元数据' ELSE lower(replace(
+    CASE state WHEN 'rescrape' THEN '请重新刮削' WHEN 'uploaded' THEN '已上传可删' WHEN 'not_uploaded' THEN '文件未上传'
+      WHEN 'paused' THEN '上传暂停中' WHEN 'waiting' THEN '上传等待中' WHEN 'preprocessing' THEN '上传处理中'
+      WHEN 'transferring' THEN '上传进行中' WHEN 'queued' THEN '上传排队中' WHEN 'finishing' THEN '上传结束中'
+      WHEN 'error' THEN '上传失败了' WHEN 'fatal' THEN '上传出错了' END
+    || '-' || coalesce(year, 'none') || '-' || coalesce(subtype, 'none') || '-'
+    || coalesce(CASE WHEN program_type = 'Movie' THEN replace(title_raw, '-', '') ELSE title_raw END, 'none'),
+    ' ', '')) END AS label
+FROM labelled
+"""
+
+EXTRACT_TITLES_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}
+SELECT path, title_raw, replace(title_raw, '-', '') AS title, year, tmdb_id FROM labelled
+"""
+
+AUDIT_NAMES_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}
+SELECT path, name_ok, meta_name FROM labelled
+"""
+
+PLAN_UPLOADS_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL},
+sel AS (SELECT * FROM labelled WHERE NOT in_cloud AND task_seq IS NULL AND (name_ok OR meta_name))
+SELECT 'upload' AS action, cloud_path AS target, '/local/dl/hlink' || substr(path, 19) AS source FROM sel
+UNION ALL
+SELECT DISTINCT 'mkdir', regexp_extract(cloud_path, '(?s)^(.*)/[^/]*$', 1), NULL FROM sel
+"""
