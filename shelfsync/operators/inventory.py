@@ -321,3 +321,80 @@ f AS (
 SELECT store, folder, CAST(sum(size_bytes) AS BIGINT) AS total_bytes, count(*) AS files
 FROM f GROUP BY store, folder
 """
+
+# Accepted, complete staging and downloads files with every enrichment column.
+ENRICHED_FILES_SQL = f"""
+acc AS (
+  SELECT *, CASE store WHEN 'staging' THEN 7 ELSE 6 END AS lvl
+  FROM (SELECT *, list_filter(string_split(path, '/'), lambda x: x <> '') AS segs
+        FROM (SELECT DISTINCT ON (path) * FROM file_listing))
+  WHERE store IN ('staging', 'downloads') AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL
+    AND inode IS NOT NULL AND mtime <= {AS_OF_SQL}
+),
+sized AS (
+  SELECT *, segs[-1] AS name,
+    CASE WHEN size_bytes > 1152921504606846976 THEN 6 WHEN size_bytes > 1125899906842624 THEN 5
+         WHEN size_bytes > 1099511627776 THEN 4 WHEN size_bytes > 1073741824 THEN 3
+         WHEN size_bytes > 1048576 THEN 2 WHEN size_bytes > 1024 THEN 1 ELSE 0 END AS k
+  FROM acc WHERE len(segs) >= lvl + 1
+),
+cents AS (
+  SELECT *, m // d + CASE WHEN 2 * (m % d) > d OR (2 * (m % d) = d AND (m // d) % 2 = 1) THEN 1 ELSE 0 END AS c
+  FROM (SELECT *, CAST(size_bytes AS HUGEINT) * 100 AS m,
+          CAST(1 AS HUGEINT) * CAST(pow(1024, k) AS HUGEINT) AS d FROM sized)
+),
+enriched AS (
+  SELECT path, store, name, regexp_extract(path, '(?s)^(.*)/[^/]*$', 1) AS parent,
+    CASE WHEN regexp_matches(name, '(?s)^.+\\.[^.]*$') THEN lower(regexp_extract(name, '(?s)^.+\\.([^.]*)$', 1))
+    END AS ext,
+    CAST(len(segs) AS BIGINT) AS depth, segs[lvl] AS title_folder,
+    '/' || array_to_string(segs[1:lvl], '/') AS title_path, segs[lvl - 1] AS subtype,
+    (epoch_us({AS_OF_SQL}) - epoch_us(mtime)) // 3600000000 AS age_hours,
+    (epoch_us({AS_OF_SQL}) - epoch_us(mtime)) // 60000000 AS age_minutes,
+    CASE WHEN size_bytes <= 0 THEN '0 B'
+         ELSE CAST(c // 100 AS VARCHAR) || '.' || lpad(CAST(c % 100 AS VARCHAR), 2, '0') || ' '
+              || ['B', 'KB', 'MB', 'GB', 'TB', 'PB', 'EB'][k + 1] END AS size_readable
+  FROM cents
+)
+"""
+
+ENRICH_INVENTORY_SQL = f"""
+WITH {ENRICHED_FILES_SQL}
+SELECT * FROM enriched
+"""
+
+DROP_INCOMPLETE_SQL = f"""
+WITH {ENRICHED_FILES_SQL}
+SELECT path, store, ext FROM enriched WHERE ext IS NULL OR ext <> '!qb'
+"""
+
+_KNOWN_EXT_SQL = ("('mp4', 'mkv', 'm2ts', 'iso', 'wmv', '3gp', 'ts', 'flv', 'rm', 'rmvb', 'avi', 'mov', 'vob', 'm4v', "
+                  "'f4v', 'webm', 'mpg', 'mpeg', 'asf', 'asx', 'dat', 'flac', 'ape', 'wav', 'nfo', 'jpg', 'jpeg', "
+                  "'png', 'gif', 'webp', 'txt', 'md5', 'xml', 'srt', 'ass', 'sup', 'mp3', 'aac', 'doc', 'docx', "
+                  "'pdf', 'ssa', 'sub', 'vtt', 'smi', 'lrc')")
+
+# Accepted cloud files with their safe target name.
+SANITIZED_CLOUD_SQL = f"""
+cloud_files AS (
+  SELECT path, list_filter(string_split(path, '/'), lambda x: x <> '')[-1] AS name
+  FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = 'cloud' AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= {AS_OF_SQL}
+),
+cleaned AS (
+  SELECT *, regexp_matches(clean, '(?s)^.*\\.[^.]*$') AS has_dot,
+    regexp_extract(clean, '(?s)^(.*)\\.[^.]*$', 1) AS stem, regexp_extract(clean, '(?s)^.*\\.([^.]*)$', 1) AS e
+  FROM (SELECT *, replace(replace(replace(name, '/', 'xd'), '\\', 'xd'), chr(0), 'xd') AS clean FROM cloud_files)
+),
+sanitized AS (
+  SELECT path, name,
+    CASE WHEN has_dot AND lower(e) IN {_KNOWN_EXT_SQL} AND length(stem) > 245
+         THEN substr(stem, 1, 245) || '.' || lower(e) ELSE clean END AS target_name
+  FROM cleaned
+)
+"""
+
+SANITIZE_NAMES_SQL = f"""
+WITH {SANITIZED_CLOUD_SQL}
+SELECT path, name, target_name, target_name <> name AS changed FROM sanitized
+"""

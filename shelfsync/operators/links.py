@@ -219,3 +219,56 @@ LINK_ERRORS_SQL = """
 SELECT DISTINCT ON (action_id) action_id, run_id, mode, target, reason
 FROM link_results WHERE outcome = 'error'
 """
+
+
+def _sync_sql(tree_root: str, store: str) -> str:
+    """Cloud files with rel (sanitised name), raw_rel, kind, target and the claim and listing tests."""
+    from shelfsync.operators.inventory import AS_OF_SQL, SANITIZED_CLOUD_SQL
+    from shelfsync.operators.uploads import _MEDIA_SQL
+    sidecars = ("('nfo', 'jpg', 'jpeg', 'png', 'gif', 'webp', 'txt', 'md5', 'xml', 'srt', 'ass', 'sup', 'mp3', "
+                "'aac', 'doc', 'docx', 'pdf', 'ssa', 'sub', 'vtt', 'smi', 'lrc')")
+    strm = store == "strm"
+    target = (f"CASE WHEN kind = 'media' THEN '{tree_root}' || regexp_replace(rel, '(?s)(/[^/]*?[^/])\\.[^./]*$', "
+              f"'\\1') || '.strm' ELSE '{tree_root}' || rel END") if strm else f"'{tree_root}' || rel"
+    return f"""
+WITH {SANITIZED_CLOUD_SQL},
+based AS (
+  SELECT path AS source, substr(path, 23) AS raw_rel,
+    regexp_extract(substr(path, 23), '(?s)^(.*)/[^/]*$', 1) || '/' || target_name AS rel,
+    CASE WHEN regexp_matches(target_name, '(?s)^.+\\.[^.]*$')
+         THEN lower(regexp_extract(target_name, '(?s)^.+\\.([^.]*)$', 1)) END AS ext
+  FROM sanitized
+),
+kinds AS (
+  SELECT *, CASE WHEN ext IN {_MEDIA_SQL} THEN 'media' WHEN ext IN {sidecars} THEN 'sidecar' ELSE 'other' END
+    AS kind FROM based
+),
+targeted AS (SELECT *, {target} AS target FROM kinds),
+listing AS (
+  SELECT DISTINCT path FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = '{store}' AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= {AS_OF_SQL}
+),
+diffed AS (
+  SELECT t.*, l.path IS NOT NULL AS listed,
+    t.source > min(t.source) OVER (PARTITION BY t.target) AS claimed
+  FROM targeted t LEFT JOIN listing l ON l.path = t.target
+)
+"""
+
+
+PLAN_STRM_SYNC_SQL = _sync_sql("/mnt/pool/link/strm", "strm") + """
+SELECT source, target,
+  CASE WHEN kind = 'other' THEN 'error' WHEN listed THEN 'skip' WHEN claimed THEN 'skip'
+       WHEN kind = 'media' THEN 'create' ELSE 'copy' END AS action,
+  CASE WHEN kind = 'media' THEN 'http://media-gateway.local/d/media' || raw_rel END AS payload
+FROM diffed
+"""
+
+PLAN_SYMLINK_SYNC_SQL = _sync_sql("/mnt/pool/link/slink", "symlink") + """
+SELECT source, target,
+  CASE WHEN listed THEN 'skip' WHEN claimed THEN 'skip' WHEN kind = 'media' THEN 'create'
+       WHEN kind = 'sidecar' THEN 'copy' ELSE 'error' END AS action,
+  CASE WHEN kind = 'media' THEN '/mnt/pool/netdisk/media' || raw_rel END AS link_to
+FROM diffed
+"""

@@ -152,3 +152,28 @@ SELECT hash, name,
        ELSE 'delete' END AS decision
 FROM t
 """
+
+
+def _hardlink_sql() -> str:
+    from shelfsync.operators.inventory import AS_OF_SQL, ENRICHED_FILES_SQL
+    return f"""
+WITH {ENRICHED_FILES_SQL},
+dl AS (
+  SELECT e.path, f.device, f.inode, f.nlink,
+    list_filter(string_split(e.path, '/'), lambda x: x <> '')[6] AS torrent
+  FROM enriched e JOIN (SELECT DISTINCT ON (path) * FROM file_listing) f ON f.path = e.path
+  WHERE e.store = 'downloads' AND (e.ext IS NULL OR e.ext <> '!qb')
+),
+staged AS (
+  SELECT DISTINCT device, inode FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = 'staging' AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= {AS_OF_SQL} AND len(list_filter(string_split(path, '/'), lambda x: x <> '')) >= 8
+)
+SELECT d.device, d.inode, arg_max(d.torrent, d.path) AS torrent_name, count(*) AS paths,
+  max(d.nlink) AS nlink, bool_or(s.device IS NOT NULL) AS staged
+FROM dl d LEFT JOIN staged s ON s.device = d.device AND s.inode = d.inode
+GROUP BY d.device, d.inode
+"""
+
+
+HARDLINK_INVENTORY_SQL = _hardlink_sql()
