@@ -369,3 +369,123 @@ SELECT 'upload' AS action, cloud_path AS target, '/local/dl/hlink' || substr(pat
 UNION ALL
 SELECT DISTINCT 'mkdir', regexp_extract(cloud_path, '(?s)^(.*)/[^/]*$', 1), NULL FROM sel
 """
+
+
+def _waits_sql() -> str:
+    from shelfsync.operators.inventory import ENRICHED_FILES_SQL, FOLDER_SIZES_SQL
+    groups = [("CMCT", 8), ("ADE", 5), ("FRDS", 5), ("CHD", 24), ("WiKi", 10), ("beAst", 12), ("PTer", 15),
+              ("OurTV", 6), ("HHWEB", 8)]
+    group = " ".join(f"WHEN contains(name, '{g}') THEN '{g}'" for g, _ in groups)
+    hours = " ".join(f"WHEN contains(name, '{g}') THEN {h}" for g, h in groups)
+    bands = [(1, 1), (5, 3), (10, 6), (20, 10), (30, 15), (50, 22), (70, 30), (300, 42), (900, 66)]
+    band = " ".join(f"WHEN basis_bytes <= {g * (1 << 30)} THEN {h}" for g, h in bands)
+    return f"""
+{ENRICHED_FILES_SQL.replace("enriched AS (", "enriched_all AS (", 1)},
+folder_totals AS (SELECT folder, total_bytes FROM ({FOLDER_SIZES_SQL}) WHERE store = 'staging'),
+grouped AS (
+  SELECT l.*, CASE {group} END AS release_group, CAST(CASE {hours} END AS BIGINT) AS group_wait_hours,
+    CASE WHEN program_type = 'Movie' THEN l.size_bytes ELSE f.total_bytes END AS basis_bytes
+  FROM labelled l LEFT JOIN folder_totals f ON f.folder = l.parent
+),
+waited AS (
+  SELECT g.*, e.age_hours, CAST(CASE WHEN basis_bytes IS NULL THEN NULL {band} ELSE 100 END AS BIGINT)
+    AS size_wait_hours
+  FROM grouped g JOIN enriched_all e ON e.path = g.path
+),
+based AS (SELECT *, coalesce(group_wait_hours, size_wait_hours) AS wait_hours FROM waited),
+led AS (
+  SELECT l.cloud_path, l.process_count AS c, l.wait_hours AS lw FROM retry_ledger l
+  JOIN (SELECT max(run_id) AS v FROM retry_ledger WHERE run_id < 'r20240401T0000') m ON l.run_id = m.v
+),
+joined AS (
+  SELECT b.*, l.cloud_path IS NOT NULL AS has, l.c, l.lw,
+    coalesce(b.status IN ('Transfer', 'Inqueue'), false) AS active
+  FROM based b LEFT JOIN (SELECT DISTINCT * FROM led) l ON l.cloud_path = b.cloud_path
+),
+flagged AS (SELECT *, has AND NOT in_cloud AND (c > 5 OR lw > 100) AS exhausted FROM joined),
+advanced AS (
+  SELECT *,
+    CASE WHEN exhausted THEN c WHEN NOT has AND active THEN 0 WHEN has AND active THEN c + 1
+         WHEN has AND in_cloud THEN NULL WHEN has THEN c END AS next_count,
+    CASE WHEN exhausted THEN lw WHEN NOT has AND active THEN wait_hours WHEN has AND active THEN lw + 4
+         WHEN has AND in_cloud THEN NULL WHEN has THEN lw END AS next_wait,
+    CASE WHEN exhausted THEN NULL WHEN NOT has AND active THEN wait_hours WHEN has AND active THEN lw + 4
+         WHEN has THEN lw ELSE wait_hours END AS effective_wait_hours
+  FROM flagged
+),
+subsets AS (
+  SELECT *, age_hours >= effective_wait_hours AS allow,
+    in_cloud AND NOT exhausted AS in_uploaded,
+    task_seq IS NOT NULL AND ext IN {_MEDIA_SQL} AND size_bytes > 10485760 AND NOT exhausted AS in_uploading,
+    coalesce(nlink > 1, false) AND NOT exhausted AS in_hardlinked
+  FROM advanced
+)
+"""
+
+
+ATTACH_SIZE_WAIT_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}
+SELECT path, basis_bytes, size_wait_hours, wait_hours FROM subsets
+"""
+
+ADVANCE_LEDGER_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}
+SELECT cloud_path, next_count, next_wait, effective_wait_hours, exhausted, allow FROM subsets
+"""
+
+ROUTE_FILES_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}
+SELECT path, 'uploaded' AS subset FROM subsets WHERE in_uploaded
+UNION ALL SELECT path, 'uploading' FROM subsets WHERE in_uploading
+UNION ALL SELECT path, 'hardlinked' FROM subsets WHERE in_hardlinked
+"""
+
+_PREFIX_SQL = """CASE {s} WHEN 'rescrape' THEN '请重新刮削' WHEN 'uploaded' THEN '已上传可删'
+  WHEN 'not_uploaded' THEN '文件未上传' WHEN 'paused' THEN '上传暂停中' WHEN 'waiting' THEN '上传等待中'
+  WHEN 'preprocessing' THEN '上传处理中' WHEN 'transferring' THEN '上传进行中' WHEN 'queued' THEN '上传排队中'
+  WHEN 'finishing' THEN '上传结束中' WHEN 'error' THEN '上传失败了' WHEN 'fatal' THEN '上传出错了' END"""
+
+PLAN_UPLOAD_CONTROL_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()},
+labels AS (
+  SELECT *, CASE WHEN state = 'metadata' THEN '元数据' ELSE lower(replace({_PREFIX_SQL.format(s="state")}
+    || '-' || coalesce(year, 'none') || '-' || coalesce(subtype, 'none') || '-'
+    || coalesce(CASE WHEN program_type = 'Movie' THEN replace(title_raw, '-', '') ELSE title_raw END, 'none'),
+    ' ', '')) END AS label
+  FROM subsets WHERE in_uploading
+),
+decided AS (
+  SELECT *, coalesce(allow, false) AS ok,
+    CASE WHEN state = 'rescrape' THEN 'cancel_purge' WHEN status = 'Finish' THEN 'none'
+         WHEN status IN ('Error', 'FatalError') THEN 'requeue_pause'
+         WHEN coalesce(allow, false) AND status IN ('Transfer', 'Inqueue') THEN 'requeue_pause'
+         WHEN coalesce(allow, false) AND status = 'Pause' THEN 'resume'
+         WHEN coalesce(allow, false) THEN 'none'
+         WHEN status IN ('Transfer', 'Inqueue') THEN 'requeue_pause'
+         WHEN status IN ('Preprocessing', 'WaitingforPreprocessing') THEN 'pause' ELSE 'none' END AS action,
+    CASE WHEN state = 'rescrape' THEN 'scrap' WHEN status = 'Finish' THEN NULL
+         WHEN status IN ('Error', 'FatalError') THEN 'error'
+         WHEN coalesce(allow, false) AND status IN ('Transfer', 'Inqueue') THEN 'pause'
+         WHEN coalesce(allow, false) AND status = 'Pause' THEN 'resume'
+         WHEN coalesce(allow, false) THEN NULL
+         WHEN status IN ('Transfer', 'Inqueue') THEN 'reload'
+         WHEN status IN ('Preprocessing', 'WaitingforPreprocessing') THEN 'pause' END AS counter,
+    CASE WHEN state = 'rescrape' THEN NULL WHEN status = 'Finish' THEN 'uploaded'
+         WHEN status IN ('Error', 'FatalError') THEN 'paused'
+         WHEN coalesce(allow, false) AND status IN ('Transfer', 'Inqueue') THEN 'paused'
+         WHEN coalesce(allow, false) AND status = 'Pause' THEN 'preprocessing'
+         WHEN coalesce(allow, false) THEN NULL
+         WHEN status IN ('Transfer', 'Inqueue') THEN 'paused'
+         WHEN status IN ('Preprocessing', 'WaitingforPreprocessing') THEN 'paused' END AS named_state
+  FROM labels
+),
+relabelled AS (
+  SELECT *, program_type = 'Movie' AND state <> 'metadata' AND named_state IS NOT NULL AS relabel FROM decided
+)
+SELECT path, action, counter, CASE WHEN relabel THEN named_state ELSE state END AS new_state,
+  CASE WHEN relabel AND named_state = 'metadata' THEN '元数据'
+       WHEN relabel AND contains(label, '-') THEN lower(replace({_PREFIX_SQL.format(s="named_state")}
+            || regexp_extract(label, '(?s)^[^-]*(-.*)$', 1), ' ', ''))
+       ELSE label END AS new_label
+FROM relabelled
+"""
