@@ -177,3 +177,59 @@ GROUP BY d.device, d.inode
 
 
 HARDLINK_INVENTORY_SQL = _hardlink_sql()
+
+
+def _labeling_sql() -> str:
+    from shelfsync.operators.inventory import AS_OF_SQL
+    from shelfsync.operators.uploads import LABELLED_FILES_SQL, _CONTROL_SQL, _staged_sql, _waits_sql
+    tokens = " ".join(f"WHEN '{s}' THEN '{t}'" for s, t in (
+        ("rescrape", "刮削"), ("uploaded", "有删"), ("not_uploaded", "未上传"), ("paused", "暂停"),
+        ("waiting", "等待"), ("preprocessing", "处理"), ("transferring", "进行"), ("queued", "排队")))
+    return f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}, {_CONTROL_SQL},
+dl AS (
+  SELECT device, inode, arg_max(list_filter(string_split(path, '/'), lambda x: x <> '')[6], path) AS torrent_name
+  FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = 'downloads' AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= {AS_OF_SQL} AND len(list_filter(string_split(path, '/'), lambda x: x <> '')) >= 7 AND nlink > 1
+  GROUP BY device, inode
+),
+st AS (
+  SELECT device, inode, max(path) AS staged_path, arg_max(cur_state, path) AS state,
+    arg_max(cur_label, path) AS label
+  FROM current WHERE nlink > 1 GROUP BY device, inode
+),
+matched AS (SELECT d.device, d.inode, d.torrent_name, s.staged_path, s.state, s.label FROM dl d JOIN st s
+            ON s.device = d.device AND s.inode = d.inode),
+tokened AS (
+  SELECT *, CASE state {tokens} END AS token,
+    CASE WHEN state <> 'metadata' THEN regexp_extract(label, '(?s)^[^-]*(-.*)$', 1) END AS suffix
+  FROM matched
+),
+rollup AS (
+  SELECT torrent_name, count(*) AS files,
+    CASE WHEN count(DISTINCT label) = 1 THEN min(label)
+         ELSE coalesce(array_to_string(list_sort(list_distinct(list(token) FILTER (WHERE token IS NOT NULL))), ','),
+                       '') || coalesce(min(suffix), '') END AS label
+  FROM tokened GROUP BY torrent_name
+),
+updates AS (
+  SELECT t.hash, t.name, t.category AS old_category, r.label AS new_category
+  FROM torrents t JOIN rollup r ON r.torrent_name = t.name
+  WHERE t.state_group = 'seeding' AND lower(coalesce(t.category, '')) <> r.label
+),
+missing AS (
+  SELECT DISTINCT new_category AS category FROM updates
+  WHERE new_category NOT IN (SELECT category FROM torrent_categories)
+)
+"""
+
+
+MATCH_HARDLINKS_SQL = _labeling_sql() + "SELECT * FROM matched"
+ROLLUP_TORRENT_STATE_SQL = _labeling_sql() + "SELECT torrent_name, label, files FROM rollup"
+PLAN_CATEGORY_UPDATES_SQL = _labeling_sql() + "SELECT * FROM updates"
+MISSING_CATEGORIES_SQL = _labeling_sql() + "SELECT * FROM missing"
+TORRENT_LABELING_SQL = _labeling_sql() + """
+SELECT 'create_category' AS kind, NULL AS item, category AS value FROM missing
+UNION ALL SELECT 'set_category', hash, new_category FROM updates
+"""

@@ -445,17 +445,18 @@ _PREFIX_SQL = """CASE {s} WHEN 'rescrape' THEN '请重新刮削' WHEN 'uploaded'
   WHEN 'preprocessing' THEN '上传处理中' WHEN 'transferring' THEN '上传进行中' WHEN 'queued' THEN '上传排队中'
   WHEN 'finishing' THEN '上传结束中' WHEN 'error' THEN '上传失败了' WHEN 'fatal' THEN '上传出错了' END"""
 
-PLAN_UPLOAD_CONTROL_SQL = f"""
-WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()},
+# Labels and upload-control decisions of every staged file, and its state and
+# label after the decision relabels it (only files of the uploading subset).
+_CONTROL_SQL = f"""
 labels AS (
   SELECT *, CASE WHEN state = 'metadata' THEN '元数据' ELSE lower(replace({_PREFIX_SQL.format(s="state")}
     || '-' || coalesce(year, 'none') || '-' || coalesce(subtype, 'none') || '-'
     || coalesce(CASE WHEN program_type = 'Movie' THEN replace(title_raw, '-', '') ELSE title_raw END, 'none'),
     ' ', '')) END AS label
-  FROM subsets WHERE in_uploading
+  FROM subsets
 ),
 decided AS (
-  SELECT *, coalesce(allow, false) AS ok,
+  SELECT *,
     CASE WHEN state = 'rescrape' THEN 'cancel_purge' WHEN status = 'Finish' THEN 'none'
          WHEN status IN ('Error', 'FatalError') THEN 'requeue_pause'
          WHEN coalesce(allow, false) AND status IN ('Transfer', 'Inqueue') THEN 'requeue_pause'
@@ -481,11 +482,23 @@ decided AS (
 ),
 relabelled AS (
   SELECT *, program_type = 'Movie' AND state <> 'metadata' AND named_state IS NOT NULL AS relabel FROM decided
+),
+controlled AS (
+  SELECT *, CASE WHEN relabel THEN named_state ELSE state END AS new_state,
+    CASE WHEN relabel AND named_state = 'metadata' THEN '元数据'
+         WHEN relabel AND contains(label, '-') THEN lower(replace({_PREFIX_SQL.format(s="named_state")}
+              || regexp_extract(label, '(?s)^[^-]*(-.*)$', 1), ' ', ''))
+         ELSE label END AS new_label
+  FROM relabelled
+),
+current AS (
+  SELECT *, CASE WHEN in_uploading THEN new_state ELSE state END AS cur_state,
+    CASE WHEN in_uploading THEN new_label ELSE label END AS cur_label
+  FROM controlled
 )
-SELECT path, action, counter, CASE WHEN relabel THEN named_state ELSE state END AS new_state,
-  CASE WHEN relabel AND named_state = 'metadata' THEN '元数据'
-       WHEN relabel AND contains(label, '-') THEN lower(replace({_PREFIX_SQL.format(s="named_state")}
-            || regexp_extract(label, '(?s)^[^-]*(-.*)$', 1), ' ', ''))
-       ELSE label END AS new_label
-FROM relabelled
+"""
+
+PLAN_UPLOAD_CONTROL_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}, {_CONTROL_SQL}
+SELECT path, action, counter, new_state, new_label FROM controlled WHERE in_uploading
 """
