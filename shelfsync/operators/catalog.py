@@ -144,3 +144,76 @@ SELECT library_id, name, CAST(pos AS BIGINT) AS pos,
 FROM (SELECT library_id, name, unnest(path_infos) AS pi, generate_subscripts(path_infos, 1) AS pos
       FROM media_libraries WHERE name IS NOT NULL AND name <> '')
 """
+
+
+def _refresh_sql() -> str:
+    from shelfsync.operators.uploads import LABELLED_FILES_SQL, _MEDIA_SQL, _staged_sql, _waits_sql
+    return f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()},
+items AS (
+  SELECT DISTINCT program_type AS item_type,
+    CASE WHEN program_type = 'Movie' THEN replace(title_raw, '-', '') ELSE title_raw END AS name,
+    year, tmdb_id, subtype, '/mnt/pool/link/strm' || substr(title_path, 19) AS link_path
+  FROM subsets
+  WHERE in_uploaded AND ext IN {_MEDIA_SQL} AND size_bytes > 10485760 AND state NOT IN ('metadata', 'rescrape')
+),
+movies AS (
+  SELECT DISTINCT i.name, i.year, i.link_path, c.item_id
+  FROM items i JOIN catalog_items c ON c.name = i.name
+  WHERE i.item_type = 'Movie' AND c.item_type = 'Movie'
+    AND (i.year IS NULL OR c.production_year = TRY_CAST(i.year AS INTEGER))
+),
+series AS (
+  SELECT i.name, i.year, i.link_path, arg_min(c.item_id, c.item_seq) AS item_id
+  FROM items i JOIN catalog_items c ON c.name = i.name
+  WHERE i.item_type = 'Series' AND c.item_type = 'Series'
+    AND (i.year IS NULL OR c.production_year = TRY_CAST(i.year AS INTEGER))
+  GROUP BY i.name, i.year, i.link_path
+),
+it AS (
+  SELECT DISTINCT link_path, name, year, subtype FROM items
+  WHERE name IS NOT NULL AND year IS NOT NULL AND item_type IS NOT NULL
+),
+folders AS (
+  SELECT library_id, library_seq, folder FROM (
+    SELECT library_id, library_seq, unnest(sub_folders).path AS folder FROM media_libraries)
+  WHERE folder IS NOT NULL
+),
+cands AS (
+  SELECT it.link_path, it.name, it.year, h.item_id AS target, 1 AS t, CAST(0 AS BIGINT) AS s
+  FROM it JOIN (SELECT * FROM movies UNION SELECT * FROM series) h
+    ON h.link_path = it.link_path AND h.name = it.name AND h.year IS NOT DISTINCT FROM it.year
+  UNION ALL
+  SELECT it.link_path, it.name, it.year, f.library_id, 2, f.library_seq
+  FROM it JOIN (SELECT *, CASE WHEN rtrim(folder, '/') = '' THEN '/' ELSE rtrim(folder, '/') END AS norm
+                FROM folders) f
+    ON f.norm = '/' OR it.link_path = f.norm OR starts_with(it.link_path, f.norm || '/')
+  UNION ALL
+  SELECT it.link_path, it.name, it.year, f.library_id, 3, f.library_seq
+  FROM it JOIN folders f ON it.subtype IS NOT NULL AND it.subtype <> ''
+    AND (contains(f.folder, '/' || it.subtype) OR contains(f.folder, '\\' || it.subtype))
+  UNION ALL
+  SELECT link_path, name, year, '/', 4, 0 FROM it
+),
+resolved AS (
+  SELECT DISTINCT link_path, name, year, target,
+    CASE t WHEN 1 THEN 'item' WHEN 2 THEN 'library_ancestor' WHEN 3 THEN 'library_subtype' ELSE 'root' END AS tier,
+    t
+  FROM cands
+  QUALIFY (t, s) = min((t, s)) OVER (PARTITION BY link_path, name, year)
+),
+per_target AS (SELECT target, min(t) AS t FROM resolved GROUP BY target),
+refresh AS (
+  SELECT target, CASE t WHEN 1 THEN 'item' WHEN 2 THEN 'library_ancestor' WHEN 3 THEN 'library_subtype'
+                        ELSE 'root' END AS tier
+  FROM per_target WHERE NOT EXISTS (SELECT 1 FROM per_target WHERE target = '/') OR target = '/'
+)
+"""
+
+
+REFRESH_ITEMS_SQL = _refresh_sql() + "SELECT * FROM items"
+MATCH_MOVIES_SQL = _refresh_sql() + "SELECT * FROM movies"
+MATCH_SERIES_SQL = _refresh_sql() + "SELECT * FROM series"
+RESOLVE_REFRESH_TARGETS_SQL = _refresh_sql() + "SELECT link_path, name, year, target, tier FROM resolved"
+PLAN_REFRESH_SQL = _refresh_sql() + "SELECT target FROM refresh"
+LIBRARY_REFRESH_SQL = _refresh_sql() + "SELECT target, tier FROM refresh"

@@ -233,3 +233,32 @@ TORRENT_LABELING_SQL = _labeling_sql() + """
 SELECT 'create_category' AS kind, NULL AS item, category AS value FROM missing
 UNION ALL SELECT 'set_category', hash, new_category FROM updates
 """
+
+_CLEANUP_SQL = f"""
+WITH ret AS ({PLAN_RETENTION_SQL}),
+dead AS ({PLAN_DEAD_TORRENTS_SQL}),
+unrec AS ({UNRECOGNIZED_TORRENTS_SQL}),
+removed AS (SELECT hash FROM ret WHERE decision = 'delete' UNION SELECT hash FROM dead),
+unused AS (
+  SELECT DISTINCT category FROM torrent_categories
+  WHERE category NOT IN (SELECT category FROM torrents
+                         WHERE category IS NOT NULL AND hash NOT IN (SELECT hash FROM removed))
+)
+"""
+
+UNUSED_CATEGORIES_SQL = _CLEANUP_SQL + "SELECT category FROM unused"
+
+TORRENT_CLEANUP_SQL = _CLEANUP_SQL + """
+SELECT hash AS item, 'torrent' AS kind, decision FROM ret
+UNION ALL SELECT hash, 'torrent', 'dead' FROM dead
+UNION ALL SELECT hash, 'torrent', 'unrecognized' FROM unrec
+UNION ALL SELECT category, 'category', 'remove_category' FROM unused
+"""
+
+RETENTION_REPORT_SQL = _CLEANUP_SQL + """
+SELECT 1 AS pos, 'deleted' AS counter, (SELECT count(*) FROM ret WHERE decision = 'delete') AS value
+UNION ALL SELECT 2, 'suspect', (SELECT count(*) FROM ret WHERE decision = 'suspect')
+UNION ALL SELECT 3, 'dead', (SELECT count(*) FROM dead)
+UNION ALL SELECT 4, 'unrecognized', (SELECT count(*) FROM unrec)
+UNION ALL SELECT 5, 'categories_removed', (SELECT count(*) FROM unused)
+"""
