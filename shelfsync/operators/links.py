@@ -272,3 +272,102 @@ SELECT source, target,
   CASE WHEN kind = 'media' THEN '/mnt/pool/netdisk/media' || raw_rel END AS link_to
 FROM diffed
 """
+
+
+def _run_links_sql() -> str:
+    from shelfsync.operators.inventory import AS_OF_SQL
+    from shelfsync.operators.uploads import LABELLED_FILES_SQL, _CONTROL_SQL, _MEDIA_SQL, _staged_sql, _waits_sql
+    sidecars = ("('nfo', 'jpg', 'jpeg', 'png', 'gif', 'webp', 'txt', 'md5', 'xml', 'srt', 'ass', 'sup', 'mp3', "
+                "'aac', 'doc', 'docx', 'pdf', 'ssa', 'sub', 'vtt', 'smi', 'lrc')")
+    strip = "regexp_replace({x}, '(?s)(/[^/]*?[^/])\\.[^./]*$', '\\1')"
+    return f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}, {_CONTROL_SQL},
+accepted AS (
+  SELECT store, path FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL AND mtime <= {AS_OF_SQL}
+    AND store IN ('cloud', 'symlink', 'strm', 'staging')
+    AND NOT (store = 'staging' AND NOT is_dir AND len(list_filter(string_split(path, '/'), lambda x: x <> '')) < 8)
+),
+listed AS (
+  SELECT CASE store WHEN 'cloud' THEN 'mount' ELSE store END AS store,
+    CASE store WHEN 'cloud' THEN '/mnt/pool/netdisk/media' || substr(path, 23) ELSE path END AS target
+  FROM accepted
+),
+files AS (
+  SELECT *, substr(path, 19) AS rel, '/mnt/pool/netdisk/media' || substr(path, 19) AS mount_path,
+    CASE WHEN ext IN {_MEDIA_SQL} THEN 'media' WHEN ext IN {sidecars} THEN 'sidecar' ELSE 'other' END AS kind
+  FROM current
+),
+modes AS (
+  SELECT path, kind, mount_path, 'slink' AS mode, '/mnt/pool/link/slink' || rel AS target
+  FROM files WHERE in_uploaded
+  UNION ALL
+  SELECT path, kind, mount_path, 'strm',
+    CASE WHEN kind = 'media' THEN {strip.format(x="'/mnt/pool/link/strm' || rel")} || '.strm'
+         ELSE '/mnt/pool/link/strm' || rel END
+  FROM files WHERE in_uploaded
+),
+incr AS (
+  SELECT m.path, m.mode, m.target,
+    CASE WHEN m.kind = 'other' THEN 'error' WHEN mo.target IS NULL THEN 'error' WHEN l.target IS NOT NULL THEN 'skip'
+         WHEN m.kind = 'media' THEN 'create' ELSE 'copy' END AS action, m.mount_path
+  FROM modes m
+  LEFT JOIN (SELECT DISTINCT target FROM listed WHERE store = 'mount') mo ON mo.target = m.mount_path
+  LEFT JOIN (SELECT DISTINCT store, target FROM listed) l
+    ON l.target = m.target AND l.store = CASE m.mode WHEN 'slink' THEN 'symlink' ELSE 'strm' END
+),
+purge_paths AS (
+  SELECT DISTINCT path, rel FROM files
+  WHERE state = 'rescrape' AND ((in_uploaded AND size_bytes > 10485760) OR in_uploading)
+),
+purge_cands AS (
+  SELECT 'mount' AS store, '/mnt/pool/netdisk/media' || rel AS raw FROM purge_paths
+  UNION ALL SELECT 'symlink', '/mnt/pool/link/slink' || rel FROM purge_paths
+  UNION ALL SELECT 'strm', '/mnt/pool/link/strm' || rel FROM purge_paths
+),
+purge_targets AS (
+  SELECT store, CASE WHEN store = 'strm' THEN {strip.format(x="raw")} || '.strm' ELSE raw END AS target
+  FROM purge_cands
+  UNION ALL SELECT store, {strip.format(x="raw")} || '.nfo' FROM purge_cands
+  UNION ALL SELECT store, {strip.format(x="raw")} || '-thumb.jpg' FROM purge_cands
+),
+purge AS (
+  SELECT DISTINCT p.store, p.target FROM purge_targets p
+  WHERE EXISTS (SELECT 1 FROM listed l WHERE l.store = p.store AND l.target = p.target)
+  UNION SELECT 'staging', path FROM purge_paths
+),
+cleaned_files AS (
+  SELECT DISTINCT 'staging' AS store, path AS target FROM files
+  WHERE in_uploaded AND path NOT IN (SELECT path FROM incr WHERE action = 'error')
+),
+deletions AS (SELECT * FROM cleaned_files UNION SELECT * FROM purge),
+survivors AS (
+  SELECT DISTINCT l.store, regexp_extract(l.target, '(?s)^(.*)/[^/]*$', 1) AS folder FROM listed l
+  WHERE NOT EXISTS (SELECT 1 FROM deletions d WHERE d.store = l.store AND d.target = l.target)
+),
+emptied AS (
+  SELECT DISTINCT store, regexp_extract(target, '(?s)^(.*)/[^/]*$', 1) AS folder FROM deletions
+  EXCEPT SELECT store, folder FROM survivors
+)
+"""
+
+
+PLAN_INCREMENTAL_LINKS_SQL = _run_links_sql() + """
+SELECT i.path, i.mode, i.target, i.action,
+  CASE WHEN i.action = 'create' THEN i.mount_path WHEN i.action = 'copy' THEN i.path END AS source,
+  CASE WHEN i.action = 'copy' AND i.mode = 'slink' THEN i.mount_path END AS fallback_source
+FROM incr i
+"""
+
+PLAN_PURGE_SQL = _run_links_sql() + "SELECT store, target, true AS needs_review FROM purge"
+
+PLAN_CLEANUP_SQL = _run_links_sql() + """
+SELECT store, target, 'file' AS kind FROM cleaned_files
+UNION ALL SELECT store, folder, 'folder' FROM emptied
+"""
+
+AFFECTED_TITLES_SQL = _run_links_sql() + """
+SELECT DISTINCT f.cur_label AS label FROM files f
+WHERE f.kind = 'media' AND (f.path IN (SELECT target FROM purge WHERE store = 'staging')
+                            OR f.path IN (SELECT path FROM incr))
+"""
