@@ -371,3 +371,18 @@ SELECT DISTINCT f.cur_label AS label FROM files f
 WHERE f.kind = 'media' AND (f.path IN (SELECT target FROM purge WHERE store = 'staging')
                             OR f.path IN (SELECT path FROM incr))
 """
+
+
+FULL_LINK_SYNC_SQL = (
+    "WITH s AS (" + PLAN_SYMLINK_SYNC_SQL.replace("SELECT source, target,", "SELECT source, target, kind, listed, "
+                                                  "claimed,", 1) + "), "
+    "t AS (" + PLAN_STRM_SYNC_SQL.replace("SELECT source, target,", "SELECT source, target, kind, listed, claimed,",
+                                          1) + ")\n"
+    """SELECT 'slink' AS mode, source, target, action,
+  CASE WHEN listed THEN 'exists' WHEN claimed THEN 'claimed' WHEN kind = 'other' THEN 'extension' END AS reason
+FROM s
+UNION ALL
+SELECT 'strm', source, target, action,
+  CASE WHEN kind = 'other' THEN 'extension' WHEN listed THEN 'exists' WHEN claimed THEN 'claimed' END
+FROM t
+""")

@@ -170,3 +170,53 @@ SELECT title_path,
   CASE WHEN bad THEN 'rename' WHEN missing > 0 THEN 'incomplete' ELSE 'complete' END AS completeness
 FROM g
 """
+
+
+def _readable_sql(col: str) -> str:
+    """Readable size of an integer column, as ``readable_size``, in DuckDB."""
+    k = (f"(CASE WHEN {col} > 1152921504606846976 THEN 6 WHEN {col} > 1125899906842624 THEN 5 "
+         f"WHEN {col} > 1099511627776 THEN 4 WHEN {col} > 1073741824 THEN 3 WHEN {col} > 1048576 THEN 2 "
+         f"WHEN {col} > 1024 THEN 1 ELSE 0 END)")
+    m = f"(CAST({col} AS HUGEINT) * 100)"
+    d = f"CAST(pow(1024, {k}) AS HUGEINT)"
+    c = (f"({m} // {d} + CASE WHEN 2 * ({m} % {d}) > {d} OR (2 * ({m} % {d}) = {d} AND ({m} // {d}) % 2 = 1) "
+         f"THEN 1 ELSE 0 END)")
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} <= 0 THEN '0 B' ELSE CAST({c} // 100 AS VARCHAR) "
+            f"|| '.' || lpad(CAST({c} % 100 AS VARCHAR), 2, '0') || ' ' "
+            f"|| ['B', 'KB', 'MB', 'GB', 'TB', 'PB', 'EB'][{k} + 1] END")
+
+
+DAILY_STORAGE_DIGEST_SQL = f"""
+WITH a AS (
+  SELECT * FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = 'cloud' AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+),
+lib AS (
+  SELECT CAST(coalesce(sum(size_bytes) FILTER (WHERE NOT is_dir), 0) AS BIGINT) AS b,
+    count(*) FILTER (WHERE NOT is_dir) AS f, count(*) FILTER (WHERE is_dir) AS d FROM a
+),
+q AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE status = 'Pause') AS paused,
+    count(*) FILTER (WHERE status IN ('Error', 'FatalError')) AS failed,
+    count(*) FILTER (WHERE status IS NULL OR status NOT IN ('Pause', 'Error', 'FatalError')) AS active
+  FROM upload_tasks
+),
+acc AS (
+  SELECT * FROM storage_accounts
+  WHERE rtrim(root, '/') = '/netdisk(acct01)/media' OR rtrim(root, '/') = ''
+    OR starts_with('/netdisk(acct01)/media', rtrim(root, '/') || '/')
+),
+j AS (SELECT * FROM acc, q, lib)
+SELECT 1 AS pos, 'used' AS name, {_readable_sql("used_bytes")} AS value FROM j
+UNION ALL SELECT 2, 'free', {_readable_sql("free_bytes")} FROM j
+UNION ALL SELECT 3, 'quota_used', CAST(quota_total - quota_free AS VARCHAR) FROM j
+UNION ALL SELECT 4, 'quota_free', CAST(quota_free AS VARCHAR) FROM j
+UNION ALL SELECT 5, 'tasks', CAST(total AS VARCHAR) FROM j
+UNION ALL SELECT 6, 'paused', CAST(paused AS VARCHAR) FROM j
+UNION ALL SELECT 7, 'active', CAST(active AS VARCHAR) FROM j
+UNION ALL SELECT 8, 'failed', CAST(failed AS VARCHAR) FROM j
+UNION ALL SELECT 9, 'library_size', {_readable_sql("b")} FROM j
+UNION ALL SELECT 10, 'library_files', CAST(f AS VARCHAR) FROM j
+UNION ALL SELECT 11, 'library_folders', CAST(d AS VARCHAR) FROM j
+"""

@@ -502,3 +502,10 @@ PLAN_UPLOAD_CONTROL_SQL = f"""
 WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}, {_CONTROL_SQL}
 SELECT path, action, counter, new_state, new_label FROM controlled WHERE in_uploading
 """
+
+UPLOAD_CONTROL_RUN_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()}, {_CONTROL_SQL}
+SELECT path, cloud_path, status, action, counter, new_state FROM controlled WHERE in_uploading
+UNION ALL
+SELECT path, cloud_path, status, 'resume', NULL, state FROM controlled WHERE exhausted
+"""
