@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
+
 from shelfsync.schemas import RETRY_LEDGER
 from shelfsync.sources.tables import replace_run_partitions
 
@@ -20,6 +22,35 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+# A ledger kept as one JSON document: {cloud path: {"process_count": n, "upload_time": wait hours}}.
+LEDGER_JSON = MapType(StringType(), StructType([
+    StructField("process_count", LongType(), True), StructField("upload_time", LongType(), True),
+]))
+
+
+def import_json_ledger(spark: SparkSession, path: str, run_id: str, written_at=None) -> DataFrame:
+    """A JSON ledger document as one ledger version under ``run_id``, ready for ``write_ledger``.
+
+    The document is one JSON object, so each file is parsed whole by one task;
+    its size is bounded by the files waiting in the upload queue. A document that
+    does not parse, or an entry without a count or wait, fails the job instead
+    of reading as an empty ledger.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    parsed = raw.select(F.from_json("value", LEDGER_JSON).alias("m"))
+    checked = parsed.select(F.when(F.col("m").isNull(), F.raise_error(F.lit(f"corrupt ledger document: {path}")))
+                            .otherwise(F.col("m")).alias("m"))
+    rows = checked.select(F.explode("m").alias("cloud_path", "v"))
+    bad = F.col("v.process_count").isNull() | F.col("v.upload_time").isNull()
+    return rows.select(
+        F.lit(run_id).alias("run_id"), "cloud_path",
+        F.when(bad, F.raise_error(F.concat(F.lit("corrupt ledger entry: "), F.col("cloud_path"))))
+        .otherwise(F.col("v.process_count")).cast("long").alias("process_count"),
+        F.col("v.upload_time").cast("long").alias("wait_hours"),
+        (written_at if written_at is not None else F.current_timestamp()).alias("written_at"),
+    )
+
+
 def ledger_carry_over(ledger: DataFrame, run_id: str) -> DataFrame:
     """Rows of the latest version strictly before ``run_id``, validated.
 

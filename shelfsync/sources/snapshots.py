@@ -18,6 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def read_snapshot(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read one exported snapshot (Parquet, or JSON lines from a client's export) with its fixed schema."""
+    if fmt == "parquet":
+        return spark.read.schema(TABLES[name]).parquet(path)
+    if fmt == "json":
+        return spark.read.schema(TABLES[name]).option("mode", "FAILFAST").json(path)
+    raise ValueError(f"snapshot format must be parquet or json, not {fmt!r}")
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read the files ``<folder>/<name>*.parquet`` as a stream, with the table's fixed schema.
 

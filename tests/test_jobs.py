@@ -57,3 +57,38 @@ def test_torrent_cleanup_job_reports_null_for_disabled_step(spark, sf0001):
     assert report["deleted"] is not None
     plan = spark.read.parquet(res["plan"])
     assert plan.filter(F.col("action") == "delete_torrent").count() == report["deleted"]
+
+
+def test_import_json_ledger(spark):
+    import json
+    from shelfsync.sources.ledger import import_json_ledger
+    folder = tempfile.mkdtemp(prefix="ledger-json-")
+    # A made-up ledger document with two queued files.
+    doc = {"/netdisk(acct01)/media/剧集/国产/长河 (2021) {tmdb=22}/长河 S01E01.mkv": {"process_count": 2,
+                                                                               "upload_time": 12},
+           "/netdisk(acct01)/media/电影/A (2020) {tmdb=1}/A.mkv": {"process_count": 0, "upload_time": 8}}
+    good = os.path.join(folder, "media.json")
+    with open(good, "w", encoding="utf-8") as f:
+        json.dump(doc, f, ensure_ascii=False, indent=4)
+    rows = {r["cloud_path"]: (r["process_count"], r["wait_hours"], r["run_id"])
+            for r in import_json_ledger(spark, good, "r0").collect()}
+    assert rows == {k: (v["process_count"], v["upload_time"], "r0") for k, v in doc.items()}
+    broken = os.path.join(folder, "broken.json")
+    with open(broken, "w", encoding="utf-8") as f:
+        f.write('{"/a.mkv": {"process_count": 1, ')
+    with pytest.raises(Exception):
+        import_json_ledger(spark, broken, "r0").collect()
+
+
+def test_read_json_snapshot(spark):
+    import json
+    from shelfsync.sources.snapshots import read_snapshot
+    folder = tempfile.mkdtemp(prefix="snapshot-json-")
+    path = os.path.join(folder, "categories.json")
+    with open(path, "w", encoding="utf-8") as f:
+        for c in ("keep", "已上传可删-2020-国产-山海"):
+            f.write(json.dumps({"category": c, "save_path": None}, ensure_ascii=False) + "\n")
+    df = read_snapshot(spark, "torrent_categories", path, fmt="json")
+    assert sorted(r["category"] for r in df.collect()) == ["keep", "已上传可删-2020-国产-山海"]
+    with pytest.raises(ValueError):
+        read_snapshot(spark, "torrent_categories", path, fmt="xml")
