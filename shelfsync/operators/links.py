@@ -106,6 +106,32 @@ def full_link_sync(scan: DataFrame, mode: str = "both", base_url: str | None = N
     return out
 
 
+def orphan_links(scan: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Files of the symlink and strm trees that no cloud file maps to any more, and dangling symlinks.
+
+    The tree diffs never remove anything, so entries whose source left the
+    library stay behind. This report lists them: reason 'no_source' for a tree
+    file that is no cloud file's target (names sanitised as the sync writes
+    them), else 'dangling' for a symlink whose link target is not on the mount.
+    It plans nothing; both checks are anti joins on path.
+    """
+    r = policy.roots
+    b = _sync_base(scan, policy)
+    strm_target = F.when(F.col("kind") == "media", P.replace_ext(F.concat(F.lit(r.strm), F.col("rel")), "strm")) \
+        .otherwise(F.concat(F.lit(r.strm), F.col("rel")))
+    expected = b.select(F.lit("symlink").alias("store"), F.concat(F.lit(r.symlink), F.col("rel")).alias("path")) \
+        .unionByName(b.select(F.lit("strm").alias("store"), strm_target.alias("path")))
+    tree_files = accepted(scan, files_only=True).filter(F.col("store").isin("symlink", "strm"))
+    no_source = tree_files.join(expected, ["store", "path"], "left_anti")
+    mount = listing_paths(scan, "cloud", as_root=r.mount, policy=policy).select(F.col("path").alias("link_target"))
+    links = accepted(scan, "symlink", files_only=True) \
+        .filter(F.col("is_symlink") & F.col("link_target").isNotNull())
+    dangling = links.join(mount, "link_target", "left_anti").select("store", "path")
+    return (no_source.select("store", "path", F.lit("no_source").alias("reason"))
+            .unionByName(dangling.join(no_source.select("store", "path"), ["store", "path"], "left_anti")
+                         .select("store", "path", F.lit("dangling").alias("reason"))))
+
+
 def plan_incremental_links(uploaded: DataFrame, scan: DataFrame, mode: str = "both",
                            policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Symlink and strm entries for files uploaded in this run, one row per path and mode.
@@ -386,3 +412,33 @@ SELECT 'strm', source, target, action,
   CASE WHEN kind = 'other' THEN 'extension' WHEN listed THEN 'exists' WHEN claimed THEN 'claimed' END
 FROM t
 """)
+
+
+ORPHAN_LINKS_SQL = _sync_sql("/mnt/pool/link/slink", "symlink") + """,
+strm_t AS (
+  SELECT CASE WHEN kind = 'media' THEN '/mnt/pool/link/strm' || regexp_replace(rel, '(?s)(/[^/]*?[^/])\\.[^./]*$',
+              '\\1') || '.strm' ELSE '/mnt/pool/link/strm' || rel END AS path FROM kinds
+),
+expected AS (
+  SELECT 'symlink' AS store, '/mnt/pool/link/slink' || rel AS path FROM kinds
+  UNION SELECT 'strm', path FROM strm_t
+),
+tree AS (
+  SELECT store, path, is_symlink, link_target FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store IN ('symlink', 'strm') AND NOT is_dir AND size_bytes IS NOT NULL AND mtime IS NOT NULL
+    AND inode IS NOT NULL AND mtime <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+),
+mount AS (
+  SELECT DISTINCT '/mnt/pool/netdisk/media' || substr(path, 23) AS p FROM (SELECT DISTINCT ON (path) * FROM file_listing)
+  WHERE store = 'cloud' AND size_bytes IS NOT NULL AND mtime IS NOT NULL AND inode IS NOT NULL
+    AND mtime <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+),
+flagged AS (
+  SELECT t.*, NOT EXISTS (SELECT 1 FROM expected e WHERE e.store = t.store AND e.path = t.path) AS no_source
+  FROM tree t
+)
+SELECT store, path, CASE WHEN no_source THEN 'no_source' ELSE 'dangling' END AS reason
+FROM flagged
+WHERE no_source
+   OR (store = 'symlink' AND is_symlink AND link_target IS NOT NULL AND link_target NOT IN (SELECT p FROM mount))
+"""

@@ -148,6 +148,12 @@ def full_link_sync(spark: SparkSession, folder: str) -> DataFrame:
     return _full_sync(r.scan, r.policy.full_link_mode, STRM_BASE_URL, r.policy)
 
 
+def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Link-tree files whose cloud source is gone, and dangling symlinks (a report; nothing is planned)."""
+    r = _run(spark, folder)
+    return lk.orphan_links(r.scan, r.policy)
+
+
 def plan_incremental_links(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).links
 
