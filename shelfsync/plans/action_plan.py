@@ -53,3 +53,42 @@ def plan_rows(rows: DataFrame, run_id: str, policy: Policy = DEFAULT_POLICY) ->
 def write_action_plan(plan: DataFrame, path: str, run_id: str) -> None:
     """Write a run's plan partitioned by run and action, replacing that run's earlier plan."""
     replace_run_partitions(plan.select(*PLAN_COLUMNS), path, "plan", "run_id", run_id, ("action",))
+
+
+def _plan_sql(with_torrent_cleanup: bool) -> str:
+    from shelfsync.operators.catalog import PLAN_REFRESH_SQL
+    from shelfsync.operators.links import PLAN_CLEANUP_SQL, PLAN_INCREMENTAL_LINKS_SQL, PLAN_PURGE_SQL
+    from shelfsync.operators.torrents import TORRENT_CLEANUP_SQL, TORRENT_LABELING_SQL
+    from shelfsync.operators.uploads import PLAN_UPLOADS_SQL, UPLOAD_CONTROL_RUN_SQL
+    phases = " ".join(f"WHEN '{a}' THEN {p}" for a, p in PHASES.items())
+    run = "'r20240401T0000'"
+    cleanup = (f"""UNION ALL SELECT CASE kind WHEN 'category' THEN 'remove_category' ELSE 'delete_torrent' END,
+    'torrents', item, NULL FROM ({TORRENT_CLEANUP_SQL}) WHERE decision IN ('delete', 'dead', 'remove_category')"""
+               if with_torrent_cleanup else "")
+    return f"""
+WITH parts AS (
+  SELECT 'purge' AS action, store, target, NULL AS source FROM ({PLAN_PURGE_SQL})
+  UNION ALL SELECT action, 'cloud', target, source FROM ({PLAN_UPLOADS_SQL})
+  UNION ALL SELECT action, CASE mode WHEN 'slink' THEN 'symlink' ELSE 'strm' END, target, source
+    FROM ({PLAN_INCREMENTAL_LINKS_SQL}) WHERE action IN ('create', 'copy')
+  UNION ALL SELECT CASE kind WHEN 'file' THEN 'delete' ELSE 'rmdir' END, store, target, NULL FROM ({PLAN_CLEANUP_SQL})
+  UNION ALL SELECT action, 'queue', cloud_path, NULL FROM ({UPLOAD_CONTROL_RUN_SQL}) WHERE action <> 'none'
+  UNION ALL SELECT kind, 'torrents', coalesce(item, value), CASE WHEN kind = 'set_category' THEN value END
+    FROM ({TORRENT_LABELING_SQL})
+  UNION ALL SELECT 'refresh', 'media_server', target, NULL FROM ({PLAN_REFRESH_SQL})
+  {cleanup}
+),
+one AS (SELECT action, store, target, min(source) AS source FROM parts GROUP BY action, store, target)
+SELECT {run} AS run_id,
+  sha256(concat_ws(chr(1), {run}, action, coalesce(store, ''), target)) AS action_id,
+  CAST(coalesce(CASE action {phases} END, 99) AS INTEGER) AS phase, action, store, target, source,
+  CASE WHEN action IN ('create', 'copy') THEN 1000 END AS uid,
+  CASE WHEN action IN ('create', 'copy') THEN 100 END AS gid,
+  CASE WHEN action IN ('create', 'copy') THEN 493 END AS file_mode
+FROM one
+"""
+
+
+# The reconcile run's plan, and the plan written for a run with the day's torrent clean-up folded in.
+RECONCILE_RUN_SQL = _plan_sql(False)
+WRITE_ACTION_PLAN_SQL = _plan_sql(True)
