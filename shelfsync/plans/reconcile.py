@@ -57,7 +57,8 @@ class ReconcileRun(FileStates):
     # links, purge and clean-up -------------------------------------------------
     @cached_property
     def links(self) -> DataFrame:
-        return lk.plan_incremental_links(self.uploaded, self.scan, self.link_mode, self.policy)
+        return self._keep(lk.plan_incremental_links(self.uploaded, self.scan, self.link_mode, self.policy),
+                          "links")
 
     @cached_property
     def purge(self) -> DataFrame:
@@ -65,7 +66,7 @@ class ReconcileRun(FileStates):
         uploading = self.subset("uploading")
         targets = large.select("path", "state").unionByName(uploading.select("path", "state")) \
             .filter(F.col("state") == "rescrape").select("path").distinct()
-        return lk.plan_purge(targets, self.scan, self.policy)
+        return self._keep(lk.plan_purge(targets, self.scan, self.policy), "purge")
 
     @cached_property
     def cleanup(self) -> DataFrame:
