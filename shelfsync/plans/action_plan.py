@@ -17,7 +17,7 @@ PHASES = {
     "upload": 3, "create": 3, "copy": 3,
     "delete": 4,
     "rmdir": 5,
-    "cancel_purge": 6, "pause": 6, "resume": 6, "requeue_pause": 6,
+    "cancel_purge": 6, "pause": 6, "resume": 6, "requeue_pause": 6, "give_up": 6,
     "create_category": 7,
     "set_category": 8,
     "delete_torrent": 9, "remove_category": 10,

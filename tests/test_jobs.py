@@ -92,3 +92,15 @@ def test_read_json_snapshot(spark):
     assert sorted(r["category"] for r in df.collect()) == ["keep", "已上传可删-2020-国产-山海"]
     with pytest.raises(ValueError):
         read_snapshot(spark, "torrent_categories", path, fmt="xml")
+
+
+def test_live_watch_job_restart_repeats_nothing(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="watch-")
+    first = jobs.live_watch_job(spark, sf0001, out, "w1")
+    plan = spark.read.parquet(first["plan"])
+    n = plan.count()
+    assert n > 0
+    assert plan.select("action_id").distinct().count() == n
+    assert plan.filter(F.col("action") == "copy").filter(F.col("uid") != 1000).count() == 0
+    jobs.live_watch_job(spark, sf0001, out, "w1")
+    assert spark.read.parquet(first["plan"]).count() == n
