@@ -187,3 +187,31 @@ class ReconcileRun(FileStates):
 
 
 __all__ = ["ReconcileRun", "STATE_PREFIX"]
+
+
+def _run_report_sql() -> str:
+    from shelfsync.operators.links import _run_links_sql
+    from shelfsync.operators.torrents import PLAN_CATEGORY_UPDATES_SQL
+    counts = [
+        ("files", "SELECT count(*) FROM subsets WHERE NOT exhausted"),
+        ("uploaded", "SELECT count(*) FROM subsets WHERE in_cloud AND NOT exhausted"),
+        ("uploading", "SELECT count(*) FROM subsets WHERE in_uploading"),
+        ("ledger_rows", "SELECT count(*) FROM subsets WHERE next_count IS NOT NULL"),
+        ("symlinks", "SELECT count(*) FROM incr WHERE mode = 'slink' AND action = 'create'"),
+        ("strm", "SELECT count(*) FROM incr WHERE mode = 'strm' AND action = 'create'"),
+        ("deletions", "SELECT (SELECT count(*) FROM cleaned_files) + (SELECT count(*) FROM emptied)"),
+        ("purged", "SELECT count(*) FROM purge"),
+        ("sidecars", "SELECT count(*) FROM incr WHERE action = 'copy'"),
+        ("errors", "SELECT count(*) FROM incr WHERE action = 'error'"),
+        ("skips", "SELECT count(*) FROM incr WHERE action = 'skip'"),
+    ] + [(c, f"SELECT count(*) FROM controlled WHERE in_uploading AND counter = '{c}'")
+         for c in ("scrap", "error", "pause", "reload", "resume")] + [
+        ("category_updates", f"SELECT count(*) FROM ({PLAN_CATEGORY_UPDATES_SQL})"),
+    ]
+    rows = "\nUNION ALL ".join(f"SELECT {i + 1} AS pos, '{n}' AS counter, ({q}) AS value"
+                               for i, (n, q) in enumerate(counts))
+    return _run_links_sql() + rows
+
+
+# Reference SQL (DuckDB dialect) for the run report of the default run.
+RUN_REPORT_SQL = _run_report_sql()
