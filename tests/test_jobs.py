@@ -104,3 +104,29 @@ def test_live_watch_job_restart_repeats_nothing(spark, sf0001):
     assert plan.filter(F.col("action") == "copy").filter(F.col("uid") != 1000).count() == 0
     jobs.live_watch_job(spark, sf0001, out, "w1")
     assert spark.read.parquet(first["plan"]).count() == n
+
+
+def test_read_listing_walks_a_tree(spark):
+    from shelfsync.sources.listing import read_listing
+    # A made-up staging tree with a hard-linked download and a symlink.
+    base = tempfile.mkdtemp(prefix="listing-")
+    stage = os.path.join(base, "hlink")
+    dl = os.path.join(base, "qb")
+    os.makedirs(os.path.join(stage, "电影", "A (2020) {tmdb=1}"))
+    os.makedirs(os.path.join(dl, "A.2020.Release"))
+    movie = os.path.join(dl, "A.2020.Release", "A.mkv")
+    with open(movie, "wb") as f:
+        f.write(b"x" * 100)
+    staged = os.path.join(stage, "电影", "A (2020) {tmdb=1}", "A (2020) {tmdb=1}.mkv")
+    os.link(movie, staged)
+    os.symlink(staged, os.path.join(stage, "电影", "link.mkv"))
+    rows = {r["path"]: r for r in read_listing(spark, {"staging": stage, "downloads": dl}).collect()}
+    deep = read_listing(spark, {"staging": stage, "downloads": dl}, split_depth=1).collect()
+    assert sorted(r["path"] for r in deep) == sorted(rows)
+    assert len(rows) == 8
+    assert rows[staged]["size_bytes"] == 100 and rows[staged]["nlink"] == 2
+    assert rows[staged]["inode"] == rows[movie]["inode"] and rows[staged]["device"] == rows[movie]["device"]
+    assert rows[os.path.join(stage, "电影", "link.mkv")]["is_symlink"]
+    assert rows[os.path.join(stage, "电影", "link.mkv")]["link_target"] == staged
+    assert rows[stage]["is_dir"] and rows[stage]["store"] == "staging"
+    assert rows[movie]["store"] == "downloads"
