@@ -145,3 +145,40 @@ class RetryTracker:
         latest = F.max_by(F.struct("process_count", "wait_hours", "exhausted", "last_run_seq"),
                           F.struct("_batch", "last_run_seq"))
         return raw.groupBy("cloud_path").agg(latest.alias("_l")).select("cloud_path", "_l.*")
+
+
+def _fold_sql() -> str:
+    def step(has: str, c: str, w: str) -> str:
+        exhausted = f"({has} AND NOT o.in_cloud AND ({c} > 5 OR {w} > 100))"
+        active = "coalesce(o.status IN ('Transfer', 'Inqueue'), false)"
+        return f"""
+    CASE WHEN {exhausted} THEN true WHEN NOT {has} AND {active} THEN true WHEN {has} AND {active} THEN true
+         WHEN {has} AND o.in_cloud THEN false ELSE {has} END,
+    CASE WHEN {exhausted} THEN {c} WHEN NOT {has} AND {active} THEN 0 WHEN {has} AND {active} THEN {c} + 1
+         WHEN {has} AND o.in_cloud THEN NULL ELSE {c} END,
+    CASE WHEN {exhausted} THEN {w} WHEN NOT {has} AND {active} THEN o.base_wait_hours
+         WHEN {has} AND {active} THEN {w} + 4 WHEN {has} AND o.in_cloud THEN NULL ELSE {w} END,
+    {exhausted}"""
+    return f"""
+WITH RECURSIVE obs AS (
+  SELECT cloud_path, run_seq, status, in_cloud, base_wait_hours,
+    row_number() OVER (PARTITION BY cloud_path ORDER BY run_seq) AS rn
+  FROM (SELECT DISTINCT ON (cloud_path, run_seq) * FROM upload_observations)
+),
+fold(cloud_path, rn, run_seq, has, c, w, exhausted) AS (
+  SELECT o.cloud_path, o.rn, o.run_seq, {step("false", "CAST(NULL AS BIGINT)", "CAST(NULL AS BIGINT)")}
+  FROM obs o WHERE o.rn = 1
+  UNION ALL
+  SELECT o.cloud_path, o.rn, o.run_seq, {step("f.has", "f.c", "f.w")}
+  FROM fold f JOIN obs o ON o.cloud_path = f.cloud_path AND o.rn = f.rn + 1
+)
+SELECT cloud_path, CASE WHEN has THEN c END AS process_count, CASE WHEN has THEN w END AS wait_hours,
+  exhausted, run_seq AS last_run_seq
+FROM fold
+QUALIFY rn = max(rn) OVER (PARTITION BY cloud_path)
+"""
+
+
+# Reference SQL (DuckDB dialect): the ledger after each file's last run, folding
+# the transitions over its observations in run order with a recursive query.
+TRACK_RETRIES_SQL = _fold_sql()
