@@ -35,7 +35,8 @@ class ReconcileRun(FileStates):
     # uploads -----------------------------------------------------------------
     @cached_property
     def uploads(self) -> DataFrame:
-        return up.plan_uploads(self.marked)
+        # The shared file state holds every staged file with its cloud and queue flags.
+        return up.plan_uploads(self.advanced)
 
     @cached_property
     def uploaded(self) -> DataFrame:
