@@ -130,3 +130,16 @@ def test_read_listing_walks_a_tree(spark):
     assert rows[os.path.join(stage, "电影", "link.mkv")]["link_target"] == staged
     assert rows[stage]["is_dir"] and rows[stage]["store"] == "staging"
     assert rows[movie]["store"] == "downloads"
+
+
+def test_storage_digest_job_reports_an_empty_queue(spark, sf0001):
+    from shelfsync.schemas import UPLOAD_TASKS
+    snap = tempfile.mkdtemp(prefix="digest-snapshot-")
+    for table in ("file_listing", "storage_accounts"):
+        os.symlink(os.path.join(sf0001, f"{table}.parquet"), os.path.join(snap, f"{table}.parquet"))
+    spark.createDataFrame([], UPLOAD_TASKS).write.parquet(os.path.join(snap, "upload_tasks.parquet"))
+    out = tempfile.mkdtemp(prefix="digest-")
+    res = jobs.storage_digest_job(spark, snap, out, "d1")
+    digest = {r["name"]: r["value"] for r in spark.read.parquet(res["digest"]).collect()}
+    assert digest["tasks"] == "0" and digest["paused"] == "0" and digest["active"] == "0"
+    assert len(digest) == 11 and digest["library_files"] != "0"
