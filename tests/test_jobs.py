@@ -143,3 +143,22 @@ def test_storage_digest_job_reports_an_empty_queue(spark, sf0001):
     digest = {r["name"]: r["value"] for r in spark.read.parquet(res["digest"]).collect()}
     assert digest["tasks"] == "0" and digest["paused"] == "0" and digest["active"] == "0"
     assert len(digest) == 11 and digest["library_files"] != "0"
+
+
+def test_labeling_refresh_and_control_jobs(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="labels-")
+    res = jobs.torrent_labeling_job(spark, sf0001, out, run_id="r20240401T0000")
+    plan = spark.read.parquet(res["plan"])
+    phases = {r["action"]: r["phase"] for r in plan.select("action", "phase").distinct().collect()}
+    assert set(phases) <= {"create_category", "set_category"}
+    if len(phases) == 2:
+        assert phases["create_category"] < phases["set_category"]
+    report = {r["counter"]: r["value"] for r in spark.read.parquet(res["report"]).collect()}
+    assert report["category_updates"] == plan.filter(F.col("action") == "set_category").count()
+    refresh = jobs.library_refresh_job(spark, sf0001, out, run_id="r20240401T0000")
+    rows = spark.read.parquet(refresh["plan"]).filter(F.col("action") == "refresh")
+    assert rows.filter(F.col("run_id") != "r20240401T0000").count() == 0
+    control = jobs.upload_control_job(spark, sf0001, out, run_id="r20240401T0000")
+    ledger_rows = spark.read.parquet(control["ledger"]).count()
+    jobs.upload_control_job(spark, sf0001, out, run_id="r20240401T0000")
+    assert spark.read.parquet(control["ledger"]).count() == ledger_rows
