@@ -304,3 +304,26 @@ def test_no_cartesian_product_or_python_udf(spark, sf001):
         assert "CartesianProduct" not in plan, name
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
+
+
+def test_orphan_links(spark):
+    c, s, m = "/netdisk(acct01)/media", "/mnt/pool/link/strm", "/mnt/pool/link/slink"
+    rows = []
+    # Made-up trees: one title still in the cloud, one whose source is gone, one dangling symlink.
+    entries = [
+        ("cloud", f"{c}/电影/A/a.mkv", False, None), ("cloud", f"{c}/电影/A/a.nfo", False, None),
+        ("strm", f"{s}/电影/A/a.strm", False, None), ("strm", f"{s}/电影/A/a.nfo", False, None),
+        ("strm", f"{s}/电影/B/b.strm", False, None),
+        ("symlink", f"{m}/电影/A/a.mkv", True, "/mnt/pool/netdisk/media/电影/A/a.mkv"),
+        ("symlink", f"{m}/电影/B/b.mkv", True, "/mnt/pool/netdisk/media/电影/B/b.mkv"),
+        ("symlink", f"{m}/电影/A/a.nfo", True, "/mnt/pool/netdisk/media/电影/A/old.nfo"),
+        ("symlink", f"{m}/电影/A", False, None),
+    ]
+    for i, (store, path, link, target) in enumerate(entries):
+        rows.append((path, store, 10, datetime(2024, 1, 1), i + 1, 1, 1, 0, 0, 0, path.endswith("/A"), link, target,
+                     datetime(2024, 3, 1)))
+    scan = inv.scan_inventory(spark.createDataFrame(rows, FILE_LISTING))
+    got = {(r["store"], r["path"].rsplit("/", 2)[1] + "/" + r["path"].rsplit("/", 1)[1]): r["reason"]
+           for r in lk.orphan_links(scan).collect()}
+    assert got == {("strm", "B/b.strm"): "no_source", ("symlink", "B/b.mkv"): "no_source",
+                   ("symlink", "A/a.nfo"): "dangling"}
