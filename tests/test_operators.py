@@ -327,3 +327,20 @@ def test_orphan_links(spark):
            for r in lk.orphan_links(scan).collect()}
     assert got == {("strm", "B/b.strm"): "no_source", ("symlink", "B/b.mkv"): "no_source",
                    ("symlink", "A/a.nfo"): "dangling"}
+
+
+def test_plan_cleanup_prunes_only_emptied_parents(spark):
+    h = "/mnt/pool/dl/hlink/电影/国产/T"
+    scan = _scan(spark, [
+        ("staging", f"{h}/A/f1.mkv", False), ("staging", f"{h}/A/f2.mkv", False), ("staging", f"{h}/A", True),
+        ("staging", f"{h}/U/g.mkv", False), ("staging", f"{h}/U", True),
+        ("staging", f"{h}/V/h.mkv", False), ("staging", f"{h}/V/sub", True), ("staging", f"{h}/V", True),
+    ])
+    uploaded = spark.createDataFrame([(f"{h}/A/f1.mkv",), (f"{h}/A/f2.mkv",), (f"{h}/U/g.mkv",), (f"{h}/V/h.mkv",)],
+                                     "path string")
+    links = spark.createDataFrame([(f"{h}/A/f1.mkv", "create"), (f"{h}/A/f2.mkv", "error"), (f"{h}/U/g.mkv", "skip"),
+                                   (f"{h}/V/h.mkv", "create")], "path string, action string")
+    purge = spark.createDataFrame([], "store string, target string")
+    got = {(r["kind"], r["target"].rsplit("/", 2)[1] + "/" + r["target"].rsplit("/", 1)[1])
+           for r in lk.plan_cleanup(uploaded, links, purge, scan).collect()}
+    assert got == {("file", "A/f1.mkv"), ("file", "U/g.mkv"), ("file", "V/h.mkv"), ("folder", "T/U")}
