@@ -101,10 +101,15 @@ def make_tracker(policy: Policy = DEFAULT_POLICY):
             h2, c2, w2, e2 = step(h2, c2, w2, status, cloud, base, policy)
             last = seq
         if last is not None:
-            yield pd.DataFrame([{
-                "cloud_path": path, "process_count": c2 if h2 else None, "wait_hours": w2 if h2 else None,
-                "exhausted": bool(e2), "last_run_seq": last,
-            }]).astype({"process_count": "Int64", "wait_hours": "Int64", "last_run_seq": "Int64"})
+            # Built column by column with nullable integer arrays: several times cheaper per key
+            # than building rows and casting afterwards.
+            yield pd.DataFrame({
+                "cloud_path": [path],
+                "process_count": pd.array([c2 if h2 else None], dtype="Int64"),
+                "wait_hours": pd.array([w2 if h2 else None], dtype="Int64"),
+                "exhausted": [bool(e2)],
+                "last_run_seq": pd.array([last], dtype="Int64"),
+            })
         if state.hasTimedOut:
             state.remove()
         else:
