@@ -344,3 +344,11 @@ def test_plan_cleanup_prunes_only_emptied_parents(spark):
     got = {(r["kind"], r["target"].rsplit("/", 2)[1] + "/" + r["target"].rsplit("/", 1)[1])
            for r in lk.plan_cleanup(uploaded, links, purge, scan).collect()}
     assert got == {("file", "A/f1.mkv"), ("file", "U/g.mkv"), ("file", "V/h.mkv"), ("folder", "T/U")}
+
+
+def test_store_filter_and_columns_reach_the_scan(spark, sf001):
+    from shelfsync import queries as Q
+    plan = Q.section_state_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(store,staging)" in plan and "EqualTo(store,cloud)" in plan
+    listing_scans = [line for line in plan.splitlines() if "file_listing" in line and "FileScan" in line]
+    assert listing_scans and all("uid" not in line and "link_target" not in line for line in listing_scans)
