@@ -1,6 +1,7 @@
 """A convolutional text classifier for toxic documents, trained in numpy.
 
-Words are hashed twice into small embedding tables, so an unseen word can't pass for a known one.
+Words and their first letters are each hashed twice into small embedding tables: an unseen word can't pass
+for a known one by chance, but an unseen form of a known stem is recognised.
 Filters of several widths slide over the whole text, and each filter keeps its strongest response:
 one insult in a long document counts as much as in a short one. Scores are shifted so that 0.5 is the best
 threshold for the language that the text is written in, which a word table tells from the text itself.
@@ -22,29 +23,34 @@ from shelfsync.llm.lattice import range_hashes
 
 #: The classifier is fitted on up to this many labelled documents of each class.
 SAMPLE = 1_000
-BUCKETS, DIMENSIONS, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
+BUCKETS, DIMENSIONS, WIDTHS, FILTERS = 1 << 16, 4, (1, 2, 3), 8
+STEM_BYTES = 5
 EPOCHS, BATCH, RATE = 12, 32, 0.02
 LETTERS = np.array([48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256)])
 
 
 class Words:
-    """The words of ``texts``: two hash buckets each, and where each text's words start."""
+    """The words of ``texts``: their ``buckets`` in each embedding table, and where each text's words start."""
+
+    TABLES = 4
 
     def __init__(self, texts: list[str | None]):
         encoded = [(t or "").lower().encode() + b" " for t in texts]
         data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
         letter = np.concatenate([[False], LETTERS[data]])
         starts, ends = np.flatnonzero(letter[1:] & ~letter[:-1]), np.flatnonzero(letter[:-1] & ~letter[1:])
-        hashes = range_hashes(data, starts, ends)
-        hashes ^= hashes >> np.uint64(29)
-        hashes *= np.uint64(0xBF58476D1CE4E5B9)
-        self.first, self.second = (hashes >> np.uint64(48)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.int64) % BUCKETS
+        self.buckets = []
+        for stop in (ends, np.minimum(ends, starts + STEM_BYTES)):
+            hashes = range_hashes(data, starts, stop)
+            hashes ^= hashes >> np.uint64(29)
+            hashes *= np.uint64(0xBF58476D1CE4E5B9)
+            self.buckets += [(hashes >> np.uint64(48)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.int64) % BUCKETS]
         self.bounds = np.searchsorted(starts, np.cumsum([0] + [len(t) for t in encoded]))
 
 
 @dataclass
 class ToxicityModel:
-    tables: list[np.ndarray]   # one embedding table for each hash
+    tables: list[np.ndarray]   # of embeddings, one for each hash
     filters: list[np.ndarray]  # of each width: width x embedding x filters
     shifts: list[np.ndarray]   # of each width, by filter
     weights: np.ndarray
@@ -54,9 +60,9 @@ class ToxicityModel:
 
     def responses(self, words: Words, start: int, end: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """Embedded words of a range, padded at its end, and each width's filter responses."""
-        x = np.zeros((end - start + max(WIDTHS) - 1, 2 * DIMENSIONS), dtype=np.float32)
-        x[:end - start, :DIMENSIONS] = self.tables[0][words.first[start:end]]
-        x[:end - start, DIMENSIONS:] = self.tables[1][words.second[start:end]]
+        x = np.zeros((end - start + max(WIDTHS) - 1, Words.TABLES * DIMENSIONS), dtype=np.float32)
+        for i, (table, buckets) in enumerate(zip(self.tables, words.buckets)):
+            x[:end - start, i * DIMENSIONS:(i + 1) * DIMENSIONS] = table[buckets[start:end]]
         n = end - start
         return x, [sum(x[j:j + n] @ w[j] for j in range(len(w))) + b for w, b in zip(self.filters, self.shifts)]
 
@@ -69,7 +75,7 @@ class ToxicityModel:
         return out
 
     def language(self, words: Words) -> np.ndarray:
-        sums = np.concatenate([np.zeros((1, self.languages.shape[1])), np.cumsum(self.languages[words.first], axis=0, dtype=float)])
+        sums = np.concatenate([np.zeros((1, self.languages.shape[1])), np.cumsum(self.languages[words.buckets[0]], axis=0, dtype=float)])
         return (sums[words.bounds[1:]] - sums[words.bounds[:-1]]).argmax(axis=1)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -83,22 +89,22 @@ def fit(texts: list[str], toxic: np.ndarray, languages: list[str], rate: float,
     ``rate`` is the share of toxic texts outside the sample, which may hold more of them.
     """
     rng = np.random.default_rng(seed)
-    words, size = Words(texts), 2 * DIMENSIONS
+    words, size = Words(texts), Words.TABLES * DIMENSIONS
     names = sorted(set(languages))
     own = np.array([names.index(x) for x in languages])
     word_language = np.repeat(own, np.diff(words.bounds))
-    shares = np.stack([np.bincount(words.first[word_language == i], minlength=BUCKETS) for i in range(len(names))], axis=1) + 0.1
+    shares = np.stack([np.bincount(words.buckets[0][word_language == i], minlength=BUCKETS) for i in range(len(names))], axis=1) + 0.1
     shares = np.log(shares / shares.sum(axis=0)).astype(np.float32)
     normal = lambda *shape, scale: (rng.normal(size=shape) * scale).astype(np.float32)
-    model = ToxicityModel([normal(BUCKETS, DIMENSIONS, scale=0.1) for _ in range(2)], [normal(w, size, FILTERS, scale=0.3) for w in WIDTHS],
+    model = ToxicityModel([normal(BUCKETS, DIMENSIONS, scale=0.1) for _ in range(Words.TABLES)], [normal(w, size, FILTERS, scale=0.3) for w in WIDTHS],
                           [np.zeros(FILTERS, np.float32) for _ in WIDTHS], normal(FILTERS * len(WIDTHS), scale=0.3), 0.0,
                           shares, np.zeros(len(names)))
     order = rng.permutation(len(texts))
     learn, check = order[len(texts) // 5:], order[:len(texts) // 5]
-    for table, buckets in zip(model.tables, (words.first, words.second)):
+    for table, buckets in zip(model.tables, words.buckets):
         table[:, 0] = _contrast(words, buckets, learn, toxic)
     for w in model.filters:
-        w[:, [0, DIMENSIONS]] = np.abs(w[:, [0, DIMENSIONS]])
+        w[:, ::DIMENSIONS] = np.abs(w[:, ::DIMENSIONS])
     model.weights = np.abs(model.weights)
     weight = np.where(toxic > 0, 0.5 / max(toxic.mean(), 1e-3), 0.5 / max(1 - toxic.mean(), 1e-3))
     seen = [np.full(t.shape, 1e-6, np.float32) for t in (*model.tables, *model.filters, *model.shifts, model.weights)]
@@ -134,12 +140,12 @@ def fit(texts: list[str], toxic: np.ndarray, languages: list[str], rate: float,
                         rows[1].append((w[j] * g).T[inside])
             if rows[0]:
                 where, gradient = np.concatenate(rows[0]), np.concatenate(rows[1])
-                for i, buckets in enumerate((words.first, words.second)):
+                for i, buckets in enumerate(words.buckets):
                     known, position = np.unique(buckets[where], return_inverse=True)
                     total = np.zeros((len(known), DIMENSIONS), np.float32)
                     np.add.at(total, position, gradient[:, i * DIMENSIONS:(i + 1) * DIMENSIONS])
                     step(i, model.tables[i], total, known)
-            for i, (table, gradient) in enumerate(zip([*model.filters, *model.shifts, model.weights], [*by_filter, *by_shift, by_weight]), 2):
+            for i, (table, gradient) in enumerate(zip([*model.filters, *model.shifts, model.weights], [*by_filter, *by_shift, by_weight]), Words.TABLES):
                 step(i, table, gradient)
             model.bias -= RATE * float(by_bias)
 
