@@ -9,7 +9,7 @@ repeats that a few times with the probabilities so found.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,7 +64,7 @@ def fit(texts: list[str], languages: list[str], vocabulary: Vocabulary, rounds:
     return LanguageModels(names, scores, vocabulary)
 
 
-def portions(texts: pd.Series, size: int = PORTION) -> Iterator[list[str | None]]:
+def portions(texts: Iterable[str | None], size: int = PORTION) -> Iterator[list[str | None]]:
     """The texts in order, in lists of about ``size`` characters."""
     part, chars = [], 0
     for text in texts:

@@ -17,9 +17,10 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfsync.llm.common import read_corpus, without
 from shelfsync.llm.language import MODEL, portions
@@ -28,7 +29,7 @@ from shelfsync.llm.lattice import Lattice, Vocabulary
 SAMPLES = 2
 #: Piece scores are ``-SHARPNESS * log(rank + FLATNESS)``: frequent pieces come first in the vocabulary.
 SHARPNESS, FLATNESS = 1.0, 50.0
-PORTION = 4_000_000
+PORTION = 2_000_000
 
 
 class Sample(NamedTuple):
@@ -212,20 +213,28 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, k: int = SAMPLES, se
     vocabulary = Vocabulary(vocabulary_file)
     scores = piece_scores(vocabulary)
 
-    @F.pandas_udf("array<struct<pieces:array<int>,log_prob:double,inclusion:double>>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, seeds in batches:
-            out, at = [], 0
-            for part in portions(texts, PORTION):
-                found = sample_segmentations(part, seeds.to_numpy()[at:at + len(part)], k, scores, vocabulary)
-                out += [[{"pieces": s.ids.astype(np.int32), "log_prob": s.log_prob, "inclusion": s.inclusion} for s in samples] for samples in found]
-                at += len(part)
-            yield pd.Series(out, dtype=object)
-
-    rows = docs.withColumn("_samples", encode(F.col("text"), F.xxhash64("doc_id", F.lit(seed))))
-    kept = without(rows, "text", "sample", "pieces", "log_prob", "inclusion", "_samples").columns
-    return (rows.select(*[F.col(f"`{c}`") for c in kept], F.posexplode("_samples").alias("sample", "_found"))
-            .select(*[F.col(f"`{c}`") for c in kept], "sample", "_found.pieces", "_found.log_prob", "_found.inclusion"))
+    rows = without(docs, "sample", "pieces", "log_prob", "inclusion", "_seed").withColumn("_seed", F.xxhash64("doc_id", F.lit(seed)))
+    kept = [c for c in rows.columns if c not in ("text", "_seed")]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seeds, at = batch.column("_seed").to_numpy(), 0
+            for texts in portions(batch.column("text").to_pylist(), PORTION):
+                found = sample_segmentations(texts, seeds[at:at + len(texts)], k, scores, vocabulary)
+                flat = [s for samples in found for s in samples]
+                row = np.repeat(np.arange(at, at + len(texts)), [len(samples) for samples in found])
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(s.ids) for s in flat]), pa.int32()),
+                                               pa.array(np.concatenate([s.ids for s in flat]), pa.int32()))
+                sample = pa.array([i for samples in found for i in range(len(samples))], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(c).take(pa.array(row)) for c in kept], sample, ids, pa.array([s.log_prob for s in flat]),
+                     pa.array([s.inclusion for s in flat])], [*kept, "sample", "pieces", "log_prob", "inclusion"])
+                at += len(texts)
+
+    schema = T.StructType([*[rows.schema[c] for c in kept], T.StructField("sample", T.IntegerType()),
+                           T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("log_prob", T.DoubleType()),
+                           T.StructField("inclusion", T.DoubleType())])
+    return rows.mapInArrow(encode, schema)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
