@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsync.llm.common import KEY, read_corpus, with_text_key, without
@@ -188,10 +188,15 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
     def surroundings(places: str) -> DataFrame:
         def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in batches:
-                for first, second, text, at in zip(*[rows[c] for c in (*KEY, "text", places)]):
-                    data, at = text.encode(), np.sort(at)
-                    yield pd.DataFrame({KEY[0]: first, KEY[1]: second, "place": at, "left": [data[max(0, p - reach):p] for p in at.tolist()],
-                                        "right": [data[p:p + length] for p in at.tolist()]})
+                for start in range(0, len(rows), 1000):
+                    part, left, right = rows[start:start + 1000], [], []
+                    for text, at in zip(part["text"], part[places]):
+                        data = text.encode()
+                        left += [data[max(0, p - reach):p] for p in at.tolist()]
+                        right += [data[p:p + length] for p in at.tolist()]
+                    row = np.repeat(np.arange(len(part)), part[places].str.len())
+                    yield pd.DataFrame({**{k: part[k].to_numpy()[row] for k in KEY}, "place": np.concatenate(part[places].to_list()),
+                                        "left": left, "right": right})
 
         rows = keyed.join(marks.filter(F.size(places) > 0).select(*KEY, places), KEY)
         # Copies of a text are one row from here on.
@@ -200,8 +205,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
     buckets = max(1, -(-(total["calm"] or 0) // bucket))
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("gram", kind="stable")
-        row, first, last = repeated_strings(rows["gram"].to_numpy(), rows["left"].tolist(), rows["right"].tolist(), rows["count"].to_numpy(), length)
+        # Equal surroundings are sorted once, and repeat each other.
+        which, _ = pd.factorize(np.array([b"%d|%b%b" % (len(a), a, b) for a, b in zip(rows["left"], rows["right"])], dtype=object))
+        one = rows.assign(which=which, count=np.bincount(which, rows["count"])[which]).drop_duplicates("which").sort_values("gram", kind="stable")
+        found, first, last = repeated_strings(one["gram"].to_numpy(), one["left"].tolist(), one["right"].tolist(), one["count"].to_numpy(), length)
+        runs = pd.DataFrame({"which": one["which"].to_numpy()[found], "first": first, "last": last})
+        both = pd.DataFrame({"which": which, "row": np.arange(len(rows))}).merge(runs, on="which")
+        row, first, last = [both[c].to_numpy() for c in ("row", "first", "last")]
         place = rows["place"].to_numpy()[row]
         return pd.DataFrame({**{k: rows[k].to_numpy()[row] for k in KEY}, "start": place + first, "end": place + last + length})
 
@@ -216,15 +226,23 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
 def _count_strings(around: DataFrame, length: int) -> DataFrame:
     """Repeated strings of crowded grams: each string is a key of its own, so no task gets them all.
 
-    A string may hold several anchors and then comes up once for each, so it is compared at one anchor's place only.
+    Equal surroundings are taken apart once. A string may hold several anchors and then comes up once for
+    each, so it is compared at one anchor's place only.
     """
+    sides = [F.xxhash64("left", "right"), F.xxhash64(F.lit(1), "left", "right")]
+    around = around.withColumns({"side_1": sides[0], "side_2": sides[1]})
     size = F.length("left")
-    string = lambda back: F.md5(F.concat(F.expr("left").substr(size - back + 1, back), F.expr("right").substr(F.lit(1), length - back)))
+    string = lambda back: F.md5(F.concat(F.col("left").substr(size - back + 1, back), F.col("right").substr(F.lit(1), length - back)))
     backs = F.filter(F.sequence(F.lit(0), size), lambda back: F.length("right") >= length - back)
-    strings = (around.select(*KEY, "place", "count", F.explode(F.transform(backs, lambda b: F.struct(b.alias("back"), string(b).alias("string")))).alias("s"))
-               .select(*KEY, (F.col("place") - F.col("s.back")).alias("start"), "count", "s.back", "s.string"))
-    again = strings.groupBy("string", "back").agg(F.sum("count").alias("n")).filter("n > 1").select("string", "back")
-    return strings.join(again, ["string", "back"]).select(*KEY, "start", (F.col("start") + length).alias("end")).distinct()
+    strings = (around.groupBy("side_1", "side_2", "left", "right").agg(F.sum("count").alias("n"))
+               .select("side_1", "side_2", "n", F.explode(F.transform(backs, lambda b: F.struct(b.alias("back"), string(b).alias("string")))).alias("s"))
+               .select("side_1", "side_2", "n", "s.*"))
+    again = strings.groupBy("string", "back").agg(F.sum("n").alias("n")).filter("n > 1").select("string", "back")
+    order = Window.partitionBy("side_1", "side_2").orderBy("back")
+    runs = (strings.join(again, ["string", "back"]).withColumn("run", F.col("back") - F.row_number().over(order))
+            .groupBy("side_1", "side_2", "run").agg(F.min("back").alias("low"), F.max("back").alias("high")))
+    return around.join(runs, ["side_1", "side_2"]).select(
+        *KEY, (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + length).alias("end"))
 
 
 def small_side(df: DataFrame, size: int) -> DataFrame:
