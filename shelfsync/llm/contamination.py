@@ -71,7 +71,7 @@ def judge_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
     if known.limit(BROADCAST_RUNS + 1).count() <= BROADCAST_RUNS:
         known = F.broadcast(known)
     counted = (scanned.join(known, "run", "left").groupBy(*KEY)
-               .agg(F.max("n_words").cast("long").alias("n_words"), F.max("known").alias("known")))
+               .agg(F.max("n_words").cast("long").alias("n_words"), F.max("known").alias("known")).checkpoint())
 
     suspects = texts.join(counted.filter("known").select(*KEY), KEY, "left_semi").dropDuplicates(KEY)
     spots = bind(words(F.col("text")), lambda seq: F.concat(*[_windows(seq, n) for n in lengths or [window]]))
