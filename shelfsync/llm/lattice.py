@@ -108,21 +108,27 @@ class Lattice:
 
     def _sweep(self, score: np.ndarray, into: np.ndarray, out_of: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """Log sums over all paths between each place and the place of depth 0 in its unit."""
-        total = np.full((len(self.left), score.shape[1]), -np.inf)
+        total = np.full((len(self.left), *score.shape[1:]), -np.inf)
         total[depth == 0] = 0
-        order = np.lexsort((into, depth[into]))
-        bounds = np.flatnonzero(np.diff(depth[into][order], prepend=-1, append=-1))
+        rank = depth[into] * len(self.left) + into
+        order = np.argsort(rank)
+        level, place = np.divmod(rank[order], len(self.left)) if len(order) else (order, order)
+        heads = np.flatnonzero(np.diff(place, prepend=-1))  # the first edge of each place
+        bounds = np.searchsorted(level[heads], np.arange(1, level[-1] + 2 if len(level) else 1))
         for a, b in zip(bounds[:-1], bounds[1:]):
-            edge = order[a:b]
-            places, heads = np.unique(into[edge], return_index=True)
+            if a == b:
+                continue
+            first = heads[a]
+            edge = order[first:heads[b] if b < len(heads) else None]
+            starts = heads[a:b] - first
             ways = score[edge] + total[out_of[edge]]
-            most = np.maximum.reduceat(ways, heads)
-            counts = np.diff(heads, append=len(edge))
-            total[places] = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, counts, axis=0)), heads))
+            most = np.maximum.reduceat(ways, starts)
+            counts = np.diff(starts, append=len(edge))
+            total[place[heads[a:b]]] = most + np.log(np.add.reduceat(np.exp(ways - np.repeat(most, counts, axis=0)), starts))
         return total
 
     def rest(self, score: np.ndarray) -> np.ndarray:
-        """For edge scores (edges x models), the log sum over all ways from each place to its unit's end."""
+        """For edge scores (one column for each model, or none), the log sum over all ways from each place to its unit's end."""
         return self._sweep(score, self.start, self.end, self.left)
 
     def so_far(self, score: np.ndarray) -> np.ndarray:

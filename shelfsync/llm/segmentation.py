@@ -29,7 +29,7 @@ from shelfsync.llm.lattice import Lattice, Vocabulary
 SAMPLES = 2
 #: Piece scores are ``-SHARPNESS * log(rank + FLATNESS)``: frequent pieces come first in the vocabulary.
 SHARPNESS, FLATNESS = 1.0, 50.0
-PORTION = 2_000_000
+PORTION = 4_000_000
 
 
 class Sample(NamedTuple):
@@ -67,9 +67,9 @@ class Sampler:
 
     def __init__(self, texts: list[str | None], scores: np.ndarray, vocabulary: Vocabulary):
         self.lattice = at = Lattice(texts, vocabulary)
-        score = scores[at.piece][:, None]
+        score = scores[at.piece]
         rest = at.rest(score)
-        share = (score + rest[at.end] - rest[at.start])[:, 0]
+        share = score + rest[at.end] - rest[at.start]
         likely_first = np.argsort(at.start - np.exp(share) / 2)
         self.start, self.end, self.piece = at.start[likely_first], at.end[likely_first], at.piece[likely_first]
         self.log_share = share[likely_first]  # of each edge among those from its place
@@ -110,7 +110,7 @@ class Path:
     portions: ``bound`` is what no set further on can exceed, so most of a long path is never looked at.
     """
 
-    STEP = 128
+    STEP = 512
     MOST_NOISE = 37.0  # -log(-log(u)) of the largest u below 1
 
     def __init__(self, sampler: Sampler, seed: np.ndarray, edges: np.ndarray, units: np.ndarray, value: float, since: int):
