@@ -31,7 +31,7 @@ LENGTH = 200
 #: Anchors that one sorting task takes on.
 BUCKET = 20_000
 #: Grams that occur more often are not sorted in one task: their strings are counted one by one instead.
-CROWD = 20_000
+CROWD = 100_000
 #: Results up to about this size are broadcast to the documents; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 PORTION = 4_000_000
