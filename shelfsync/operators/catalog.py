@@ -78,26 +78,30 @@ def resolve_refresh_targets(items: DataFrame, movies: DataFrame, series: DataFra
                             libraries: DataFrame) -> DataFrame:
     """Targets per item, first tier that yields: item ids, ancestor library, subtype library, root.
 
+    A movie and a series of one folder are two items, each with its own tier.
+
     Every tier is an equi-join: a link path is exploded into its ancestors by
     whole segments, and library folders into the texts that follow each '/' or
     '\\', so no tier needs a cross or theta join. All candidates are unioned and
     one window per item keeps the lowest tier (and, for library tiers, the
     least library_seq), so the items are shuffled once.
     """
+    item = [*ITEM_KEY, "item_type"]
     it = items.filter(F.col("name").isNotNull() & F.col("year").isNotNull()
-                      & F.col("item_type").isNotNull()).select(*ITEM_KEY, "subtype").distinct()
+                      & F.col("item_type").isNotNull()).select(*item, "subtype").distinct()
     zero = F.lit(0).cast("long")
-    hits = movies.unionByName(series).select(*ITEM_KEY, F.col("item_id").alias("target")).distinct()
-    tier1 = it.join(hits, ITEM_KEY, "inner").select(*ITEM_KEY, "target", F.lit(1).alias("_t"), zero.alias("_s"))
+    found = movies.withColumn("item_type", F.lit("Movie")).unionByName(series.withColumn("item_type", F.lit("Series")))
+    hits = found.select(*item, F.col("item_id").alias("target")).distinct()
+    tier1 = it.join(hits, item, "inner").select(*item, "target", F.lit(1).alias("_t"), zero.alias("_s"))
 
     folders = _library_folders(libraries)
     norm = F.regexp_replace(F.col("folder"), "/+$", "")
     lib_anc = folders.select("library_id", "library_seq",
                              F.when(norm == "", F.lit("/")).otherwise(norm).alias("_anc"))
     segs = P.segments(F.col("link_path"))
-    anc = it.select(*ITEM_KEY, F.explode(F.array_union(F.array(F.lit("/")), P.ancestors(segs, 1))).alias("_anc"))
+    anc = it.select(*item, F.explode(F.array_union(F.array(F.lit("/")), P.ancestors(segs, 1))).alias("_anc"))
     tier2 = anc.join(lib_anc, "_anc", "inner").select(
-        *ITEM_KEY, F.col("library_id").alias("target"), F.lit(2).alias("_t"), F.col("library_seq").alias("_s"))
+        *item, F.col("library_id").alias("target"), F.lit(2).alias("_t"), F.col("library_seq").alias("_s"))
 
     f = F.col("folder")
     seps = F.filter(F.sequence(F.lit(1), F.greatest(F.length(f), F.lit(1))),
@@ -107,11 +111,11 @@ def resolve_refresh_targets(items: DataFrame, movies: DataFrame, series: DataFra
     lib_sub = folders.select("library_id", "library_seq", F.explode(pieces).alias("subtype")) \
         .filter(F.col("subtype") != "").distinct()
     tier3 = it.join(lib_sub, "subtype", "inner").select(
-        *ITEM_KEY, F.col("library_id").alias("target"), F.lit(3).alias("_t"), F.col("library_seq").alias("_s"))
-    tier4 = it.select(*ITEM_KEY, F.lit("/").alias("target"), F.lit(4).alias("_t"), zero.alias("_s"))
+        *item, F.col("library_id").alias("target"), F.lit(3).alias("_t"), F.col("library_seq").alias("_s"))
+    tier4 = it.select(*item, F.lit("/").alias("target"), F.lit(4).alias("_t"), zero.alias("_s"))
 
     cands = tier1.unionByName(tier2).unionByName(tier3).unionByName(tier4)
-    best = F.min(F.struct("_t", "_s")).over(Window.partitionBy(*ITEM_KEY))
+    best = F.min(F.struct("_t", "_s")).over(Window.partitionBy(*item))
     names = F.create_map(*[F.lit(x) for kv in TIER_ORDER.items() for x in kv[::-1]])
     return (
         cands.withColumn("_b", best)
@@ -171,7 +175,7 @@ series AS (
   GROUP BY i.name, i.year, i.link_path
 ),
 it AS (
-  SELECT DISTINCT link_path, name, year, subtype FROM items
+  SELECT DISTINCT link_path, name, year, item_type, subtype FROM items
   WHERE name IS NOT NULL AND year IS NOT NULL AND item_type IS NOT NULL
 ),
 folders AS (
@@ -180,27 +184,27 @@ folders AS (
   WHERE folder IS NOT NULL
 ),
 cands AS (
-  SELECT it.link_path, it.name, it.year, h.item_id AS target, 1 AS t, CAST(0 AS BIGINT) AS s
-  FROM it JOIN (SELECT * FROM movies UNION SELECT * FROM series) h
-    ON h.link_path = it.link_path AND h.name = it.name AND h.year IS NOT DISTINCT FROM it.year
+  SELECT it.link_path, it.name, it.year, it.item_type, h.item_id AS target, 1 AS t, CAST(0 AS BIGINT) AS s
+  FROM it JOIN (SELECT *, 'Movie' AS item_type FROM movies UNION SELECT *, 'Series' FROM series) h
+    ON h.item_type = it.item_type AND h.link_path = it.link_path AND h.name = it.name AND h.year IS NOT DISTINCT FROM it.year
   UNION ALL
-  SELECT it.link_path, it.name, it.year, f.library_id, 2, f.library_seq
+  SELECT it.link_path, it.name, it.year, it.item_type, f.library_id, 2, f.library_seq
   FROM it JOIN (SELECT *, CASE WHEN rtrim(folder, '/') = '' THEN '/' ELSE rtrim(folder, '/') END AS norm
                 FROM folders) f
     ON f.norm = '/' OR it.link_path = f.norm OR starts_with(it.link_path, f.norm || '/')
   UNION ALL
-  SELECT it.link_path, it.name, it.year, f.library_id, 3, f.library_seq
+  SELECT it.link_path, it.name, it.year, it.item_type, f.library_id, 3, f.library_seq
   FROM it JOIN folders f ON it.subtype IS NOT NULL AND it.subtype <> ''
     AND (contains(f.folder, '/' || it.subtype) OR contains(f.folder, '\\' || it.subtype))
   UNION ALL
-  SELECT link_path, name, year, '/', 4, 0 FROM it
+  SELECT link_path, name, year, item_type, '/', 4, 0 FROM it
 ),
 resolved AS (
   SELECT DISTINCT link_path, name, year, target,
     CASE t WHEN 1 THEN 'item' WHEN 2 THEN 'library_ancestor' WHEN 3 THEN 'library_subtype' ELSE 'root' END AS tier,
     t
   FROM cands
-  QUALIFY (t, s) = min((t, s)) OVER (PARTITION BY link_path, name, year)
+  QUALIFY (t, s) = min((t, s)) OVER (PARTITION BY link_path, name, year, item_type)
 ),
 per_target AS (SELECT target, min(t) AS t FROM resolved GROUP BY target),
 refresh AS (

@@ -23,7 +23,7 @@ TITLE_PATTERN = r"(?sU)^(.*?)\s*\((\d{4})\)\s*[\{\[](?:tmdbid|tmdb)[-=](\d+)[\}\
 MARKER = r"(?:S\d+E\d+|[\{\[](?:tmdbid|tmdb)[-=]\d+[\}\]])"
 NAME_PREFIX_PATTERN = r"(?sU)^(.*?) ?" + MARKER
 # A name made only of ASCII letters, '-' and '.': a metadata word like 'poster.jpg'.
-META_NAME_PATTERN = r"^[A-Za-z.\-]+$"
+META_NAME_PATTERN = r"^[A-Za-z.\-]+\z"
 
 
 def as_of_micros(as_of: datetime) -> int:

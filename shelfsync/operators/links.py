@@ -19,6 +19,15 @@ def listing_paths(scan: DataFrame, store: str, as_root: str | None = None,
     return df.distinct()
 
 
+def tree_entries(scan: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``store`` and ``target`` of the listed entries in one pass, the cloud library seen under its mount."""
+    cloud = F.col("store") == "cloud"
+    return scan.select(
+        F.when(cloud, "mount").otherwise(F.col("store")).alias("store"),
+        F.when(cloud, P.swap_root(F.col("path"), policy.roots.cloud, policy.roots.mount)).otherwise(F.col("path"))
+        .alias("target")).distinct()
+
+
 def _sync_base(scan: DataFrame, policy: Policy) -> DataFrame:
     cloud = accepted(scan, "cloud", files_only=True).select("path")
     named = sanitize_names(cloud, policy)
@@ -33,9 +42,9 @@ def _sync_base(scan: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _claims(df: DataFrame) -> DataFrame:
-    """``claimed``: another source with the same target has a lesser path."""
-    w = Window.partitionBy("target")
-    return df.withColumn("claimed", F.col("source") > F.min("source").over(w))
+    """``claimed``: another source that is linked or copied to the same target has a lesser path."""
+    first = F.min(F.when(F.col("kind") != "other", F.col("source"))).over(Window.partitionBy("target"))
+    return df.withColumn("claimed", F.coalesce(F.col("source") > first, F.lit(False)))
 
 
 def _mark_listed(df: DataFrame, listing: DataFrame) -> DataFrame:
@@ -185,10 +194,7 @@ def plan_purge(targets: DataFrame, scan: DataFrame, policy: Policy = DEFAULT_POL
             F.struct(F.lit(store).alias("store"), F.concat(stem, F.lit("-thumb.jpg")).alias("target")),
         ))
     exploded = targets.select(F.explode(F.flatten(F.array(*cands))).alias("_c")).select("_c.*")
-    listed = listing_paths(scan, "cloud", as_root=r.mount, policy=policy).withColumn("store", F.lit("mount")) \
-        .unionByName(listing_paths(scan, "symlink").withColumn("store", F.lit("symlink"))) \
-        .unionByName(listing_paths(scan, "strm").withColumn("store", F.lit("strm"))) \
-        .withColumnRenamed("path", "target")
+    listed = tree_entries(accepted(scan).filter(F.col("store").isin("cloud", "symlink", "strm")), policy)
     found = exploded.join(listed, ["store", "target"], "left_semi")
     staged = targets.select(F.lit("staging").alias("store"), F.col("path").alias("target"))
     return found.unionByName(staged).distinct().withColumn("needs_review", F.lit(True))
@@ -197,17 +203,12 @@ def plan_purge(targets: DataFrame, scan: DataFrame, policy: Policy = DEFAULT_POL
 def plan_cleanup(uploaded: DataFrame, links: DataFrame, purge: DataFrame, scan: DataFrame,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Staged copies linked without error, and direct parents left with no surviving entry."""
-    r = policy.roots
     errs = links.filter(F.col("action") == "error").select("path").distinct()
     files = uploaded.select("path").distinct().join(errs, "path", "left_anti") \
         .select(F.lit("staging").alias("store"), F.col("path").alias("target"))
     deletions = files.unionByName(purge.select("store", "target")).distinct()
-    entries = accepted(scan, "staging").select(F.lit("staging").alias("store"), F.col("path").alias("target")) \
-        .unionByName(accepted(scan, "cloud").select(
-            F.lit("mount").alias("store"), P.swap_root(F.col("path"), r.cloud, r.mount).alias("target"))) \
-        .unionByName(accepted(scan, "symlink").select(F.lit("symlink").alias("store"), F.col("path").alias("target"))) \
-        .unionByName(accepted(scan, "strm").select(F.lit("strm").alias("store"), F.col("path").alias("target"))) \
-        .distinct()
+    # Every listed entry keeps its folder, also one that nothing is planned for.
+    entries = tree_entries(scan.filter(F.col("store").isin("staging", "cloud", "symlink", "strm")), policy)
     survivors = entries.join(deletions, ["store", "target"], "left_anti") \
         .select("store", P.parent_of(F.col("target")).alias("folder")).distinct()
     candidates = deletions.select("store", P.parent_of(F.col("target")).alias("folder")).distinct()
@@ -277,7 +278,8 @@ listing AS (
 ),
 diffed AS (
   SELECT t.*, l.path IS NOT NULL AS listed,
-    t.source > min(t.source) OVER (PARTITION BY t.target) AS claimed
+    coalesce(t.source > min(CASE WHEN t.kind <> 'other' THEN t.source END) OVER (PARTITION BY t.target), false)
+      AS claimed
   FROM targeted t LEFT JOIN listing l ON l.path = t.target
 )
 """
@@ -367,8 +369,13 @@ cleaned_files AS (
   WHERE in_uploaded AND path NOT IN (SELECT path FROM incr WHERE action = 'error')
 ),
 deletions AS (SELECT * FROM cleaned_files UNION SELECT * FROM purge),
+entries AS (
+  SELECT CASE store WHEN 'cloud' THEN 'mount' ELSE store END AS store,
+    CASE store WHEN 'cloud' THEN '/mnt/pool/netdisk/media' || substr(path, 23) ELSE path END AS target
+  FROM file_listing WHERE store IN ('cloud', 'symlink', 'strm', 'staging')
+),
 survivors AS (
-  SELECT DISTINCT l.store, regexp_extract(l.target, '(?s)^(.*)/[^/]*$', 1) AS folder FROM listed l
+  SELECT DISTINCT l.store, regexp_extract(l.target, '(?s)^(.*)/[^/]*$', 1) AS folder FROM entries l
   WHERE NOT EXISTS (SELECT 1 FROM deletions d WHERE d.store = l.store AND d.target = l.target)
 ),
 emptied AS (

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.policy import DEFAULT_POLICY, Policy
-from shelfsync.sources.tables import replace_run_partitions
+from shelfsync.sources.tables import replace_run
 
-# Consumers apply phases in increasing order: purges first, so a purged target can
-# be written again; folders before the files in them; categories are created
-# before torrents are moved into them.
+# Consumers apply phases in increasing order: an upload is cancelled before its file
+# is purged; purges come before writes, so a purged target can be written again;
+# folders before the files in them; categories are created before torrents are
+# moved into them.
 PHASES = {
-    "purge": 1,
-    "mkdir": 2,
-    "upload": 3, "create": 3, "copy": 3,
-    "delete": 4,
-    "rmdir": 5,
-    "cancel_purge": 6, "pause": 6, "resume": 6, "requeue_pause": 6, "give_up": 6,
-    "create_category": 7,
-    "set_category": 8,
-    "delete_torrent": 9, "remove_category": 10,
-    "refresh": 11,
+    "cancel_purge": 1,
+    "purge": 2,
+    "mkdir": 3,
+    "upload": 4, "create": 4, "copy": 4,
+    "delete": 5,
+    "rmdir": 6,
+    "pause": 7, "resume": 7, "requeue_pause": 7, "give_up": 7,
+    "create_category": 8,
+    "set_category": 9,
+    "delete_torrent": 10, "remove_category": 11,
+    "refresh": 12,
 }
 WRITTEN = ("create", "copy")
 PLAN_COLUMNS = ["run_id", "action_id", "phase", "action", "store", "target", "source", "uid", "gid",
@@ -52,7 +54,7 @@ def plan_rows(rows: DataFrame, run_id: str, policy: Policy = DEFAULT_POLICY) ->
 
 def write_action_plan(plan: DataFrame, path: str, run_id: str) -> None:
     """Write a run's plan partitioned by run and action, replacing that run's earlier plan."""
-    replace_run_partitions(plan.select(*PLAN_COLUMNS), path, "plan", "run_id", run_id, ("action",))
+    replace_run(plan.select(*PLAN_COLUMNS), path, run_id, ("action",))
 
 
 def _plan_sql(with_torrent_cleanup: bool) -> str:
@@ -63,15 +65,20 @@ def _plan_sql(with_torrent_cleanup: bool) -> str:
     phases = " ".join(f"WHEN '{a}' THEN {p}" for a, p in PHASES.items())
     run = "'r20240401T0000'"
     cleanup = (f"""UNION ALL SELECT CASE kind WHEN 'category' THEN 'remove_category' ELSE 'delete_torrent' END,
-    'torrents', item, NULL FROM ({TORRENT_CLEANUP_SQL}) WHERE decision IN ('delete', 'dead', 'remove_category')"""
+    'torrents', item, NULL FROM ({TORRENT_CLEANUP_SQL}) WHERE decision IN ('delete', 'dead', 'remove_category')
+    AND item NOT IN (SELECT item FROM ({TORRENT_LABELING_SQL}) WHERE kind = 'set_category' AND value NOT LIKE '%可删%')"""
                if with_torrent_cleanup else "")
+    purged = f"(SELECT target FROM ({PLAN_PURGE_SQL}) WHERE store = 'staging')"
     return f"""
 WITH parts AS (
   SELECT 'purge' AS action, store, target, NULL AS source FROM ({PLAN_PURGE_SQL})
   UNION ALL SELECT action, 'cloud', target, source FROM ({PLAN_UPLOADS_SQL})
-  UNION ALL SELECT action, CASE mode WHEN 'slink' THEN 'symlink' ELSE 'strm' END, target, source
-    FROM ({PLAN_INCREMENTAL_LINKS_SQL}) WHERE action IN ('create', 'copy')
+  UNION ALL SELECT action, CASE mode WHEN 'slink' THEN 'symlink' ELSE 'strm' END, target,
+      CASE WHEN mode = 'strm' AND action = 'create'
+           THEN replace(source, '/mnt/pool/netdisk/media/', 'http://media-gateway.local/d/media/') ELSE source END
+    FROM ({PLAN_INCREMENTAL_LINKS_SQL}) WHERE action IN ('create', 'copy') AND path NOT IN {purged}
   UNION ALL SELECT CASE kind WHEN 'file' THEN 'delete' ELSE 'rmdir' END, store, target, NULL FROM ({PLAN_CLEANUP_SQL})
+    WHERE kind = 'folder' OR target NOT IN {purged}
   UNION ALL SELECT action, 'queue', cloud_path, NULL FROM ({UPLOAD_CONTROL_RUN_SQL}) WHERE action <> 'none'
   UNION ALL SELECT kind, 'torrents', coalesce(item, value), CASE WHEN kind = 'set_category' THEN value END
     FROM ({TORRENT_LABELING_SQL})

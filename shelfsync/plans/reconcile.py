@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.functions import paths as P
 from shelfsync.operators import catalog as cat
 from shelfsync.operators import links as lk
 from shelfsync.operators import reports as rp
@@ -25,6 +26,10 @@ from shelfsync.sources.ledger import next_ledger
 from shelfsync.operators.inventory import accepted, as_of_lit
 
 
+#: Torrents are deleted only while their category says so.
+DELETABLE = "可删"
+
+
 class ReconcileRun(FileStates):
 
     def require_cloud_listing(self) -> bool:
@@ -63,10 +68,8 @@ class ReconcileRun(FileStates):
 
     @cached_property
     def purge(self) -> DataFrame:
-        large = self.uploaded.filter(up.is_large(self.policy))
-        uploading = self.subset("uploading")
-        targets = large.select("path", "state").unionByName(uploading.select("path", "state")) \
-            .filter(F.col("state") == "rescrape").select("path").distinct()
+        sent = (F.col("in_uploaded") & up.is_large(self.policy)) | F.col("in_uploading")
+        targets = self.advanced.filter((F.col("state") == "rescrape") & sent).select("path").distinct()
         return self._keep(lk.plan_purge(targets, self.scan, self.policy), "purge")
 
     @cached_property
@@ -157,17 +160,32 @@ class ReconcileRun(FileStates):
                  "category_updates"]
         return rp.counters([(n, F.first(n)) for n in names], one, hide)
 
-    def action_plan(self, extra: DataFrame | None = None) -> DataFrame:
-        """Every intended side effect of this run, one row per (action, store, target)."""
+    def action_plan(self, extra: DataFrame | None = None, base_url: str | None = None) -> DataFrame:
+        """Every intended side effect of this run, one row per (action, store, target).
+
+        A purged file is not linked and has one deletion. The source of a pointer file
+        is the text to write into it, the file's address below ``base_url``; without
+        one it is the mounted path. ``extra`` holds the rows of another job, such as
+        the torrent clean-up; it was decided on the old categories, so a torrent that
+        this run labels as not deletable is taken out of it.
+        """
         p = self.policy
         none = F.lit(None).cast("string")
+        purged = self.purge.filter(F.col("store") == "staging").select(F.col("target").alias("path"))
+        source = F.col("source")
+        if base_url:
+            pointer = (F.col("mode") == "strm") & (F.col("action") == "create")
+            source = F.when(pointer, F.concat(F.lit(base_url.rstrip("/")), P.rel_of(source, p.roots.mount))).otherwise(source)
+        deletions = self.cleanup.filter(F.col("kind") == "file").join(
+            purged.withColumnRenamed("path", "target"), "target", "left_anti").select("store", "target", "kind") \
+            .unionByName(self.cleanup.filter(F.col("kind") == "folder").select("store", "target", "kind"))
         parts = [
             self.purge.select(F.lit("purge").alias("action"), "store", "target", none.alias("source")),
             self.uploads.select("action", F.lit("cloud").alias("store"), "target", "source"),
-            self.links.filter(F.col("action").isin("create", "copy")).select(
+            self.links.filter(F.col("action").isin("create", "copy")).join(purged, "path", "left_anti").select(
                 "action", F.when(F.col("mode") == "slink", "symlink").otherwise("strm").alias("store"),
-                "target", "source"),
-            self.cleanup.select(F.when(F.col("kind") == "file", "delete").otherwise("rmdir").alias("action"),
+                "target", source.alias("source")),
+            deletions.select(F.when(F.col("kind") == "file", "delete").otherwise("rmdir").alias("action"),
                                 "store", "target", none.alias("source")),
             self.upload_control.filter(F.col("action") != "none").select(
                 "action", F.lit("queue").alias("store"), F.col("cloud_path").alias("target"),
@@ -180,7 +198,8 @@ class ReconcileRun(FileStates):
                                 "target", none.alias("source")),
         ]
         if extra is not None:
-            parts.append(extra.select("action", "store", "target", "source"))
+            kept = self.category_updates.filter(~F.col("new_category").contains(DELETABLE)).select(F.col("hash").alias("target"))
+            parts.append(extra.join(kept, "target", "left_anti").select("action", "store", "target", "source"))
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfsync.operators import inventory as inv
 from shelfsync.operators import uploads as up
 from shelfsync.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
-from shelfsync.sources.checkpoints import write_shared_table
+from shelfsync.sources.checkpoints import Scratch
 from shelfsync.sources.ledger import ledger_carry_over
 from shelfsync.sources.snapshots import Snapshot
 
@@ -36,6 +36,15 @@ class FileStates:
         self._ledger = ledger
         self.link_mode = link_mode or policy.part_link_mode
         self.materialize = materialize
+        self._scratch: Scratch | None = None
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        """Delete the shared tables once the outputs of the run are written."""
+        if self._scratch:
+            self._scratch.close()
 
     def _keep(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write a frame that many plans share once, when asked, and read it back.
@@ -46,7 +55,8 @@ class FileStates:
         no recomputation from the inputs.
         """
         if self.materialize:
-            return write_shared_table(df, name, partition_by)
+            self._scratch = self._scratch or Scratch(self.snap.spark)
+            return self._scratch.write(df, name, partition_by)
         return df
 
     @cached_property

@@ -95,17 +95,10 @@ class Policy:
     task_match: str = "exact"
     # Match catalog movies by TMDB id when both sides have one.
     use_tmdb: bool = False
-    # Live watch: how long after a file event its upload task may still appear,
-    # and how far back an already-listed task event is still paired with it.
+    # Live watch: how long after a file event its upload task may still appear.
     task_wait_seconds: int = 13
-    task_lookback: str = "1 day"
     # Progress report interval of a full sync.
     progress_window: str = "1 hour"
-    # Streams: how late an event may arrive and still be planned (the batch run
-    # picks up anything later), and how long an idle file's retry state is kept.
-    event_lateness: str = "2 hours"
-    observation_lateness: str = "30 minutes"
-    retry_state_idle_ms: int = 24 * 3600 * 1000
 
     def with_(self, **changes) -> "Policy":
         return replace(self, **changes)

@@ -280,39 +280,39 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 def write_action_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The whole plan of a reconcile run, with the day's torrent clean-up folded in."""
     r = _run(spark, folder, materialize=True)
-    return r.action_plan(extra=TorrentCleanup(r.snap.torrents, r.snap.torrent_categories).action_rows())
+    return r.action_plan(TorrentCleanup(r.snap.torrents, r.snap.torrent_categories).action_rows(), STRM_BASE_URL)
 
 
 def reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
     """The reconcile run's action plan: uploads, links, purges, clean-up, control, labels, refreshes."""
-    return _run(spark, folder, materialize=True).action_plan()
+    return _run(spark, folder, materialize=True).action_plan(base_url=STRM_BASE_URL)
 
 
 # streams -------------------------------------------------------------------------
-def _watch(spark: SparkSession, folder: str, parts: tuple[str, ...]):
+def _watch(spark: SparkSession, folder: str, tasks: bool = False):
     from shelfsync.streaming.runner import stream_root
     from shelfsync.streaming.watch import LiveWatch
-    return LiveWatch(spark, folder, stream_root(spark, "live_watch")).run(parts)
+    return LiveWatch(spark, folder, stream_root(spark, "live_watch")).run(tasks)
 
 
 def read_file_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _watch(spark, folder, ("routes",)).created()
+    return _watch(spark, folder).created()
 
 
 def route_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _watch(spark, folder, ("routes",)).routes()
+    return _watch(spark, folder).routes()
 
 
 def plan_sidecar_copies(spark: SparkSession, folder: str) -> DataFrame:
-    return _watch(spark, folder, ("copies",)).copies()
+    return _watch(spark, folder).copies()
 
 
 def pause_new_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return _watch(spark, folder, ("routes", "matches")).pauses()
+    return _watch(spark, folder, tasks=True).pauses()
 
 
 def live_watch(spark: SparkSession, folder: str) -> DataFrame:
-    return _watch(spark, folder, ("routes", "copies", "matches")).plan()
+    return _watch(spark, folder, tasks=True).plan()
 
 
 def library_file_count(spark: SparkSession, folder: str) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from shelfsync.schemas import RETRY_LEDGER
-from shelfsync.sources.tables import replace_run_partitions
+from shelfsync.sources.tables import replace_run
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -55,15 +55,15 @@ def ledger_carry_over(ledger: DataFrame, run_id: str) -> DataFrame:
     """Rows of the latest version strictly before ``run_id``, validated.
 
     Versions at or after ``run_id`` are ignored, so a replayed run reads the same
-    version again. A null or negative count or wait in that version fails the job
-    when the rows are computed; it never yields rows.
+    version again. The latest run id is looked up first, so only that version is
+    read and judged. A null or negative count or wait in it fails the job when the
+    rows are computed; it never yields rows.
     """
-    prior = ledger.filter(F.col("run_id") < F.lit(run_id))
-    latest = prior.agg(F.max("run_id").alias("version"))
-    rows = prior.join(F.broadcast(latest), prior["run_id"] == latest["version"])
+    version = ledger.filter(F.col("run_id") < F.lit(run_id)).agg(F.max("run_id")).first()[0]
+    rows = ledger.filter(F.col("run_id") == F.lit(version).cast("string")).withColumn("version", F.col("run_id"))
     bad = (F.col("process_count").isNull() | F.col("wait_hours").isNull()
            | (F.col("process_count") < 0) | (F.col("wait_hours") < 0))
-    checked = rows.filter(F.when(bad & (F.col("run_id") == F.col("version")), F.raise_error(
+    checked = rows.filter(F.when(bad & (F.col("run_id") == F.lit(version).cast("string")), F.raise_error(
         F.concat(F.lit("corrupt retry ledger version "), F.col("version"), F.lit(": "),
                  F.coalesce(F.col("cloud_path"), F.lit("?"))))).otherwise(F.lit(True)))
     return checked.select("cloud_path", "process_count", "wait_hours", "version") \
@@ -85,8 +85,7 @@ def write_ledger(version: DataFrame, path: str, run_id: str) -> None:
     Writing the same run_id again leaves one copy; the version that was read is a
     different partition and is never touched.
     """
-    replace_run_partitions(version.select("run_id", "cloud_path", "process_count", "wait_hours",
-                                          "written_at"), path, "ledger", "run_id", run_id)
+    replace_run(version.select("cloud_path", "process_count", "wait_hours", "written_at"), path, run_id)
 
 
 # Reference SQL (DuckDB dialect) for the version read by the run 'r20240401T0000'.

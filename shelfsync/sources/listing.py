@@ -47,6 +47,12 @@ def _row(store: str, path: str, scanned_at: datetime):
             st.st_nlink, st.st_uid, st.st_gid, st.st_mode, stat.S_ISDIR(st.st_mode), is_link, target, scanned_at)
 
 
+def _unlisted(error: OSError) -> None:
+    """A folder may vanish while its store is walked. One that can't be read must not pass for an empty one."""
+    if not isinstance(error, FileNotFoundError):
+        raise error
+
+
 class _ListingReader(DataSourceReader):
     def __init__(self, roots: dict[str, str], split_depth: int):
         self.roots, self.split_depth = roots, split_depth
@@ -60,7 +66,9 @@ class _ListingReader(DataSourceReader):
                 for folder in frontier:
                     try:
                         entries = sorted(os.scandir(folder), key=lambda e: e.name)
-                    except OSError:
+                    except FileNotFoundError:
+                        if folder == root:
+                            raise
                         continue
                     for entry in entries:
                         if not entry.is_dir(follow_symlinks=False):
@@ -80,7 +88,7 @@ class _ListingReader(DataSourceReader):
             yield _row(partition.store, path, scanned_at)
             if not partition.walk:
                 continue
-            for folder, dirs, files, _ in os.fwalk(path, follow_symlinks=False):
+            for folder, dirs, files, _ in os.fwalk(path, follow_symlinks=False, onerror=_unlisted):
                 for name in dirs + files:
                     yield _row(partition.store, os.path.join(folder, name), scanned_at)
 

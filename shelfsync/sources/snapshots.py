@@ -28,15 +28,16 @@ def read_snapshot(spark: SparkSession, name: str, path: str, fmt: str = "parquet
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read the files ``<folder>/<name>*.parquet`` as a stream, with the table's fixed schema.
+    """Read ``<folder>/<name>.parquet`` as a stream, with the table's fixed schema.
 
-    New files that land in ``folder`` under that name pattern are picked up as
-    they arrive; the checkpoint of the consuming query records which were read.
+    The table may be one file or a folder of part files. New part files are picked
+    up as they arrive; the checkpoint of the consuming query records which were read.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # As a pattern, the path may name a single file; a plain path must be a folder.
+    return reader.parquet(os.path.join(folder, f"{name}.parque[t]"))
 
 
 class Snapshot:

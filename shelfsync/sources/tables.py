@@ -1,50 +1,20 @@
-"""Writers for the partitioned output tables (action plans, ledger versions)."""
+"""The writer for output tables that keep one partition per run (action plans, ledger versions, reports)."""
 
 from __future__ import annotations
 
-import hashlib
+import os
+import re
 
 from pyspark.sql import DataFrame
 
 
-def _table_name(kind: str, path: str) -> str:
-    return f"shelfsync_{kind}_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+def replace_run(df: DataFrame, path: str, run_id: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the rows of one run to ``<path>/run_id=<run>``, in place of what that run wrote before.
 
-
-def _exists(spark, path: str) -> bool:
-    """Whether ``path`` exists, asked of the path's own file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def replace_run_partitions(df: DataFrame, path: str, kind: str, run_col: str, run_id: str,
-                           sub_partitions: tuple[str, ...] = ()) -> None:
-    """Replace every partition of one run in the Parquet table at ``path``.
-
-    ``INSERT OVERWRITE ... PARTITION (run = 'x', ...)`` with a static run value
-    drops all of that run's partitions before writing, so writing a run again
-    leaves exactly one copy of its rows, even when it now has fewer actions.
-    Other runs are never touched.
+    Only that folder is listed and written, so the cost does not grow with the
+    number of earlier runs, and other runs are never touched.
     """
-    spark = df.sparkSession
-    name = _table_name(kind, path)
-    data_cols = [c for c in df.columns if c != run_col and c not in sub_partitions]
-    types = dict(df.dtypes)
-    cols_ddl = ", ".join(f"`{c}` {types[c]}" for c in data_cols + [run_col, *sub_partitions])
-    parts = ", ".join(f"`{c}`" for c in (run_col, *sub_partitions))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols_ddl}) USING parquet "
-              f"PARTITIONED BY ({parts}) LOCATION '{path}'")
-    if _exists(spark, path):
-        spark.sql(f"MSCK REPAIR TABLE {name}")
-    view = f"{name}_incoming"
-    df.select(*data_cols, *sub_partitions).createOrReplaceTempView(view)
-    spec = ", ".join([f"`{run_col}` = '{run_id}'", *[f"`{c}`" for c in sub_partitions]])
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-                  f"SELECT {', '.join(f'`{c}`' for c in data_cols + list(sub_partitions))} FROM {view}")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-        spark.catalog.dropTempView(view)
+    if not re.fullmatch(r"[\w.\-]+", run_id):
+        raise ValueError(f"a run id has letters, digits, '_', '.' and '-' only, not {run_id!r}")
+    (df.drop("run_id").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+     .parquet(os.path.join(path, f"run_id={run_id}")))

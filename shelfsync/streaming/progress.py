@@ -11,7 +11,7 @@ from shelfsync.functions.paths import idiv
 from shelfsync.functions.text import duration_text
 from shelfsync.policy import DEFAULT_POLICY, Policy
 from shelfsync.sources.snapshots import read_stream
-from shelfsync.streaming.runner import await_all, start_batch_sink
+from shelfsync.streaming.runner import await_all, start_file_sink
 
 
 def window_counts(results: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -19,12 +19,7 @@ def window_counts(results: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
     Also keeps each window's least ts, from which a run's start is read.
     """
-    r = results
-    if r.isStreaming:
-        r = r.withWatermark("ts", policy.progress_window).dropDuplicatesWithinWatermark(["action_id"])
-    else:
-        r = r.dropDuplicates(["action_id"])
-    return r.groupBy("run_id", "mode", F.window("ts", policy.progress_window).alias("w")).agg(
+    return results.dropDuplicates(["action_id"]).groupBy("run_id", "mode", F.window("ts", policy.progress_window).alias("w")).agg(
         F.count(F.lit(1)).alias("done"), F.min("ts").alias("first_ts"))
 
 
@@ -55,25 +50,19 @@ def _whole_seconds(end, start):
 
 
 class SyncProgress:
-    """Hourly sync progress as a checkpointed stream over ``link_results``."""
+    """Hourly sync progress from a checkpointed stream that takes ``link_results`` in, late rows included."""
 
     def __init__(self, spark: SparkSession, folder: str, root: str, policy: Policy = DEFAULT_POLICY):
         self.spark, self.folder, self.root, self.policy = spark, folder, root, policy
 
     def run(self, available_now: bool = True) -> "SyncProgress":
-        counts = window_counts(read_stream(self.spark, self.folder, "link_results"), self.policy)
-        await_all(start_batch_sink(counts, self.root, "window_counts", "update", available_now))
+        results = read_stream(self.spark, self.folder, "link_results").select("action_id", "run_id", "mode", "ts")
+        await_all(start_file_sink(results, self.root, "results", available_now))
         return self
 
-    def counts(self) -> DataFrame:
-        """The latest count of each (run, mode, window) written by the stream."""
-        raw = self.spark.read.parquet(os.path.join(self.root, "window_counts"))
-        latest = F.max_by(F.struct("done", "first_ts"), "_batch")
-        return raw.groupBy("run_id", "mode", "w").agg(latest.alias("_l")).select(
-            "run_id", "mode", "w", F.col("_l.done").alias("done"), F.col("_l.first_ts").alias("first_ts"))
-
     def report(self, total: int) -> DataFrame:
-        return progress_report(self.counts(), total)
+        results = self.spark.read.parquet(os.path.join(self.root, "results"))
+        return progress_report(window_counts(results, self.policy), total)
 
 
 # Reference SQL (DuckDB dialect): the progress report over link_results read in

@@ -1,155 +1,91 @@
-"""The first-upload retry ledger as a stateful stream over reconcile observations.
-
-Each reconcile run observes every queued file once. Per cloud path the stream
-applies the ledger transition of each run in run order, exactly as the batch
-``advance_ledger`` does run by run. Observations arrive out of order (up to the
-allowed lateness), so a file's state keeps the settled ledger row plus the
-observations not yet behind the watermark; the emitted row always applies the
-pending ones, in run order, on top of the settled row.
+"""The first-upload retry ledger, kept up to date from a stream of reconcile observations.
+
+Each reconcile run observes every queued file once. The ledger row of a file is the
+fold of its observations in run order, one transition per run, exactly as the batch
+``advance_ledger`` does run by run. Observations may arrive in any order and at any
+time: they are kept in a table, and each micro-batch folds the files it brought
+something new for.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType
 
 from shelfsync.policy import ACTIVE_STATUSES, DEFAULT_POLICY, Policy
 from shelfsync.sources.snapshots import read_stream
-from shelfsync.streaming.runner import await_all, start_batch_sink
-
-OUTPUT = StructType([
-    StructField("cloud_path", StringType()), StructField("process_count", LongType()),
-    StructField("wait_hours", LongType()), StructField("exhausted", BooleanType()),
-    StructField("last_run_seq", LongType()),
-])
-# Settled row (has, count, wait, exhausted, last settled run) and the pending
-# observations as parallel lists encoded in strings (run_seq, ts ms, status,
-# in_cloud, base wait).
-STATE = StructType([
-    StructField("has", BooleanType()), StructField("c", LongType()), StructField("w", LongType()),
-    StructField("exhausted", BooleanType()), StructField("settled_seq", LongType()),
-    StructField("pending", StringType()),
-])
-
-
-def step(has: bool, c, w, status, in_cloud: bool, base, policy: Policy):
-    """One ledger transition; returns (has, count, wait, exhausted)."""
-    active = status in ACTIVE_STATUSES
-    if has and not in_cloud and (c > policy.retry_max_count or w > policy.retry_max_wait_hours):
-        return True, c, w, True
-    if not has and active:
-        return True, 0, base, False
-    if has and active:
-        return True, c + 1, w + policy.retry_increment_hours, False
-    if has and in_cloud:
-        return False, None, None, False
-    return has, c, w, False
-
-
-def _encode(rows: list[tuple]) -> str:
-    return "\n".join("\t".join("" if v is None else str(v) for v in r) for r in rows)
-
-
-def _decode(text: str | None) -> list[tuple]:
-    out = []
-    for line in (text or "").split("\n"):
-        if not line:
-            continue
-        seq, ts, status, cloud, base = line.split("\t")
-        out.append((int(seq), int(ts), status, cloud == "True", int(base)))
-    return out
-
-
-def make_tracker(policy: Policy = DEFAULT_POLICY):
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (path,) = key
-        if state.exists:
-            has, c, w, exh, settled_seq, pending_txt = state.get
-            pending = _decode(pending_txt)
-        else:
-            has, c, w, exh, settled_seq, pending = False, None, None, False, None, []
-        if state.hasTimedOut:
-            batches_rows = []
-        else:
-            batches_rows = [r for pdf in batches for r in pdf.itertuples(index=False)]
-        seen = {p[0] for p in pending}
-        for r in batches_rows:
-            seq = int(r.run_seq)
-            if seq in seen or (settled_seq is not None and seq <= settled_seq):
-                continue
-            seen.add(seq)
-            pending.append((seq, int(r.ts_ms), r.status, bool(r.in_cloud), int(r.base_wait_hours)))
-        pending.sort()
-        watermark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
-            watermark = None
-        settled, still = [], []
-        for p in pending:
-            (settled if watermark is None or p[1] < watermark else still).append(p)
-        for seq, _, status, cloud, base in settled:
-            has, c, w, exh = step(has, c, w, status, cloud, base, policy)
-            settled_seq = seq
-        # The emitted row applies the pending observations on top of the settled row.
-        h2, c2, w2, e2, last = has, c, w, exh, settled_seq
-        for seq, _, status, cloud, base in still:
-            h2, c2, w2, e2 = step(h2, c2, w2, status, cloud, base, policy)
-            last = seq
-        if last is not None:
-            # Built column by column with nullable integer arrays: several times cheaper per key
-            # than building rows and casting afterwards.
-            yield pd.DataFrame({
-                "cloud_path": [path],
-                "process_count": pd.array([c2 if h2 else None], dtype="Int64"),
-                "wait_hours": pd.array([w2 if h2 else None], dtype="Int64"),
-                "exhausted": [bool(e2)],
-                "last_run_seq": pd.array([last], dtype="Int64"),
-            })
-        if state.hasTimedOut:
-            state.remove()
-        else:
-            state.update((has, c, w, exh, settled_seq, _encode(still)))
-            # Evict a file that stays idle: it has left the queue.
-            state.setTimeoutTimestamp(max(watermark or 0, max((p[1] for p in pending), default=0))
-                                      + policy.retry_state_idle_ms)
-    return track
+from shelfsync.streaming.runner import await_all
+
+#: Observations are stored by path hash, so a micro-batch reads only the parts that hold its files.
+BUCKETS = 64
+OBSERVATION = ["cloud_path", "run_seq", "status", "in_cloud", "base_wait_hours"]
+
+
+def transition(row: Column, seen: Column, policy: Policy = DEFAULT_POLICY) -> Column:
+    """The ledger row after one run: ``listed``, ``count``, ``wait``, ``exhausted`` and ``run_seq``."""
+    listed, count, wait = row["listed"], row["count"], row["wait"]
+    active = F.coalesce(seen["status"].isin(*ACTIVE_STATUSES), F.lit(False))
+    spent = listed & ~seen["in_cloud"] & ((count > policy.retry_max_count) | (wait > policy.retry_max_wait_hours))
+    done = listed & seen["in_cloud"] & ~active
+    nothing = F.lit(None).cast("long")
+
+    def after(first: Column, more: Column, same: Column) -> Column:
+        return F.when(spent, same).when(active & ~listed, first).when(active, more).when(done, nothing).otherwise(same)
+
+    return F.struct(
+        (spent | active | (listed & ~done)).alias("listed"),
+        after(F.lit(0).cast("long"), count + 1, count).alias("count"),
+        after(seen["base_wait_hours"], wait + policy.retry_increment_hours, wait).alias("wait"),
+        spent.alias("exhausted"), seen["run_seq"].alias("run_seq"))
 
 
 def track_retries(observations: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One ledger row per cloud path after its latest run, updated as observations stream in."""
-    obs = observations
-    if obs.isStreaming:
-        obs = obs.withWatermark("ts", policy.observation_lateness) \
-            .dropDuplicatesWithinWatermark(["cloud_path", "run_seq"])
-    obs = obs.select("cloud_path", "run_seq", "ts", (F.unix_millis("ts")).alias("ts_ms"), "status", "in_cloud",
-                     "base_wait_hours")
-    return obs.groupBy("cloud_path").applyInPandasWithState(
-        make_tracker(policy), OUTPUT, STATE, "update",
-        GroupStateTimeout.EventTimeTimeout if observations.isStreaming else GroupStateTimeout.NoTimeout)
+    """One ledger row per cloud path after its latest run."""
+    runs = observations.dropDuplicates(["cloud_path", "run_seq"]).groupBy("cloud_path").agg(
+        F.array_sort(F.collect_list(F.struct("run_seq", "status", "in_cloud", "base_wait_hours"))).alias("runs"))
+    start = F.expr("named_struct('listed', false, 'count', CAST(NULL AS BIGINT), 'wait', CAST(NULL AS BIGINT), "
+                   "'exhausted', false, 'run_seq', CAST(NULL AS BIGINT))")
+    last = F.aggregate("runs", start, lambda row, seen: transition(row, seen, policy))
+    return runs.select("cloud_path", last.alias("last")).select(
+        "cloud_path", F.when(F.col("last.listed"), F.col("last.count")).alias("process_count"),
+        F.when(F.col("last.listed"), F.col("last.wait")).alias("wait_hours"), "last.exhausted",
+        F.col("last.run_seq").alias("last_run_seq"))
 
 
 class RetryTracker:
-    """The retry-ledger stream over ``upload_observations``, checkpointed under ``root``."""
+    """The retry ledger over the ``upload_observations`` stream, checkpointed under ``root``.
+
+    A micro-batch that is replayed after a failure writes its folders again, which changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, root: str, policy: Policy = DEFAULT_POLICY):
         self.spark, self.folder, self.root, self.policy = spark, folder, root, policy
 
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        spark, seen = batch.sparkSession, os.path.join(self.root, "observations")
+        new = batch.select(*OBSERVATION, F.pmod(F.xxhash64("cloud_path"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+        new.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(seen, f"batch={batch_id}"))
+        schema = new.select(*OBSERVATION).schema.add("batch", LongType()).add("bucket", IntegerType())
+        known = spark.read.schema(schema).parquet(seen).filter(F.col("batch") <= batch_id)
+        changed = known.filter(F.col("batch") == batch_id).select("bucket", "cloud_path").distinct()
+        track_retries(known.join(changed, ["bucket", "cloud_path"], "left_semi"), self.policy) \
+            .write.mode("overwrite").parquet(os.path.join(self.root, "ledger", f"batch={batch_id}"))
+
     def run(self, available_now: bool = True) -> "RetryTracker":
-        rows = track_retries(read_stream(self.spark, self.folder, "upload_observations"), self.policy)
-        await_all(start_batch_sink(rows, self.root, "ledger", "update", available_now))
+        stream = read_stream(self.spark, self.folder, "upload_observations").writeStream.foreachBatch(self._take_in) \
+            .option("checkpointLocation", os.path.join(self.root, "_checkpoints", "observations"))
+        stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="10 seconds")
+        await_all(stream.start())
         return self
 
     def ledger(self) -> DataFrame:
-        """The latest row per cloud path written by the stream."""
-        raw = self.spark.read.parquet(os.path.join(self.root, "ledger"))
-        latest = F.max_by(F.struct("process_count", "wait_hours", "exhausted", "last_run_seq"),
-                          F.struct("_batch", "last_run_seq"))
-        return raw.groupBy("cloud_path").agg(latest.alias("_l")).select("cloud_path", "_l.*")
+        """The latest row of each cloud path."""
+        rows = self.spark.read.parquet(os.path.join(self.root, "ledger"))
+        latest = F.max_by(F.struct("process_count", "wait_hours", "exhausted", "last_run_seq"), "batch")
+        return rows.groupBy("cloud_path").agg(latest.alias("last")).select("cloud_path", "last.*")
 
 
 def _fold_sql() -> str:

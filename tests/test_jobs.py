@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsync import jobs
 from shelfsync.policy import DEFAULT_POLICY
+from shelfsync.sources.checkpoints import checkpoint_dir
 from shelfsync.sources.ledger import ledger_carry_over, read_ledger
 
 
@@ -31,6 +32,32 @@ def test_reconcile_replay_and_ledger_carry_over(spark, sf0001):
     assert _count(spark, first["ledger"], "r20240401T0000") == ledger_rows
     report = spark.read.parquet(first["report"]).filter(F.col("run_id") == "r20240401T0000")
     assert report.filter(F.col("counter") == "files").count() == 1
+    assert spark.read.parquet(first["rejected"]).filter("reject_reason is null").count() == 0
+    plan = spark.read.parquet(first["plan"])
+    assert plan.filter("action = 'delete_torrent'").count() == 0
+    tables = os.path.join(checkpoint_dir(spark).removeprefix("file:"), "tables")
+    assert not os.path.isdir(tables) or not [f for f in os.listdir(tables) if f.startswith("run-")]
+
+
+def test_every_reconcile_job_refuses_an_empty_cloud_listing(spark, sf0001):
+    snap = tempfile.mkdtemp(prefix="empty-cloud-")
+    for table in os.listdir(sf0001):
+        if table != "file_listing.parquet":
+            os.symlink(os.path.join(sf0001, table), os.path.join(snap, table))
+    spark.read.parquet(os.path.join(sf0001, "file_listing.parquet")).filter("store <> 'cloud'") \
+        .write.parquet(os.path.join(snap, "file_listing.parquet"))
+    for job in (jobs.reconcile_job, jobs.upload_control_job, jobs.torrent_labeling_job, jobs.library_refresh_job):
+        with pytest.raises(jobs.EmptyCloudListing):
+            job(spark, snap, tempfile.mkdtemp(prefix="refused-"))
+
+
+def test_only_the_ledger_version_that_is_read_is_judged(spark):
+    rows = [("r1", "/a", -1, None), ("r2", "/a", 1, 5), ("r3", "/a", None, 5)]
+    versions = spark.createDataFrame(rows, "run_id string, cloud_path string, process_count long, wait_hours long")
+    assert [tuple(r) for r in ledger_carry_over(versions, "r3").collect()] == [("/a", 1, 5, "r2")]
+    assert ledger_carry_over(versions, "r1").count() == 0
+    with pytest.raises(Exception, match="corrupt retry ledger version r3"):
+        ledger_carry_over(versions, "r4").collect()
 
 
 def test_absent_ledger_reads_empty(spark):
@@ -102,8 +129,9 @@ def test_live_watch_job_restart_repeats_nothing(spark, sf0001):
     assert n > 0
     assert plan.select("action_id").distinct().count() == n
     assert plan.filter(F.col("action") == "copy").filter(F.col("uid") != 1000).count() == 0
-    jobs.live_watch_job(spark, sf0001, out, "w1")
-    assert spark.read.parquet(first["plan"]).count() == n
+    for run in ("w1", "w2"):
+        jobs.live_watch_job(spark, sf0001, out, run)
+        assert spark.read.parquet(first["plan"]).count() == n
 
 
 def test_read_listing_walks_a_tree(spark):

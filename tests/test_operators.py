@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import paths as P
 from shelfsync.functions.text import duration_text, readable_size
+from shelfsync.operators import catalog as cat
 from shelfsync.operators import inventory as inv
 from shelfsync.operators import links as lk
 from shelfsync.operators import torrents as tr
@@ -51,11 +52,11 @@ def test_strip_and_swap_root(spark):
 
 def test_audit_names(spark):
     names = ["poster.jpg", "season01-poster.jpg", "长河 S01E01.mkv", "River S01E01.mkv", "长河 s01e01.mkv",
-             "山海 (2020) {tmdb=11}.mkv", "movie.mkv", "没有标记.mkv"]
+             "山海 (2020) {tmdb=11}.mkv", "movie.mkv", "没有标记.mkv", "poster.jpg\n"]
     got = inv.audit_names(_one_col(spark, names, "name string")).collect()
     assert [(r["meta_name"], r["name_ok"]) for r in got] == [
         (True, False), (False, False), (False, True), (False, False), (False, False),
-        (False, True), (True, False), (False, False)]
+        (False, True), (True, False), (False, False), (False, False)]
 
 
 def test_extract_titles(spark):
@@ -352,3 +353,47 @@ def test_store_filter_and_columns_reach_the_scan(spark, sf001):
     assert "EqualTo(store,staging)" in plan and "EqualTo(store,cloud)" in plan
     listing_scans = [line for line in plan.splitlines() if "file_listing" in line and "FileScan" in line]
     assert listing_scans and all("uid" not in line and "link_target" not in line for line in listing_scans)
+
+
+def test_an_unplanned_file_claims_no_pointer(spark):
+    c = "/netdisk(acct01)/media/电影/A"
+    scan = _scan(spark, [("cloud", f"{c}/a.strm", False), ("cloud", f"{c}/a.ts", False)])
+    got = {r["source"].rsplit("/", 1)[1]: r["action"] for r in lk.plan_strm_sync(scan, "http://gw/d").collect()}
+    assert got == {"a.strm": "error", "a.ts": "create"}
+
+
+def test_a_rejected_entry_keeps_its_folder(spark):
+    h = "/mnt/pool/dl/hlink/电影/国产/T/A"
+    rows = [(f"{h}/f.mkv", datetime(2024, 1, 1)), (f"{h}/later.mkv", datetime(2025, 1, 1))]
+    scan = inv.scan_inventory(spark.createDataFrame(
+        [(p, "staging", 1, t, i, 1, 1, 0, 0, 0, False, False, None, datetime(2024, 3, 1)) for i, (p, t) in enumerate(rows)],
+        FILE_LISTING))
+    uploaded = spark.createDataFrame([(f"{h}/f.mkv",)], "path string")
+    links = spark.createDataFrame([(f"{h}/f.mkv", "create")], "path string, action string")
+    cleanup = lk.plan_cleanup(uploaded, links, spark.createDataFrame([], "store string, target string"), scan)
+    assert [r["kind"] for r in cleanup.collect()] == ["file"]
+
+
+def test_refresh_tiers_hold_for_each_item_type(spark):
+    items = spark.createDataFrame([(t, "山海", "2020", None, "国产", "/l/tv/山海") for t in ("Movie", "Series")],
+                                  "item_type string, name string, year string, tmdb_id string, subtype string, link_path string")
+    catalog = spark.createDataFrame([("m1", "山海", 2020, "Movie", {}, 1), ("m2", "山海", 2019, "Movie", {"Tmdb": "1"}, 2)],
+                                    "item_id string, name string, production_year int, item_type string, provider_ids map<string,string>, item_seq long")
+    libraries = spark.createDataFrame([("lib", 1, [{"path": "/l/tv"}])], "library_id string, library_seq long, sub_folders array<struct<path:string>>")
+    targets = cat.resolve_refresh_targets(items, cat.match_movies(items, catalog), cat.match_series(items, catalog), libraries)
+    assert {(r["target"], r["tier"]) for r in targets.collect()} == {("m1", "item"), ("lib", "library_ancestor")}
+
+
+def test_the_reconcile_plan_does_not_contradict_itself(spark, sf001):
+    from shelfsync import queries as Q
+    plan = Q.write_action_plan(spark, sf001).checkpoint()
+    rows = {a: {r["target"]: r["source"] for r in plan.filter(F.col("action") == a).collect()}
+            for a in ("create", "delete", "delete_torrent", "set_category")}
+    purged = {(r["store"], r["target"]) for r in plan.filter("action = 'purge'").collect()}
+    sources = {s.replace("http://media-gateway.local/d/media", "/mnt/pool/netdisk/media") for s in rows["create"].values()}
+    assert rows["create"] and not {("mount", s) for s in sources} & purged
+    assert not {("staging", t) for t in rows["delete"]} & purged
+    assert all("可删" in rows["set_category"].get(t, "可删") for t in rows["delete_torrent"])
+    assert all(s.startswith("http://") for t, s in rows["create"].items() if t.endswith(".strm"))
+    phase = {r["action"]: r["phase"] for r in plan.select("action", "phase").distinct().collect()}
+    assert phase.get("cancel_purge", 0) < phase["purge"] < phase["create"]
