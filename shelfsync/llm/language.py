@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsync.llm.common import read_corpus, without
+from shelfsync.llm.common import read_corpus, release_memory, without
 from shelfsync.llm.lattice import Lattice, Vocabulary
 
 UNKNOWN = "und"
@@ -27,7 +27,7 @@ ROUNDS = 4
 #: Expected count that every piece starts with in every language.
 PRIOR = 0.1
 #: Texts are scored in portions of about so many characters.
-PORTION = 4_000_000
+PORTION = 1_500_000
 MODEL = "piece_bpe_32k.model"
 
 
@@ -87,6 +87,7 @@ def predict(text: Column, models: LanguageModels) -> Column:
             top = logs.argmax(axis=1)
             share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
             yield pd.DataFrame({"lang_pred": np.array(models.languages, dtype=object)[top], "score": share})
+            release_memory()
 
     return best(text)
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfsync.llm.common import KEY, read_corpus, with_text_key, without
+from shelfsync.llm.common import KEY, read_corpus, release_memory, with_text_key, without
 from shelfsync.llm.language import portions
 from shelfsync.llm.lattice import BASE, range_hashes
 
@@ -34,7 +34,7 @@ BUCKET = 20_000
 CROWD = 100_000
 #: Results up to about this size are broadcast to the documents; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
-PORTION = 4_000_000
+PORTION = 1_500_000
 SPAN = "start int, end int"
 
 
@@ -175,6 +175,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
                 text, place, gram = find_anchors(part, length)
                 yield pd.DataFrame({**{k: rows[k].to_numpy()[at + text] for k in KEY}, "place": place, "gram": gram})
                 at += len(part)
+            release_memory()
 
     key = ", ".join(f"{k} long" for k in KEY)
     found = keyed.mapInPandas(anchors, f"{key}, place int, gram long")

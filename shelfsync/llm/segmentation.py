@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfsync.llm.common import read_corpus, without
+from shelfsync.llm.common import read_corpus, release_memory, without
 from shelfsync.llm.language import MODEL, portions
 from shelfsync.llm.lattice import Lattice, Vocabulary
 
 SAMPLES = 2
 #: Piece scores are ``-SHARPNESS * log(rank + FLATNESS)``: frequent pieces come first in the vocabulary.
 SHARPNESS, FLATNESS = 1.0, 50.0
-PORTION = 2_000_000
+PORTION = 1_000_000
 
 
 class Sample(NamedTuple):
@@ -216,20 +216,25 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, k: int = SAMPLES, se
     rows = without(docs, "sample", "pieces", "log_prob", "inclusion", "_seed").withColumn("_seed", F.xxhash64("doc_id", F.lit(seed)))
     kept = [c for c in rows.columns if c not in ("text", "_seed")]
 
+    def encode_part(batch: pa.RecordBatch, texts: list[str | None], at: int) -> pa.RecordBatch:
+        seeds = batch.column("_seed").to_numpy()[at:at + len(texts)]
+        found = sample_segmentations(texts, seeds, k, scores, vocabulary)
+        flat = [s for samples in found for s in samples]
+        row = pa.array(np.repeat(np.arange(at, at + len(texts)), [len(samples) for samples in found]))
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(s.ids) for s in flat]), pa.int32()),
+                                       pa.array(np.concatenate([s.ids for s in flat]), pa.int32()))
+        sample = pa.array([i for samples in found for i in range(len(samples))], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [*[batch.column(c).take(row) for c in kept], sample, ids, pa.array([s.log_prob for s in flat]),
+             pa.array([s.inclusion for s in flat])], [*kept, "sample", "pieces", "log_prob", "inclusion"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seeds, at = batch.column("_seed").to_numpy(), 0
-            for texts in portions(batch.column("text").to_pylist(), PORTION):
-                found = sample_segmentations(texts, seeds[at:at + len(texts)], k, scores, vocabulary)
-                flat = [s for samples in found for s in samples]
-                row = np.repeat(np.arange(at, at + len(texts)), [len(samples) for samples in found])
-                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(s.ids) for s in flat]), pa.int32()),
-                                               pa.array(np.concatenate([s.ids for s in flat]), pa.int32()))
-                sample = pa.array([i for samples in found for i in range(len(samples))], pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(c).take(pa.array(row)) for c in kept], sample, ids, pa.array([s.log_prob for s in flat]),
-                     pa.array([s.inclusion for s in flat])], [*kept, "sample", "pieces", "log_prob", "inclusion"])
+            at = 0
+            for texts in portions((t.as_py() for t in batch.column("text")), PORTION):
+                yield encode_part(batch, texts, at)
                 at += len(texts)
+                release_memory()
 
     schema = T.StructType([*[rows.schema[c] for c in kept], T.StructField("sample", T.IntegerType()),
                            T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("log_prob", T.DoubleType()),

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.llm.common import read_corpus, without
+from shelfsync.llm.common import read_corpus, release_memory, without
 from shelfsync.llm.language import held_out, portions
 from shelfsync.llm.lattice import range_hashes
 
@@ -187,6 +187,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.concatenate([np.zeros(0), *[model.scores(part) for part in portions(texts)]]))
+            release_memory()
 
     return score(text)
 
