@@ -41,16 +41,18 @@ class Vocabulary:
         return pairs
 
     @cached_property
-    def trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted ``node * 256 + byte`` keys, the node each leads to, and the piece id of each node or -1. The root is 0."""
-        nodes, links = {b"": 0}, {}
-        for piece in sorted(self.ids):
-            for end in range(1, len(piece) + 1):
-                if piece[:end] not in nodes:
-                    nodes[piece[:end]] = len(nodes)
-                    links[nodes[piece[:end - 1]] << 8 | piece[end - 1]] = nodes[piece[:end]]
-        keys = np.array(sorted(links), dtype=np.int64)
-        return keys, np.array([links[k] for k in keys.tolist()]), np.array([self.ids.get(p, -1) for p in nodes])
+    def trie(self) -> tuple[np.ndarray, np.ndarray]:
+        """The node that each byte leads to from each node, or 0, and the piece id of each node or -1.
+
+        The root is 0. Nodes that lead on come first, so the table has rows for them alone and one of zeros.
+        """
+        heads = {piece[:end] for piece in self.ids for end in range(len(piece))}
+        nodes = {start: i for i, start in enumerate([*sorted(heads), None, *sorted(self.ids.keys() - heads)])}
+        leads = np.zeros((len(heads) + 1, 256), dtype=np.int32)
+        for start, node in nodes.items():
+            if start:
+                leads[nodes[start[:-1]], start[-1]] = node
+        return leads, np.array([self.ids.get(start, -1) for start in nodes])
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -89,13 +91,12 @@ class Lattice:
         own = np.zeros(len(self.left), dtype=np.uint8)
         own[place] = data[place + np.repeat(starts[sample] - self.first, size)]
 
-        keys, leads, pieces = vocabulary.trie
+        leads, pieces = vocabulary.trie
         found, node, length = [], np.zeros(len(place), dtype=np.int64), 0
         while len(place):
-            wanted = node << 8 | own[place + length]
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            fits = keys[at] == wanted
-            place, node = place[fits], leads[at[fits]]
+            node = leads[np.minimum(node, len(leads) - 1), own[place + length]]
+            fits = node > 0
+            place, node = place[fits], node[fits]
             length += 1
             whole = pieces[node] >= 0
             found.append((place[whole], np.full(int(whole.sum()), length), pieces[node[whole]]))
@@ -110,9 +111,11 @@ class Lattice:
         """Log sums over all paths between each place and the place of depth 0 in its unit."""
         total = np.full((len(self.left), *score.shape[1:]), -np.inf)
         total[depth == 0] = 0
-        rank = depth[into] * len(self.left) + into
-        order = np.argsort(rank)
-        level, place = np.divmod(rank[order], len(self.left)) if len(order) else (order, order)
+        levels = depth[into]
+        order = np.argsort(into, kind="stable") if (into[1:] < into[:-1]).any() else np.arange(len(into))
+        # Small numbers are sorted in linear time.
+        order = order[np.argsort(levels[order].astype(np.min_scalar_type(levels.max(initial=0))), kind="stable")]
+        level, place = levels[order], into[order]
         heads = np.flatnonzero(np.diff(place, prepend=-1))  # the first edge of each place
         bounds = np.searchsorted(level[heads], np.arange(1, level[-1] + 2 if len(level) else 1))
         for a, b in zip(bounds[:-1], bounds[1:]):

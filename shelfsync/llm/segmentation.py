@@ -70,18 +70,22 @@ class Sampler:
         score = scores[at.piece]
         rest = at.rest(score)
         share = score + rest[at.end] - rest[at.start]
-        likely_first = np.argsort(at.start - np.exp(share) / 2)
+        chance = np.exp(share)
+        likely_first = np.argsort(at.start - chance / 2)
         self.start, self.end, self.piece = at.start[likely_first], at.end[likely_first], at.piece[likely_first]
         self.log_share = share[likely_first]  # of each edge among those from its place
         self.head = np.concatenate([[0], np.cumsum(np.bincount(self.start, minlength=len(at.left)))])  # the first edge from each place
-        sums = np.cumsum(np.exp(self.log_share))
+        sums = np.cumsum(chance[likely_first])
         self.upto = sums - np.concatenate([[0.0], sums])[self.head[self.start]]
         self.upto[self.head[1:][np.diff(self.head) > 0] - 1] = 2.0
-        alone = (np.diff(self.head) == 1)[self.start]
-        with np.errstate(divide="ignore"):
-            self.log_others = np.where(alone, -np.inf, np.log(np.maximum(-np.expm1(self.log_share), 1e-300)))
         self.units = np.searchsorted(at.text, np.arange(len(texts) + 1))
 
+    def log_others(self, edges: np.ndarray) -> np.ndarray:
+        """The log share of all other edges from the same place."""
+        place = self.start[edges]
+        others = np.log(np.maximum(-np.expm1(self.log_share[edges]), 1e-300))
+        return np.where(self.head[place + 1] - self.head[place] == 1, -np.inf, others)
+
     def walk(self, places: np.ndarray, seeds: np.ndarray, round_: int) -> tuple[np.ndarray, np.ndarray]:
         """Sample a way from each place to its unit's end: the edges in order, and how many each place got."""
         active, at, steps = np.arange(len(places)), places, []
@@ -126,12 +130,25 @@ class Path:
     def top(self) -> tuple[float, int]:
         """The best set's value, and at which edge it leaves the path."""
         while (best := self.best.max(initial=-np.inf)) < self.bound:
-            part = np.arange(len(self.best), min(len(self.best) + self.STEP, len(self.edges)))
-            noise = uniform(np.broadcast_to(self.seed, len(part)), part)
-            mass = self.before[part] + self.sampler.log_others[self.edges[part]]
-            self.best = np.concatenate([self.best, gumbel_below(mass, self.value, noise)])
+            Path.draw([self])
         return float(best), int(self.best.argmax()) if len(self.best) else 0
 
+    @staticmethod
+    def draw(paths: list[Path]) -> None:
+        """Draw the next portion of values of each path, all in one go."""
+        since = [len(p.best) for p in paths]
+        upto = [min(a + Path.STEP, len(p.edges)) for a, p in zip(since, paths)]
+        size = np.subtract(upto, since)
+        if not size.any():
+            return
+        seeds, values = np.repeat(np.concatenate([p.seed for p in paths]), size), np.repeat([p.value for p in paths], size)
+        edges, before = [np.concatenate([x[a:b] for x, a, b in zip(all_, since, upto)])
+                         for all_ in ([p.edges for p in paths], [p.before for p in paths])]
+        part = np.arange(len(edges)) + np.repeat(since - np.cumsum(size) + size, size)
+        best = gumbel_below(before + paths[0].sampler.log_others(edges), values, uniform(seeds, part))
+        for path, drawn in zip(paths, np.split(best, np.cumsum(size)[:-1])):
+            path.best = np.concatenate([path.best, drawn])
+
     def leave(self, at: int, value: float) -> int:
         """Pick the edge by which the best segmentation of a set leaves the path, and take it out of the set."""
         s = self.sampler
@@ -167,6 +184,8 @@ def sample_segmentations(texts: list[str | None], seeds: np.ndarray, k: int, sco
     found = [[Path(s, of_paths(i, 1), edges[a:b], unit_of_edge[a:b], highest[i], 0)]
              for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))]
 
+    Path.draw([paths[-1] for paths in found])
+
     for round_ in range(1, k):
         going, starts, units = [], [], []
         for i, paths in enumerate(found):
@@ -188,6 +207,7 @@ def sample_segmentations(texts: list[str | None], seeds: np.ndarray, k: int, sco
         for (i, value, path, leave, edge, unit), a, b in zip(going, bounds[:-1], bounds[1:]):
             found[i].append(Path(s, of_paths(i, 1 + round_), np.concatenate([path.edges[:leave], [edge], edges[a:b]]),
                                  np.concatenate([path.units[:leave], [unit], unit_of_edge[a:b]]), value, leave + 1))
+        Path.draw([found[i][-1] for i, *_ in going])
 
     out = []
     for paths in found:
