@@ -261,8 +261,9 @@ def merge_spans(spans) -> list[tuple[int, int]]:
     return out
 
 
-def cut_spans(data: bytes, runs: list[tuple[int, int]]) -> bytes:
-    edges = [0, *[x for run in runs for x in run], len(data)]
+def cut_runs(data: bytes, edges: list[int]) -> bytes:
+    """``data`` without the runs, which are given as start, end, start, end and so on."""
+    edges = [0, *edges, len(data)]
     return b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])])
 
 
@@ -272,18 +273,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET,
     Every occurrence of a repeated string goes, the first one too. A null text is empty. Texts below ``length``
     bytes stay whole, copies of longer ones lose everything. Columns of the added names are replaced.
     """
-    spans = find_repeats(docs, length, bucket, crowd).checkpoint()
-    size = spans.agg(F.count("*"), F.sum(F.size("spans"))).first()
+    @F.pandas_udf("array<int>")
+    def merge(ranges: pd.Series) -> pd.Series:
+        return pd.Series([[edge for run in merge_spans(r) for edge in run] for r in ranges], dtype=object)
+
+    runs = find_repeats(docs, length, bucket, crowd).select(*KEY, merge("spans").alias("_runs")).checkpoint()
+    size = runs.agg(F.count("*"), F.sum(F.size("_runs"))).first()
     kept = without(docs, "kept", "n_bytes", "n_spans")
-    rows = with_text_key(kept).join(small_side(spans, 40 * size[0] + 24 * (size[1] or 0)), KEY, "left")
+    rows = with_text_key(kept).join(small_side(runs, 40 * size[0] + 4 * (size[1] or 0)), KEY, "left")
 
     @F.pandas_udf("kept binary, n_spans long")
-    def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
-        runs = [merge_spans(r) for r in ranges]
-        return pd.DataFrame({"kept": [cut_spans(t.encode(), r) for t, r in zip(texts, runs)], "n_spans": [len(r) for r in runs]})
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"kept": [cut_runs(t.encode(), r) if r is not None else None for t, r in zip(texts, runs)],
+                             "n_spans": [len(r) // 2 if r is not None else 0 for r in runs]})
 
     whole = F.coalesce("text", F.lit(""))
-    rows = rows.withColumn("_cut", F.when(F.col("spans").isNotNull(), cut(whole, F.col("spans"))))
+    rows = rows.withColumn("_cut", F.when(F.col("_runs").isNotNull(), cut(whole, F.col("_runs"))))
     return rows.select(*[F.col(f"`{c}`") for c in kept.columns], F.coalesce("_cut.kept", whole.cast("binary")).alias("kept"),
                        F.octet_length(whole).cast("long").alias("n_bytes"), F.coalesce("_cut.n_spans", F.lit(0).cast("long")).alias("n_spans"))
 
