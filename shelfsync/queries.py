@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync.operators import audits as au
 from shelfsync.operators import catalog as cat
+from shelfsync.operators import history as hs
 from shelfsync.operators import inventory as inv
 from shelfsync.operators import links as lk
 from shelfsync.operators import reports as rp
@@ -288,6 +290,33 @@ def reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, materialize=True).action_plan(base_url=STRM_BASE_URL)
 
 
+# history and audits --------------------------------------------------------------
+def storage_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.storage_trend(Snapshot(spark, folder).library_snapshots)
+
+
+def library_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.library_changes(Snapshot(spark, folder).library_snapshots)
+
+
+def catalog_audit(spark: SparkSession, folder: str) -> DataFrame:
+    snap = Snapshot(spark, folder)
+    return au.catalog_audit(snap.file_listing, snap.catalog_items)
+
+
+def upload_wait_report(spark: SparkSession, folder: str) -> DataFrame:
+    return au.upload_wait_report(Snapshot(spark, folder).upload_observations)
+
+
+def cleanup_space(spark: SparkSession, folder: str) -> DataFrame:
+    snap = Snapshot(spark, folder)
+    return au.cleanup_space(snap.torrents, _cleanup(spark, folder).removed_hashes(), snap.file_listing)
+
+
+def episode_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return au.episode_gaps(Snapshot(spark, folder).file_listing)
+
+
 # streams -------------------------------------------------------------------------
 def _watch(spark: SparkSession, folder: str, tasks: bool = False):
     from shelfsync.streaming.runner import stream_root

@@ -78,6 +78,10 @@ LINK_RESULTS = _s(
     ("mode", StringType()), ("action", StringType()), ("outcome", StringType()),
     ("target", StringType()), ("reason", StringType()),
 )
+LIBRARY_SNAPSHOTS = _s(
+    ("file_id", LongType()), ("taken_at", TimestampType()), ("path", StringType()),
+    ("size_bytes", LongType()),
+)
 
 TABLES: dict[str, StructType] = {
     "file_listing": FILE_LISTING,
@@ -92,4 +96,5 @@ TABLES: dict[str, StructType] = {
     "task_events": TASK_EVENTS,
     "upload_observations": UPLOAD_OBSERVATIONS,
     "link_results": LINK_RESULTS,
+    "library_snapshots": LIBRARY_SNAPSHOTS,
 }
