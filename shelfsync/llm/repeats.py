@@ -34,7 +34,7 @@ BUCKET = 20_000
 CROWD = 100_000
 #: Results up to about this size are broadcast to the documents; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
-PORTION = 1_500_000
+PORTION = 750_000
 SPAN = "start int, end int"
 
 
@@ -198,6 +198,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
                     row = np.repeat(np.arange(len(part)), part[places].str.len())
                     yield pd.DataFrame({**{k: part[k].to_numpy()[row] for k in KEY}, "place": np.concatenate(part[places].to_list()),
                                         "left": left, "right": right})
+                release_memory()
 
         rows = keyed.join(marks.filter(F.size(places) > 0).select(*KEY, places), KEY)
         # Copies of a text are one row from here on.
@@ -214,6 +215,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
         both = pd.DataFrame({"which": which, "row": np.arange(len(rows))}).merge(runs, on="which")
         row, first, last = [both[c].to_numpy() for c in ("row", "first", "last")]
         place = rows["place"].to_numpy()[row]
+        release_memory()
         return pd.DataFrame({**{k: rows[k].to_numpy()[row] for k in KEY}, "start": place + first, "end": place + last + length})
 
     gram = F.xxhash64(F.substring("right", 1, gram_size(length)))
