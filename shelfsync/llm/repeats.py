@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfsync.llm.common import KEY, read_corpus, release_memory, with_text_key, without
 from shelfsync.llm.language import portions
 from shelfsync.llm.lattice import BASE, range_hashes
+from shelfsync.sources.checkpoints import write_shared_table
 
 LENGTH = 200
 #: Anchors that one sorting task takes on.
@@ -179,10 +180,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
 
     key = ", ".join(f"{k} long" for k in KEY)
     found = keyed.mapInPandas(anchors, f"{key}, place int, gram long")
-    again = found.groupBy("gram").count().filter("count > 1").select("gram", (F.col("count") > crowd).alias("crowded"))
-    marks = (found.join(again, "gram").groupBy(*KEY)
-             .agg(F.collect_set(F.when(~F.col("crowded"), F.col("place"))).alias("calm"),
-                  F.collect_set(F.when(F.col("crowded"), F.col("place"))).alias("crowded")).checkpoint())
+    # As a written table, its size is known, and a join that shuffles can split grams that very many rows share.
+    again = write_shared_table(found.groupBy("gram").count().filter("count > 1").select("gram", (F.col("count") > crowd).alias("crowded")), "grams")
+    places = lambda crowded: F.collect_set(F.when(F.col("crowded") == crowded, F.col("place")))
+    # Copies of a text have the same anchors, so each place comes once for every copy.
+    marks = (found.join(small_side(again, 32 * again.count()), "gram").groupBy(*KEY)
+             .agg(places(False).alias("calm"), places(True).alias("crowded"), F.count("*").alias("rows"))
+             .withColumn("copied", F.col("rows") > F.size("calm") + F.size("crowded")).drop("rows").checkpoint())
     total = marks.agg(F.count("*").alias("texts"), F.sum(F.size("calm")).alias("calm"), F.sum(F.size("crowded")).alias("crowded")).first()
     marks = small_side(marks, 40 * total["texts"] + 4 * ((total["calm"] or 0) + (total["crowded"] or 0)))
 
@@ -200,9 +204,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
                                         "left": left, "right": right})
                 release_memory()
 
-        rows = keyed.join(marks.filter(F.size(places) > 0).select(*KEY, places), KEY)
-        # Copies of a text are one row from here on.
-        return rows.mapInPandas(cut, f"{key}, place int, left binary, right binary").groupBy(*KEY, "place", "left", "right").count()
+        rows = keyed.join(marks.filter(F.size(places) > 0).select(*KEY, places, "copied"), KEY)
+        single, copied = [rows.filter(which).mapInPandas(cut, f"{key}, place int, left binary, right binary") for which in ("NOT copied", "copied")]
+        # Copies of a text become one row; the other texts need no shuffle for that.
+        return single.withColumn("count", F.lit(1).cast("long")).unionByName(copied.groupBy(*KEY, "place", "left", "right").count())
 
     buckets = max(1, -(-(total["calm"] or 0) // bucket))
 
