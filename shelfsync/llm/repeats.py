@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfsync.llm.common import KEY, read_corpus, release_memory, with_text_key, without
-from shelfsync.llm.language import portions
 from shelfsync.llm.lattice import BASE, range_hashes
 from shelfsync.sources.checkpoints import write_shared_table
 
@@ -43,11 +43,20 @@ def gram_size(length: int) -> int:
     return max(1, length * 3 // 10)
 
 
-def find_anchors(texts: list[str | None], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, byte place and gram hash of every anchor in ``texts``."""
-    encoded = [(t or "").encode() for t in texts]
-    sizes = np.array([len(t) for t in encoded], dtype=np.int64)
-    data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
+def byte_portions(texts: pa.Array, size: int = PORTION) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of an Arrow column of texts without copying them: first row, joined bytes and sizes, about ``size`` bytes at a time."""
+    whole = texts.fill_null("").cast(pa.large_binary())
+    _, ends, data = whole.buffers()
+    ends = np.frombuffer(ends, np.int64)[whole.offset:whole.offset + len(whole) + 1] if len(whole) else np.zeros(1, np.int64)
+    data, row = np.frombuffer(data or b"", np.uint8), 0
+    while row < len(whole):
+        last = min(max(row + 1, int(np.searchsorted(ends, ends[row] + size))), len(whole))
+        yield row, data[ends[row]:ends[last]], np.diff(ends[row:last + 1])
+        row = last
+
+
+def find_anchors(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, byte place and gram hash of every anchor in the texts of these ``sizes`` that ``data`` joins."""
     gram = gram_size(length)
     window = length - gram + 1
     if len(data) < length:
@@ -64,7 +73,7 @@ def find_anchors(texts: list[str | None], length: int) -> tuple[np.ndarray, np.n
     strings = len(data) - length + 1
     lowest = np.minimum(ahead[:strings], behind[window - 1:window - 1 + strings])
     ends = np.cumsum(sizes)
-    text = np.repeat(np.arange(len(texts)), sizes)[:strings]
+    text = np.repeat(np.arange(len(sizes)), sizes)[:strings]
     lowest = lowest[np.arange(strings) + length <= ends[text]]  # strings that end in their own text
     place = np.unique(lowest[np.concatenate([[True], lowest[1:] != lowest[:-1]])] & np.uint64(0xFFFFFFFF)).astype(np.int64) \
         if len(lowest) else np.zeros(0, np.int64)
@@ -169,17 +178,16 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
     keyed = with_text_key(docs.select("text"))
     reach = length - gram_size(length)
 
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            at = 0
-            for part in portions(rows["text"], PORTION):
-                text, place, gram = find_anchors(part, length)
-                yield pd.DataFrame({**{k: rows[k].to_numpy()[at + text] for k in KEY}, "place": place, "gram": gram})
-                at += len(part)
+            keys = {k: rows[k].to_numpy() for k in KEY}
+            for at, data, sizes in byte_portions(rows["text"]):
+                text, place, gram = find_anchors(data, sizes, length)
+                yield pa.RecordBatch.from_pydict({**{k: v[at + text] for k, v in keys.items()}, "place": place.astype(np.int32), "gram": gram})
             release_memory()
 
     key = ", ".join(f"{k} long" for k in KEY)
-    found = keyed.mapInPandas(anchors, f"{key}, place int, gram long")
+    found = keyed.mapInArrow(anchors, f"{key}, place int, gram long")
     # As a written table, its size is known, and a join that shuffles can split grams that very many rows share.
     again = write_shared_table(found.groupBy("gram").count().filter("count > 1").select("gram", (F.col("count") > crowd).alias("crowded")), "grams")
     places = lambda crowded: F.collect_set(F.when(F.col("crowded") == crowded, F.col("place")))
@@ -191,21 +199,21 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
     marks = small_side(marks, 40 * total["texts"] + 4 * ((total["calm"] or 0) + (total["crowded"] or 0)))
 
     def surroundings(places: str) -> DataFrame:
-        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 for start in range(0, len(rows), 1000):
-                    part, left, right = rows[start:start + 1000], [], []
+                    part, left, right = rows.slice(start, 1000).to_pandas(), [], []
                     for text, at in zip(part["text"], part[places]):
                         data = text.encode()
                         left += [data[max(0, p - reach):p] for p in at.tolist()]
                         right += [data[p:p + length] for p in at.tolist()]
                     row = np.repeat(np.arange(len(part)), part[places].str.len())
-                    yield pd.DataFrame({**{k: part[k].to_numpy()[row] for k in KEY}, "place": np.concatenate(part[places].to_list()),
-                                        "left": left, "right": right})
+                    yield pa.RecordBatch.from_pydict({**{k: part[k].to_numpy()[row] for k in KEY}, "place": np.concatenate(part[places].to_list()),
+                                                      "left": pa.array(left, pa.binary()), "right": pa.array(right, pa.binary())})
                 release_memory()
 
         rows = keyed.join(marks.filter(F.size(places) > 0).select(*KEY, places, "copied"), KEY)
-        single, copied = [rows.filter(which).mapInPandas(cut, f"{key}, place int, left binary, right binary") for which in ("NOT copied", "copied")]
+        single, copied = [rows.filter(which).mapInArrow(cut, f"{key}, place int, left binary, right binary") for which in ("NOT copied", "copied")]
         # Copies of a text become one row; the other texts need no shuffle for that.
         return single.withColumn("count", F.lit(1).cast("long")).unionByName(copied.groupBy(*KEY, "place", "left", "right").count())
 
