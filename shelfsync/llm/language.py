@@ -27,7 +27,7 @@ ROUNDS = 4
 #: Expected count that every piece starts with in every language.
 PRIOR = 0.1
 #: Texts are scored in portions of about so many characters.
-PORTION = 1_500_000
+PORTION = 500_000
 MODEL = "piece_bpe_32k.model"
 
 
@@ -82,12 +82,14 @@ def predict(text: Column, models: LanguageModels) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [models.log_likelihoods(part) for part in portions(texts)]
+            found = []
+            for part in portions(texts):
+                found.append(models.log_likelihoods(part))
+                release_memory()
             logs = np.concatenate(found) if found else np.zeros((0, len(models.languages)))
             top = logs.argmax(axis=1)
             share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
             yield pd.DataFrame({"lang_pred": np.array(models.languages, dtype=object)[top], "score": share})
-            release_memory()
 
     return best(text)
 

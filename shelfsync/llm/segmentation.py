@@ -29,7 +29,7 @@ from shelfsync.llm.lattice import Lattice, Vocabulary
 SAMPLES = 2
 #: Piece scores are ``-SHARPNESS * log(rank + FLATNESS)``: frequent pieces come first in the vocabulary.
 SHARPNESS, FLATNESS = 1.0, 50.0
-PORTION = 1_000_000
+PORTION = 500_000
 
 
 class Sample(NamedTuple):
