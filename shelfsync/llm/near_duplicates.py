@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.llm.common import read_corpus, without
+from shelfsync.llm.common import KEY, read_corpus, with_text_key, without
 from shelfsync.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -155,6 +155,12 @@ def link_fingerprints(prints: DataFrame, bits: int = MAX_BITS, bucket: int = BUC
     return found
 
 
+def group_fingerprints(prints: DataFrame, bits: int = MAX_BITS, bucket: int = BUCKET) -> DataFrame:
+    """Add ``root``, the smallest fingerprint of its group, to every row of ``prints``; its ``print`` values are distinct."""
+    roots = connected_components(link_fingerprints(prints, bits, bucket))
+    return prints.join(roots, prints["print"] == roots["node"], "left").select(*prints.columns, F.coalesce("root", "print").alias("root"))
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS,
                           bucket: int = BUCKET) -> DataFrame:
     """Add ``fingerprint`` (16 hex digits) and ``component_id`` to every row of ``docs``; ``text`` is left out.
@@ -166,9 +172,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, b
     rows = docs.withColumn("_print", fingerprint(F.col("text"), shingle_words))
     rows = without(rows, "text", "fingerprint", "component_id").checkpoint()
     prints = rows.groupBy(F.col("_print").alias("print")).agg(F.min("doc_id").alias("first"))
-    roots = connected_components(link_fingerprints(prints, bits, bucket))
-    placed = prints.join(roots, prints["print"] == roots["node"], "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root"))
+    placed = group_fingerprints(prints, bits, bucket)
     names = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = placed.join(names, "root").select(F.col("print").alias("_print"), "component_id")
     return (rows.join(groups, "_print").withColumn("fingerprint", F.lower(F.lpad(F.hex("_print"), 16, "0")))
@@ -176,18 +180,28 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, b
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with its own columns.
+    """Exactly one row of each near-duplicate group, the one with the smallest id, with its own columns.
 
-    Of rows that repeat that id, one stays. Rows without an id are kept only if no row of their group has one.
+    Rows without an id come last, and a hash of the text decides between texts that share an id or have none.
+    Ids needn't be unique: a row is told by its id and its text, and of rows that repeat both, one stays.
     """
-    grouped = group_near_duplicates(docs.select("doc_id", "text"), shingle_words, bits)
-    stay = grouped.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").count().checkpoint()
-    single = docs.join(stay.filter("count = 1"), "doc_id", "left_semi")
-    repeated = stay.filter("count > 1 or doc_id is null")
+    rows = with_text_key(docs.select("doc_id", "text")).withColumn("print", fingerprint(F.col("text"), shingle_words))
+    rows = rows.groupBy("print", "doc_id", *KEY).count().checkpoint()
+    prints = rows.groupBy("print").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *KEY, "count")).alias("first"))
+    stay = group_fingerprints(prints, bits).groupBy("root").agg(F.min("first").alias("first")).select("first.*").checkpoint()
+    keyed = with_text_key(docs)
+
+    def matching(chosen: DataFrame) -> DataFrame:
+        same = keyed["doc_id"].eqNullSafe(chosen["doc_id"])
+        for key in KEY:
+            same &= keyed[key] == chosen[key]
+        return keyed.join(chosen, same, "left_semi")
+
+    single = matching(stay.filter("count = 1")).drop(*KEY)
+    repeated = stay.filter("count > 1")
     if repeated.isEmpty():
         return single
-    again = repeated.select(F.col("doc_id").alias("_stay"))
-    return single.unionByName(docs.join(again, docs["doc_id"].eqNullSafe(again["_stay"]), "left_semi").dropDuplicates(["doc_id"]))
+    return single.unionByName(matching(repeated).dropDuplicates(["doc_id", *KEY]).drop(*KEY))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,3 +84,16 @@ def test_documents_equal_brute_force(spark):
     assert kept.columns == frame.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(first.values()))
     assert N.drop_near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_each_group_keeps_one_row_whatever_its_ids(spark):
+    # Made-up texts of unrelated words; the same words in capitals are a near copy.
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(12)]
+    rows = [(None, t) for t in texts[:6]] + [(None, texts[0]), (None, texts[1].upper())]  # groups without any id
+    rows += [(7, texts[6]), (7, texts[7]), (7, texts[7])]  # one id on two texts, and a repeated row
+    rows += [(1, texts[8]), (9, texts[8].upper()), (9, texts[9])]  # 9 stands for one group and is a copy in another
+    rows += [(None, texts[10]), (3, texts[10].upper())]
+    kept = N.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].lower() for r in kept) == sorted(texts[:11])
+    assert {(r["doc_id"], r["text"]) for r in kept if r["doc_id"] is not None} == {
+        (7, texts[6]), (7, texts[7]), (1, texts[8]), (9, texts[9]), (3, texts[10].upper())}
