@@ -16,7 +16,7 @@ from shelfsync.sources.checkpoints import write_shared_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; texts without letters and undecided ones go."""
+    """Documents that get a language, however short; texts without letters go."""
     models = language.train(docs.filter(~language.held_out(4, 2)), os.path.join(os.environ["TOKENIZER_DIR"], language.MODEL))
     return language.keep_identified(docs, models)
 

@@ -123,10 +123,14 @@ def identify_language(docs: DataFrame, models: LanguageModels | None) -> DataFra
                        F.when(readable, F.col("_found.score")).otherwise(0.0).alias("score"))
 
 
-def keep_identified(docs: DataFrame, models: LanguageModels | None, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose language is known with a score of ``least`` or more, with their own columns."""
+def keep_identified(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
+    """The rows of ``docs`` that get a language, with their own columns.
+
+    The score plays no part: it is low for short texts in any language, and near 1 for long ones even in
+    a language without a model.
+    """
     found = identify_language(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text"), models)
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def held_out(parts: int, part: int) -> Column:

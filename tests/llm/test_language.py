@@ -58,6 +58,14 @@ def test_held_out_texts_and_odd_rows(spark):
     assert L.identify_language(frame.limit(0), models).count() == 0
 
 
+def test_short_texts_are_kept_if_they_have_letters(spark, vocabulary):
+    # Four invented languages that know no piece better than another, so no text scores above a quarter.
+    models = L.LanguageModels(["aa", "bb", "cc", "dd"], np.full((vocabulary.size, 4), -10.0), vocabulary)
+    docs = spark.createDataFrame([(1, "NASA"), (2, "OK"), (3, "GitHub"), (4, "12 -- !"), (5, None)], "doc_id long, text string")
+    kept = L.keep_identified(docs, models)
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 2, 3}
+
+
 def test_without_examples_nothing_is_known(spark):
     docs = spark.createDataFrame(odd_documents(n=3), SCHEMA).selectExpr("*", "string(null) lang")
     assert L.train(docs, os.path.join(os.environ["TOKENIZER_DIR"], L.MODEL)) is None
