@@ -1,12 +1,13 @@
 """Block web pages by their address: host and path rules first, a weighted vocabulary for the rest.
 
 One Aho-Corasick pass over the address finds every vocabulary term. A hit counts only where it stands
-alone, with no letter or digit on either side. One strict term blocks the page; soft terms block it
+alone, with no letter or digit on either side. The plural of a term counts as the term. One strict term blocks the page; soft terms block it
 once the weights of the distinct ones found reach the limit.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -35,20 +36,34 @@ RULES = (
 )
 
 
+def plural(term: str) -> str:
+    """The regular English plural of a term; one that is a plural already stays as it is."""
+    if re.search(r"[^su]s$", term):
+        return term
+    if re.search(r"[^aeiou]y$", term):
+        return term[:-1] + "ies"
+    return term + ("es" if re.search(r"(s|x|z|ch|sh)$", term) else "s")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """Lower-case terms. ``soft`` gives each term's weight; ``limit`` is the weight that blocks a page."""
+    """Lower-case terms. ``soft`` gives each term's weight; ``limit`` is the weight that blocks a page.
+
+    Terms that name a topic to block, such as gambling, weigh 2, and words that are common elsewhere weigh 1.
+    """
 
     strict: tuple[str, ...] = ("porn", "xxx", "hentai", "camgirls", "escorts", "cheap-pills", "spam-farm", "warez")
     soft: dict[str, int] = field(default_factory=lambda: {
-        "adult": 1, "bet": 1, "bonus": 1, "casino": 2, "cheap": 1, "crack": 1, "dating": 1, "free": 1, "loan": 1,
-        "pills": 2, "poker": 1, "sex": 2, "slots": 1, "spam": 1, "torrent": 1, "viagra": 2, "win": 1})
+        "adult": 1, "bet": 2, "bonus": 1, "casino": 2, "cheap": 1, "crack": 1, "dating": 1, "free": 1, "loan": 1,
+        "pills": 2, "poker": 2, "sex": 2, "slots": 2, "spam": 1, "torrent": 1, "viagra": 2, "win": 1})
     limit: int = 3
 
     def automaton(self) -> ahocorasick.Automaton:
         terms = ahocorasick.Automaton()
-        for term, weight in {**self.soft, **dict.fromkeys(self.strict, self.limit)}.items():
-            terms.add_word(term, (term, weight))
+        weights = {**self.soft, **dict.fromkeys(self.strict, self.limit)}
+        listed = {term: term for term in weights}
+        for form, term in ({plural(term): term for term in weights} | listed).items():
+            terms.add_word(form, (len(form), term, weights[term]))
         terms.make_automaton()
         return terms
 
@@ -56,8 +71,8 @@ class Vocabulary:
 def term_weight(address: str, terms: ahocorasick.Automaton) -> int:
     """The summed weights of the distinct terms that stand alone in ``address``."""
     found = {}
-    for end, (term, weight) in terms.iter(address):
-        start = end + 1 - len(term)
+    for end, (length, term, weight) in terms.iter(address):
+        start = end + 1 - length
         if not (address[start - 1:start].isalnum() or address[end + 1:end + 2].isalnum()):
             found[term] = weight
     return sum(found.values())

@@ -14,7 +14,8 @@ def test_hosts_paths_and_rules(spark):
         ("no address", "", "", None, "allow"), ("", "", "", None, "allow"), (None, "", "", None, "allow"),
         ("http://cheap-pills.example.com/en/1", "cheap-pills.example.com", "/en/1", None, "block"),
         ("http://x.com/\nbonus-casino?win", "x.com", "/\nbonus-casino", None, "block"),
-        ("http://x.com/casinos/bonuses", "x.com", "/casinos/bonuses", None, "allow"),
+        ("http://x.com/casinos/bonuses", "x.com", "/casinos/bonuses", None, "block"),
+        ("http://free-bets.x.com/", "free-bets.x.com", "/", None, "block"),
     ]
     pages = spark.createDataFrame([(i, c[0], "kept", "old") for i, c in enumerate(cases)] * 2, "page_id int, url string, html string, Verdict string")
     got = judge_urls(pages)
@@ -32,3 +33,10 @@ def test_distinct_soft_terms_add_up_and_must_stand_alone():
     assert term_weight("/win-free", terms) == 3
     assert term_weight("/winner/freedom/badge", terms) == 0
     assert term_weight("bad", terms) == 3
+
+
+def test_plurals_count_as_their_singular():
+    terms = Vocabulary(strict=("bad",), soft={"bonus": 1, "bet": 2, "lottery": 4, "slots": 8}, limit=16).automaton()
+    assert [term_weight(a, terms) for a in ("/bonuses", "/bets", "/lotteries", "/slots", "/bads")] == [1, 2, 4, 8, 16]
+    assert term_weight("/bet/bets", terms) == 2
+    assert term_weight("/betst/abets", terms) == 0
