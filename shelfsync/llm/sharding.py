@@ -64,6 +64,12 @@ def assign_shards(df: DataFrame, key: str, shards: Sequence[str] = SHARDS, size:
             .select(*rows.columns, "slot", "shard"))
 
 
+def move_to_shards(df: DataFrame, key: str, shards: Sequence[str] = SHARDS, size: int = TABLE_SIZE) -> DataFrame:
+    """``assign_shards``, with whole rows moved together: partition i holds the rows of the i-th shard and no others."""
+    number = F.array_position(F.array(*[F.lit(s) for s in shards]), F.col("shard")) - 1
+    return assign_shards(df, key, shards, size).repartitionById(len(shards), number.cast("int"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The training shard of every document, by its id."""
-    return assign_shards(read_corpus(spark, folder, "documents").select("doc_id"), "doc_id")
+    """Every document with all its columns, on its training shard by its id."""
+    return move_to_shards(read_corpus(spark, folder, "documents"), "doc_id")

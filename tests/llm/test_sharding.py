@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsync.llm.sharding import assign_shards, fill_slots
+from shelfsync.llm.sharding import assign_shards, fill_slots, shard_documents, SHARDS
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -36,3 +36,12 @@ def test_rows_are_kept_and_equal_keys_meet(spark):
 def test_missing_keys_do_not_pile_up(spark):
     rows = spark.range(3000).select(F.lit(None).cast("long").alias("key"), "id")
     assert assign_shards(rows, "key", ["a", "b", "c"], 101).groupBy("shard").count().agg(F.max("count")).first()[0] < 1300
+
+
+def test_whole_documents_move_to_their_shard(spark, tmp_path):
+    docs = spark.createDataFrame(odd_documents(), SCHEMA).drop("slot")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = shard_documents(spark, str(tmp_path))
+    assert placed.columns == [*docs.columns, "slot", "shard"]
+    assert placed.select(docs.columns).exceptAll(docs).count() == 0 and placed.count() == docs.count()
+    assert all(SHARDS[r["at"]] == r["shard"] for r in placed.select("shard", F.spark_partition_id().alias("at")).collect())
