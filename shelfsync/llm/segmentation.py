@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -262,7 +263,28 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, k: int = SAMPLES, se
     return rows.mapInArrow(encode, schema)
 
 
+def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
+    """Add the ``text`` that ``pieces`` spells to every row; a column so named is replaced. Null pieces spell null."""
+    vocabulary = Vocabulary(vocabulary_file)
+    rows = without(encoded, "text")
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelled = pa.array([vocabulary.pieces.get(i) for i in range(vocabulary.size)], pa.large_binary())
+        for batch in batches:
+            ids = batch.column(batch.schema.get_field_index("pieces"))
+            joined = pc.binary_join(pa.LargeListArray.from_arrays(
+                ids.offsets.cast(pa.int64()), spelled.take(ids.values)), pa.scalar(b"", pa.large_binary()))
+            valid = ids.is_valid().to_pylist()
+            text = pa.array([t[1:].decode() if known else None for t, known in zip(joined.to_pylist(), valid)], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, "text"])
+            release_memory()
+
+    return rows.mapInArrow(decode_all, T.StructType([*rows.schema, T.StructField("text", T.StringType())]))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
+    """Two sampled segmentations of every document, each with a digest of the text that it decodes to."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    decoded = decode_documents(encode_documents(docs, vocabulary_file), vocabulary_file)
+    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")

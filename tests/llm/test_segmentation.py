@@ -1,3 +1,4 @@
+import hashlib
 import os
 from collections import Counter
 
@@ -51,3 +52,11 @@ def test_round_trip_of_whole_texts_with_repeatable_samples(spark, vocabulary):
     alone = encode(frame.filter("doc_id = 5")).collect()
     assert {tuple(r["pieces"]) for r in alone} == {tuple(r["pieces"]) for r in rows if r["doc_id"] == 5} and len(alone) == 3
     assert encode(frame.limit(0)).count() == 0
+
+
+def test_every_sample_of_a_table_is_decoded(spark, tmp_path):
+    docs = [d for d in odd_documents(n=20) if d[0] is not None] + [(800, "▁   𝄞\x00 \r\n<0x0A></s>  ", None, None, None)]
+    spark.createDataFrame(docs, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = {d[0]: hashlib.sha256((d[1] or "").encode()).hexdigest() for d in docs}
+    rows = S.encoded_documents(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in rows} == set(digests) and all(r["text_sha256"] == digests[r["doc_id"]] for r in rows)
