@@ -10,8 +10,9 @@ in at least T of the lists of a set's shingles. As in DivideSkip, the few longes
 short ones are merged by a heap, and what occurs often enough there is looked up in the long ones by
 binary search.
 
-Large groups of near copies are first linked through one member of each list. After that, only lists whose
-members are not yet connected are searched, and there only by members outside the largest connected part.
+Lists are searched together if they share their hub, the member that is in most lists: near copies meet in many
+lists, but mostly under the same hubs. Members that a hub is found connected with need no search of their own,
+which keeps large groups of near copies cheap.
 """
 
 from __future__ import annotations
@@ -62,41 +63,43 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(np.array(hashes, dtype=np.uint64))
 
 
-def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Numbers of which any two sets with the given Jaccard similarity share at least one.
+def signatures(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[int, np.ndarray]]:
+    """Numbers that sets with the given Jaccard similarity share, and how many of them a partner must share at least.
 
-    A partner of a set of n shingles differs from it in at most ``apart`` of them, hence in as many ranges.
-    So the first range that is equal in both is among the first ``apart + 1`` that are not empty. A set
-    that fills too few ranges adds its first single shingles, which such sets must share. Sets of
-    different size use the same ranges if their sizes lie between the same powers of two; a set
-    just below a power uses the ranges of the next class as well.
+    A partner of a set of n shingles differs from it in at most ``apart`` of them, hence in as many ranges; all other
+    ranges that are not empty hold the same shingles in both. A set that fills too few ranges adds its first single
+    shingles, one of which such sets must share. Sets use the same ranges if their sizes lie between the same powers
+    of two; a set just below a power has a second list, for partners of the next class.
     """
     n = len(shingles)
     if not n:
-        return np.empty(0, dtype=np.uint64)
+        return []
     apart = (100 - percent) * n // percent
     found, size = [], 1 << n.bit_length() - 1
     while 100 * n >= percent * size:
         ranges = np.uint64(max(1, int(size / RANGE)))
         at = (shingles >> np.uint64(32)) * ranges >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-        found.append(np.add.reduceat(shingles, starts)[:apart + 1])
+        marks = np.add.reduceat(shingles, starts)
         if len(starts) <= apart:
-            found.append(shingles[:n - -(-percent * n // 100) + 1])
+            marks = np.unique(np.append(marks, shingles[:n - -(-percent * n // 100) + 1]))
+        found.append((max(1, len(starts) - apart), marks * np.uint64(2 * size + 1)))  # other classes, other numbers
         size *= 2
-    return np.unique(np.concatenate(found))
+    return found
 
 
 class ShingleIndex:
     """An inverted index over sets: for each shingle, the ascending positions of the sets that hold it."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = [len(s) for s in sets]
+        self.sizes = np.array([len(s) for s in sets])
         shingles = np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
         self.shingles, starts = np.unique(shingles[order], return_index=True)
         self.owners = np.repeat(np.arange(len(sets)), self.sizes)[order]
         self.bounds = np.append(starts, len(order))
+        #: All lists in one ascending array, each entry with the place of its shingle: one search probes many lists.
+        self.entries = np.repeat(np.arange(len(starts)), np.diff(self.bounds)) * len(sets) + self.owners
 
     def similar(self, query: np.ndarray, percent: int = PERCENT) -> list[int]:
         """The positions of all sets whose Jaccard similarity with ``query`` is at least ``percent`` / 100."""
@@ -106,48 +109,46 @@ class ShingleIndex:
         if len(at) < max(1, least):
             return []
         lengths = self.bounds[at + 1] - self.bounds[at]
-        lists = [self.owners[self.bounds[i]:self.bounds[i + 1]].tolist() for i in at[np.argsort(lengths, kind="stable")]]
+        at = at[np.argsort(lengths, kind="stable")]
         aside = min(least - 1, int(least / (PROBE * float(np.log2(1 + lengths.max())) + 1)))
-        short, long = lists[:len(lists) - aside], lists[len(lists) - aside:]
-        found = []
-        for owner, run in groupby(heapq.merge(*short)):
-            shared = sum(1 for _ in run)
-            if shared < least - aside:
-                continue
-            for entries in long:
-                place = bisect_left(entries, owner)
-                shared += place < len(entries) and entries[place] == owner
-            if 100 * shared >= percent * (len(query) + self.sizes[owner] - shared):
-                found.append(owner)
-        return found
-
-
-def link_members(rows: pd.DataFrame, sets: dict[int, np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that connect the similar members of one list.
-
-    ``rows`` has ``id``, ``asks``, ``part`` (what the member is known to be connected with) and ``main``. Every
-    member that asks is searched for among all members, unless it belongs to the part ``main`` by then:
-    links inside one part add nothing, and all others are found by their end outside of it.
+        short = [self.owners[self.bounds[i]:self.bounds[i + 1]].tolist() for i in at[:len(at) - aside]]
+        merged = [(owner, sum(1 for _ in run)) for owner, run in groupby(heapq.merge(*short))]
+        owners, shared = np.array(merged, dtype=np.int64).T
+        sizes = self.sizes[owners]
+        wanted = -(-percent * (len(query) + sizes) // (100 + percent))  # shared shingles that make the similarity
+        left = aside
+        for long in np.array_split(at[len(at) - aside:], -(-aside // 32) or 1):
+            open_ = (shared + left >= wanted) & (100 * np.minimum(sizes, len(query)) >= percent * np.maximum(sizes, len(query)))
+            owners, shared, sizes, wanted = owners[open_], shared[open_], sizes[open_], wanted[open_]
+            asked = long[:, None] * len(self.sizes) + owners
+            shared = shared + (self.entries[np.minimum(np.searchsorted(self.entries, asked), len(self.entries) - 1)] == asked).sum(axis=0)
+            left -= len(long)
+        return owners[shared >= wanted].tolist()
+
+
+def link_members(hub: int, asking: list[int], sets: dict[int, np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links that connect the similar ones of ``sets``, as far as one end is ``hub`` or among ``asking``.
+
+    A set that is already connected with the hub does not search: links among these add nothing, and all others
+    are found from their other end.
     """
-    parent: dict[int, int] = {}
+    parent = {i: i for i in sets}
 
     def root(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
         return x
 
-    members = rows.drop_duplicates("id")
-    ids, part = members["id"].tolist(), dict(zip(members["id"], members["part"]))
-    index = ShingleIndex([sets[i] for i in ids])
-    main, links = rows["main"].iloc[0], []
-    for asking in rows.loc[rows["asks"], "id"].unique().tolist():
-        if root(part[asking]) == root(main):
+    ids, links = list(sets), []
+    index = ShingleIndex(list(sets.values()))
+    for own in [hub, *asking]:
+        if own != hub and root(own) == root(hub):
             continue
-        for other in index.similar(sets[asking], percent):
-            a, b = root(part[asking]), root(part[ids[other]])
+        for other in index.similar(sets[own], percent):
+            a, b = root(own), root(ids[other])
             if a != b:
                 parent[max(a, b)] = min(a, b)
-                links.append((asking, ids[other]))
+                links.append((own, ids[other]))
     return links
 
 
@@ -155,87 +156,72 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def search_lists(members: DataFrame, texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
-    """Links ``a``, ``b`` between the members (``list``, ``id``, ``size``, ``asks``, ``part``, ``main``) of each list.
+def search_hubs(members: DataFrame, texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar members (``hub``, ``id``, ``size``) of each hub, itself included.
 
-    A list with more than ``block`` shingles is cut into a grid: each portion of its asking members meets
-    each block of all its members, so no task holds a whole list.
+    Members with more than ``block`` shingles are cut into a grid: each portion of them searches each block, with the
+    hub in every cell, so no task holds them all.
     """
-    held = members.groupBy("list").agg(F.ceil(F.sum("size") / block).alias("blocks"),
-                                       F.ceil(F.sum(F.when(F.col("asks"), F.col("size")).otherwise(0)) / block).alias("portions"))
-    cut = members.join(held, "list")
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).alias(n[:-1])
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(n[:-1])
-    given = cut.select("list", "id", F.lit(False).alias("asks"), "part", "main", own("blocks"), "portions").select(
-        "list", "id", "asks", "part", "main", "block", every("portions"))
-    asking = cut.filter("asks").select("list", "id", "asks", "part", "main", own("portions"), "blocks").select(
-        "list", "id", "asks", "part", "main", every("blocks"), "portion")
-    total = held.agg(F.sum(F.col("blocks") * F.col("portions"))).first()[0] or 0
-    weight = members.agg(F.sum("size")).first()[0] or 0
-    buckets = int(min(total, 4 * weight // block + 1)) or 1
+    held = members.groupBy("hub").agg(F.ceil(F.sum("size") / block).alias("blocks"))
+    cut = members.join(held, "hub").select("hub", "id", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("own"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    is_hub = F.col("hub") == F.col("id")
+    given = cut.select("hub", "id", "own", "blocks", F.explode(every).alias("portion")).select(
+        "hub", "id", "portion", F.explode(F.when(is_hub, every).otherwise(F.array("own"))).alias("block"), F.lit(False).alias("asks"))
+    asking = cut.filter(~is_hub).select("hub", "id", F.col("own").alias("portion"), F.explode(every).alias("block"), F.lit(True).alias("asks"))
+    cells = given.unionByName(asking).groupBy("hub", "portion", "block", "id").agg(F.max("asks").alias("asks"))
+    buckets = int(4 * (members.agg(F.sum("size")).first()[0] or 0) // block) + 1
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = {i: shingle_set(t, words) for i, t in rows.drop_duplicates("id")[["id", "text"]].itertuples(index=False)}
-        links = [pair for _, cell in rows.groupby(["list", "block", "portion"]) for pair in link_members(cell, sets, percent)]
+        links = []
+        for (hub, _, _), cell in rows.groupby(["hub", "portion", "block"]):
+            sets = {i: shingle_set(text, words) for i, text in zip(cell["id"], cell["text"])}
+            links += link_members(hub, cell.loc[cell["asks"], "id"].tolist(), sets, percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    cells = given.unionByName(asking).join(texts, "id")
-    bucket = F.pmod(F.xxhash64("list", "block", "portion"), F.lit(buckets)).alias("bucket")
-    return cells.groupBy(bucket).applyInPandas(link, "a long, b long")
+    bucket = F.pmod(F.xxhash64("hub", "portion", "block"), F.lit(buckets)).alias("bucket")
+    return cells.join(texts, "id").groupBy(bucket).applyInPandas(link, "a long, b long")
 
 
 def _summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Of each document: its id, text key, number of shingles, a 128-bit digest of their set, and its signatures."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, lists = [], [], []
+            sizes, digests, needs, lists = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), words)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                lists.append(signatures(shingles, percent).view(np.int64))
-            offsets = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+                for need, marks in [*signatures(shingles, percent), (0, shingles[:0]), (0, shingles[:0])][:2]:
+                    needs.append(need)
+                    lists.append(marks.view(np.int64))
             halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
+            offsets = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
             marks = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lists) if lists else [], pa.int64()))
+            classes = pa.StructArray.from_arrays([pa.array(needs, pa.int64()), marks], ["need", "marks"])
+            pairs = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * 2, pa.int32()), classes)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch[KEY[0]], batch[KEY[1]], pa.array(sizes, pa.int64()),
-                 pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), marks],
-                ["doc_id", *KEY, "size", "set_1", "set_2", "marks"])
+                 pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()), pairs],
+                ["doc_id", *KEY, "size", "set_1", "set_2", "classes"])
         release_memory()
 
     rows = with_text_key(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
     return rows.mapInArrow(summarise, f"doc_id long, {KEY[0]} long, {KEY[1]} long, size long, set_1 long, set_2 long, "
-                                      "marks array<long>").withColumn("row", F.monotonically_increasing_id())
-
-
-def _shared_lists(rows: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """``list`` and ``id`` of the sets that share a signature; of lists with the same members, one stays."""
-    marks = rows.select("row", F.explode("marks").alias("list"))
-    repeated = scratch.write(marks.groupBy("list").count().filter("count > 1").select("list"), "repeated")
-    found = scratch.write(marks.join(_small(repeated), "list").join(sets.select(F.col("id").alias("row")), "row", "left_semi")
-                          .select("list", F.col("row").alias("id")), "found")
-    alike = found.groupBy("list").agg(F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("s1"),
-                                      F.sum(F.xxhash64(F.lit(1), "id").cast("decimal(20,0)")).alias("s2"))
-    kept = alike.filter("members > 1").groupBy("members", "s1", "s2").agg(F.min("list").alias("list")).select("list", "members")
-    return scratch.write(found.join(kept, "list").join(sets.select("id", "size"), "id"), "lists")
-
-
-def _link_sets(lists: DataFrame, texts: DataFrame, words: int, percent: int, block: int) -> DataFrame:
-    """Links that connect all similar sets."""
-    # First, every set is compared with one member of its largest list.
-    chosen = lists.groupBy("id").agg(F.max_by("list", F.struct("members", "list")).alias("list"), F.first("size").alias("size"))
-    first = lists.groupBy("list").agg(F.min(F.struct("id", "size")).alias("first")).join(
-        chosen.select("list").distinct(), "list").select("list", "first.*", F.lit(True).alias("asks"))
-    alone = [F.col("id").alias("part"), F.lit(-1).cast("long").alias("main")]
-    stars = chosen.select("list", "id", "size", F.lit(False).alias("asks")).unionByName(first).select("*", *alone)
-    near = search_lists(stars, texts, words, percent, block).checkpoint()
-    # Then the lists that are not one connected part.
-    parts = lists.join(connected_components(near).withColumnRenamed("node", "id"), "id", "left").select(
-        "list", "id", "size", F.coalesce("root", "id").alias("part"))
-    counts = parts.groupBy("list", "part").count()
-    main = counts.groupBy("list").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("count", "part")).alias("main"))
-    rest = parts.join(main.filter("parts > 1").select("list", "main"), "list").withColumn("asks", F.col("part") != F.col("main"))
-    return near.unionByName(search_lists(rest.checkpoint(), texts, words, percent, block))
+                                      "classes array<struct<need:long,marks:array<long>>>").withColumn("row", F.monotonically_increasing_id())
+
+
+def _hub_members(rows: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """``hub``, ``id`` and ``size``: the sets that may have a partner, with the one of them that shares most signatures."""
+    marks = rows.select("row", F.explode("classes").alias("class")).select("row", "class.need", F.explode("class.marks").alias("mark"))
+    repeated = scratch.write(marks.groupBy("mark").count().filter("count > 1").select("mark"), "repeated")
+    lists = scratch.write(marks.join(_small(repeated), "mark").join(sets.select(F.col("id").alias("row"), "size"), "row")
+                          .select("mark", F.col("row").alias("id"), "size", "need"), "lists")
+    # A set that shares fewer signatures with all others together than it must share with one has no partner.
+    enough = lists.groupBy("id", "need").agg(F.count("*").alias("lists")).filter("lists >= need")
+    shared = lists.join(enough, ["id", "need"])
+    hubs = shared.groupBy("mark").agg(F.count("*").alias("members"), F.max(F.struct("lists", "id"))["id"].alias("hub"))
+    return scratch.write(shared.join(hubs.filter("members > 1").select("mark", "hub"), "mark").select("hub", "id", "size").distinct(), "members")
 
 
 def group_similar(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
@@ -252,12 +238,12 @@ def group_similar(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PE
         rows = scratch.write(_summaries(docs, words, percent), "rows")
         sets = scratch.write(rows.filter("size > 0").groupBy("set_1", "set_2", "size").agg(
             F.min("row").alias("id"), F.min("doc_id").alias("first")), "sets")
-        lists = _shared_lists(rows, sets, scratch)
-        wanted = scratch.write(rows.join(lists.select(F.col("id").alias("row")).distinct(), "row")
+        members = _hub_members(rows, sets, scratch)
+        wanted = scratch.write(rows.join(members.select(F.col("id").alias("row")).distinct(), "row")
                                .select(*KEY, F.col("row").alias("id")), "wanted")
         texts = scratch.write(with_text_key(docs.select("text")).join(_small(wanted), KEY).groupBy("id").agg(
             F.first("text").alias("text")), "texts")
-        roots = connected_components(_link_sets(lists, texts, words, percent, block))
+        roots = connected_components(search_hubs(members, texts, words, percent, block))
         placed = sets.join(roots, sets["id"] == roots["node"], "left").select("set_1", "set_2", "first", F.coalesce("root", "id").alias("root"))
         names = placed.groupBy("root").agg(F.min("first").alias("component_id"))
         named = placed.join(names, "root").select("set_1", "set_2", "component_id")

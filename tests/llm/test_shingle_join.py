@@ -35,18 +35,20 @@ def test_similar_sets_share_a_signature_and_are_found(percent):
     texts = variants(percent)
     plain, hashed = [plain_set(t) for t in texts], [J.shingle_set(t) for t in texts]
     assert [len(s) for s in hashed] == [len(s) for s in plain]
-    marks = [set(J.signatures(s, percent).tolist()) for s in hashed]
+    marks = [[(need, set(numbers.tolist())) for need, numbers in J.signatures(s, percent)] for s in hashed]
     index = J.ShingleIndex(hashed)
     for i, own in enumerate(plain):
         partners = [j for j, other in enumerate(plain) if similar(own, other, percent)]
         assert index.similar(hashed[i], percent) == partners
-        assert all(marks[i] & marks[j] for j in partners)
+        for j in partners:  # in a class of both, they share as many as either needs
+            assert any(len(a & b) >= max(need, other) for need, a in marks[i] for other, b in marks[j])
 
 
 def test_sets_that_fill_few_ranges_share_a_signature():
     crowded = np.arange(1, 41, dtype=np.uint64)  # made up: all hashes fall into the first range
     other = np.append(crowded[2:], np.uint64(1 << 63))
-    assert set(J.signatures(crowded).tolist()) & set(J.signatures(other).tolist())
+    (need, marks), (_, others) = J.signatures(crowded)[0], J.signatures(other)[0]
+    assert need == 1 and set(marks.tolist()) & set(others.tolist())
 
 
 @pytest.mark.parametrize("block", [J.BLOCK, 300])
