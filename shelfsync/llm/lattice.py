@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -40,6 +41,11 @@ class Vocabulary:
         pairs[[a << 8 | b for piece in self.ids for a, b in zip(piece, piece[1:])]] = True
         return pairs
 
+    @cached_property
+    def spelled(self) -> pa.Array:
+        """The bytes of each piece by its id, null for control pieces."""
+        return pa.array([self.pieces.get(i) for i in range(self.size)], pa.large_binary())
+
     @cached_property
     def trie(self) -> tuple[np.ndarray, np.ndarray]:
         """The node that each byte leads to from each node, or 0, and the piece id of each node or -1.
@@ -63,6 +69,30 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return (sums[ends] - sums[starts]) * inverse[starts]
 
 
+def distinct_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One range of each distinct content, and for every range the number of its content.
+
+    Ranges with equal hashes are compared byte by byte: some patterns of two letters have equal hashes for any base.
+    """
+    _, sample, unit = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    size, model = ends - starts, sample[unit]
+    # The first eight bytes are compared as one number, which settles most ranges.
+    words = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, dtype=np.uint8)), 8)
+    lead = words[starts].view("<u8")[:, 0] << (8 * (8 - np.minimum(size, 8))).astype(np.uint64)
+    alike = (size == size[model]) & (lead == lead[model])
+    copies = np.flatnonzero(alike & (size > 8) & (model != np.arange(len(starts))))
+    for length in np.unique(size[copies]):
+        own = copies[size[copies] == length]
+        for part in np.array_split(own, len(own) * length // 4_000_000 + 1):
+            windows = np.lib.stride_tricks.sliding_window_view(data, length)
+            alike[part] = (windows[starts[part]] == windows[starts[model[part]]]).all(axis=1)
+    if alike.all():
+        return sample, unit
+    numbers: dict[bytes, int] = {}
+    unit = np.array([numbers.setdefault(data[a:b].tobytes(), len(numbers)) for a, b in zip(starts, ends)])
+    return np.unique(unit, return_index=True)[1], unit
+
+
 class Lattice:
     """The distinct units of ``texts`` and the edges between their places.
 
@@ -81,7 +111,7 @@ class Lattice:
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
         self.text = np.repeat(np.arange(len(texts)), sizes)[starts]
-        _, sample, self.unit = np.unique(range_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        sample, self.unit = distinct_ranges(data, starts, ends)
 
         size = (ends - starts)[sample]
         self.last = np.cumsum(size + 1) - 1

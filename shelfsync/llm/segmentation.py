@@ -12,6 +12,7 @@ every run, on any machine and beside any other rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -223,18 +224,25 @@ def decode(ids, vocabulary: Vocabulary) -> str:
     return b"".join([vocabulary.pieces[int(i)] for i in ids])[1:].decode()
 
 
-def encode_documents(docs: DataFrame, vocabulary_file: str, k: int = SAMPLES, seed: int = 0) -> DataFrame:
+def _spell(ids: pa.ListArray, vocabulary: Vocabulary) -> list[bytes | None]:
+    """The bytes that each list of piece ids spells, the space in front included."""
+    spelled = vocabulary.spelled.take(ids.values)
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(ids.offsets.cast(pa.int64()), spelled), pa.scalar(b"", pa.large_binary()))
+    return [text if known else None for text, known in zip(joined.to_pylist(), ids.is_valid().to_pylist())]
+
+
+def encode_documents(docs: DataFrame, vocabulary_file: str, k: int = SAMPLES, seed: int = 0, digest: bool = False) -> DataFrame:
     """Up to ``k`` distinct sampled segmentations of every row's whole ``text``, one row each.
 
     Adds ``sample`` (from 0), ``pieces`` (ids), ``log_prob`` and ``inclusion``; ``text`` and columns so named are
     left out. A null or empty text has one segmentation, without pieces; short texts may have fewer than ``k``.
     Rows are seeded by ``doc_id`` and ``seed``: repeated rows get equal samples, and so do equal texts
-    without an id.
+    without an id. With ``digest``, every sample is decoded again and ``text_sha256`` is the SHA-256 of what it spells.
     """
     vocabulary = Vocabulary(vocabulary_file)
     scores = piece_scores(vocabulary)
 
-    rows = without(docs, "sample", "pieces", "log_prob", "inclusion", "_seed").withColumn("_seed", F.xxhash64("doc_id", F.lit(seed)))
+    rows = without(docs, "sample", "pieces", "log_prob", "inclusion", "text_sha256", "_seed").withColumn("_seed", F.xxhash64("doc_id", F.lit(seed)))
     kept = [c for c in rows.columns if c not in ("text", "_seed")]
 
     def encode_part(batch: pa.RecordBatch, texts: list[str | None], at: int) -> pa.RecordBatch:
@@ -245,9 +253,11 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, k: int = SAMPLES, se
         ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0] + [len(s.ids) for s in flat]), pa.int32()),
                                        pa.array(np.concatenate([s.ids for s in flat]), pa.int32()))
         sample = pa.array([i for samples in found for i in range(len(samples))], pa.int32())
-        return pa.RecordBatch.from_arrays(
-            [*[batch.column(c).take(row) for c in kept], sample, ids, pa.array([s.log_prob for s in flat]),
-             pa.array([s.inclusion for s in flat])], [*kept, "sample", "pieces", "log_prob", "inclusion"])
+        columns = [*[batch.column(c).take(row) for c in kept], sample, ids, pa.array([s.log_prob for s in flat]),
+                   pa.array([s.inclusion for s in flat])]
+        if digest:
+            columns.append(pa.array([hashlib.sha256(text[1:]).hexdigest() for text in _spell(ids, vocabulary)], pa.string()))
+        return pa.RecordBatch.from_arrays(columns, schema.names)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,7 +269,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, k: int = SAMPLES, se
 
     schema = T.StructType([*[rows.schema[c] for c in kept], T.StructField("sample", T.IntegerType()),
                            T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("log_prob", T.DoubleType()),
-                           T.StructField("inclusion", T.DoubleType())])
+                           T.StructField("inclusion", T.DoubleType()), *[T.StructField("text_sha256", T.StringType())] * digest])
     return rows.mapInArrow(encode, schema)
 
 
@@ -269,13 +279,9 @@ def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     rows = without(encoded, "text")
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = pa.array([vocabulary.pieces.get(i) for i in range(vocabulary.size)], pa.large_binary())
         for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("pieces"))
-            joined = pc.binary_join(pa.LargeListArray.from_arrays(
-                ids.offsets.cast(pa.int64()), spelled.take(ids.values)), pa.scalar(b"", pa.large_binary()))
-            valid = ids.is_valid().to_pylist()
-            text = pa.array([t[1:].decode() if known else None for t, known in zip(joined.to_pylist(), valid)], pa.string())
+            found = _spell(batch.column(batch.schema.get_field_index("pieces")), vocabulary)
+            text = pa.array([None if t is None else t[1:].decode() for t in found], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, "text"])
             release_memory()
 
@@ -286,5 +292,4 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Two sampled segmentations of every document, each with a digest of the text that it decodes to."""
     docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
     vocabulary_file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    decoded = decode_documents(encode_documents(docs, vocabulary_file), vocabulary_file)
-    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    return encode_documents(docs, vocabulary_file, digest=True)

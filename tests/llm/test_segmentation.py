@@ -60,3 +60,20 @@ def test_every_sample_of_a_table_is_decoded(spark, tmp_path):
     digests = {d[0]: hashlib.sha256((d[1] or "").encode()).hexdigest() for d in docs}
     rows = S.encoded_documents(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in rows} == set(digests) and all(r["text_sha256"] == digests[r["doc_id"]] for r in rows)
+
+
+def test_texts_with_equal_hashes_stay_apart(vocabulary):
+    # Made up: in these patterns of two letters, polynomial hashes modulo 2^64 are equal for any base.
+    for a, b in ("ab", "on"):
+        one = "".join(b if i.bit_count() % 2 else a for i in range(2048))
+        other = one.translate(str.maketrans(a + b, b + a))
+        for samples, text in zip(S.sample_segmentations([one, other, one], np.arange(3), 2, S.piece_scores(vocabulary), vocabulary), [one, other, one]):
+            assert [S.decode(s.ids, vocabulary) for s in samples] == [text] * 2
+
+
+def test_digests_are_those_of_the_texts(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    docs = spark.createDataFrame(odd_documents(), SCHEMA)
+    coded = S.encode_documents(docs, file, digest=True)
+    texts = {(d[0], hashlib.sha256((d[1] or "").encode()).hexdigest()) for d in odd_documents()}
+    assert {(r["doc_id"], r["text_sha256"]) for r in coded.select("doc_id", "text_sha256").collect()} == texts
