@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.llm import contamination, language, near_duplicates, repeats, segmentation
 from shelfsync.llm.common import read_corpus
-from shelfsync.sources.checkpoints import write_shared_table
+from shelfsync.sources.checkpoints import Scratch
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,8 +51,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``. What a stage returns is written to the shared checkpoint folder."""
-    docs = read_corpus(spark, folder, "documents")
+    """All stages over the documents of ``folder``. Each result is written to the shared checkpoint folder until the next one is."""
+    docs, before = read_corpus(spark, folder, "documents"), None
     for name, stage in STAGES:
-        docs = write_shared_table(stage(spark, docs, folder), name)
+        written = Scratch(spark)
+        docs = written.write(stage(spark, docs, folder), name)
+        if before:
+            before.close()
+        before = written
     return docs
