@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import paths as P
 from shelfsync.operators.inventory import is_media
-from shelfsync.operators.torrents import _CLEANUP_SQL
-from shelfsync.operators.uploads import _MEDIA_SQL, attach_group_wait
+from shelfsync.operators.torrents import _CLEANUP_SQL, PLAN_DEAD_TORRENTS_SQL, PLAN_RETENTION_SQL
+from shelfsync.operators.uploads import _MEDIA_SQL, ATTACH_SIZE_WAIT_SQL, attach_group_wait
 from shelfsync.policy import DEFAULT_POLICY, Policy
 
 #: Section, subtype and title folder lie between a store's root and the files of a title.
@@ -20,6 +20,27 @@ def listed_files(listing: DataFrame, *stores: str) -> DataFrame:
     return listing.filter(F.col("store").isin(*stores) & ~F.coalesce("is_dir", F.lit(False))).dropDuplicates(["store", "path"])
 
 
+def preview_rules(waits: DataFrame, waits_after: DataFrame, retention: DataFrame, retention_after: DataFrame,
+                  downloading: DataFrame, dead: DataFrame, dead_after: DataFrame) -> DataFrame:
+    """``subject``, ``item``, ``before`` and ``after`` of every outcome that edited rules change.
+
+    ``waits`` have ``path`` and ``wait_hours``, ``retention`` has ``hash`` and ``decision``; ``dead`` lists the dead ones
+    of the ``downloading`` torrents.
+    """
+    def changes(subject: str, item: str, value: str, before: DataFrame, after: DataFrame) -> DataFrame:
+        sides = [df.select(F.col(item).alias("item"), F.col(value).cast("string").alias(side)) for df, side in ((before, "before"), (after, "after"))]
+        return sides[0].join(sides[1], "item").filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+            F.lit(subject).alias("subject"), "item", "before", "after")
+
+    def health(listed: DataFrame) -> DataFrame:
+        marked = downloading.select("hash").join(listed.select("hash", F.lit("dead").alias("health")), "hash", "left")
+        return marked.fillna("alive", "health")
+
+    return (changes("wait", "path", "wait_hours", waits, waits_after)
+            .unionByName(changes("retention", "hash", "decision", retention, retention_after))
+            .unionByName(changes("dead", "hash", "health", health(dead), health(dead_after))))
+
+
 def catalog_audit(listing: DataFrame, items: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Titles that the media server misses, items without pointer files, and titles with several items."""
     root = policy.roots.strm
@@ -173,3 +194,40 @@ missing AS (
 runs AS (SELECT *, n - row_number() OVER (PARTITION BY title, season ORDER BY n) AS run FROM missing)
 SELECT title, season, min(n) AS first_missing, max(n) AS last_missing, count(*) AS missing FROM runs GROUP BY title, season, run
 """
+
+
+# Reference SQL (DuckDB dialect): every keyword is tried on every text.
+PREVIEW_RULES_SQL = f"""
+WITH r AS (
+  SELECT *, coalesce(up_to_bytes, 9223372036854775807) AS bound FROM policy_rules
+  WHERE (kind = 'size_wait' OR keyword <> '') AND (kind = 'dead_message' OR amount >= 0)
+),
+w AS (SELECT path, regexp_extract(path, '([^/]+)/*$', 1) AS name, basis_bytes, wait_hours FROM ({ATTACH_SIZE_WAIT_SQL})),
+g AS (SELECT path, r.amount FROM w JOIN r ON r.kind = 'group_wait' AND contains(name, keyword)
+      QUALIFY row_number() OVER (PARTITION BY path ORDER BY priority, rule_id) = 1),
+s AS (SELECT path, r.amount FROM w JOIN r ON r.kind = 'size_wait' AND basis_bytes <= bound
+      QUALIFY row_number() OVER (PARTITION BY path ORDER BY bound, priority, rule_id) = 1),
+days AS (SELECT hash, max(amount) AS days FROM torrents JOIN r ON r.kind = 'min_seeding'
+           AND (contains(tracker, keyword) OR contains(magnet_uri, keyword)) GROUP BY hash),
+t AS (SELECT *, string_split(category, '-') AS f FROM torrents WHERE state_group = 'seeding' AND contains(category, '可删')),
+kept AS (
+  SELECT hash, CASE WHEN seeding_time // 3600 < days * 24 THEN 'hold'
+    WHEN len(f) < 4 OR (regexp_matches(f[4], '[A-Za-z]') AND NOT regexp_matches(f[4], '[\\x{{4E00}}-\\x{{9FFF}}]')) THEN 'suspect'
+    ELSE 'delete' END AS decision
+  FROM t LEFT JOIN days USING (hash)
+),
+d AS (
+  SELECT hash, hash IN (SELECT hash FROM ({PLAN_DEAD_TORRENTS_SQL})) AS was,
+    EXISTS (SELECT 1 FROM r WHERE kind = 'dead_message' AND contains(trackers[len(trackers)].msg, keyword)) AS now
+  FROM torrents WHERE state_group = 'downloading'
+),
+changes AS (
+  SELECT 'wait' AS subject, path AS item, CAST(wait_hours AS VARCHAR) AS before, CAST(coalesce(g.amount, s.amount) AS VARCHAR) AS after
+  FROM w LEFT JOIN g USING (path) LEFT JOIN s USING (path)
+  UNION ALL
+  SELECT 'retention', hash, b.decision, kept.decision FROM ({PLAN_RETENTION_SQL}) b JOIN kept USING (hash)
+  UNION ALL
+  SELECT 'dead', hash, if(was, 'dead', 'alive'), if(now, 'dead', 'alive') FROM d
+)
+SELECT * FROM changes WHERE before IS DISTINCT FROM after
+"""

@@ -22,7 +22,7 @@ def storage_trend(snapshots: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
                 F.coalesce("size_bytes", F.lit(0)).alias("size"))
         .dropDuplicates(["file_id", "taken_at"])
         .groupBy("taken_at", "section").agg(F.count("*").alias("files"), F.sum("size").alias("bytes"))
-        .withColumn("day", F.to_date("taken_at"))
+        .withColumn("day", F.date_from_unix_date(F.floor(F.unix_micros("taken_at") / 86_400_000_000).cast("int")))
         .withColumn("last", F.max("taken_at").over(Window.partitionBy("day")))
         .filter("taken_at = last").select("day", "section", "files", "bytes")
         # A few rows a day, read three times below: the snapshots are scanned once.

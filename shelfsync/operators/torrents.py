@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import paths as P
 from shelfsync.functions.text import ASCII_LETTER, CJK
+from shelfsync.operators import rules as R
 from shelfsync.operators.inventory import accepted
 from shelfsync.policy import DEFAULT_POLICY, STATE_TOKEN, Policy
 from shelfsync.operators.uploads import _map_lit
@@ -79,12 +80,18 @@ def missing_categories(updates: DataFrame, categories: DataFrame) -> DataFrame:
     return new.join(categories.select("category"), "category", "left_anti")
 
 
-def plan_retention(torrents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """delete, hold (tracker's minimum seeding time) or suspect for deletable seeding torrents."""
+def plan_retention(torrents: DataFrame, policy: Policy = DEFAULT_POLICY, rules: DataFrame | None = None) -> DataFrame:
+    """delete, hold (tracker's minimum seeding time) or suspect for deletable seeding torrents.
+
+    A rule table replaces the policy's minimum seeding times.
+    """
     t = torrents.filter((F.col("state_group") == "seeding") & F.col("category").contains("可删"))
     hours = P.idiv(F.col("seeding_time"), 3600)
     hold = F.lit(False)
-    for kw, days in policy.seed_holds:
+    if rules is not None:
+        t = t.join(R.seeding_days(t, rules), "hash", "left")
+        hold = F.coalesce(hours < F.col("days") * 24, F.lit(False))
+    for kw, days in policy.seed_holds if rules is None else ():
         hit = F.coalesce(F.col("tracker").contains(kw), F.lit(False)) \
             | F.coalesce(F.col("magnet_uri").contains(kw), F.lit(False))
         hold = hold | (hit & (hours < days * 24))
@@ -95,14 +102,22 @@ def plan_retention(torrents: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     return t.select("hash", "name", decision.alias("decision"))
 
 
-def plan_dead_torrents(torrents: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Downloading torrents whose last tracker message holds a dead-torrent keyword."""
+def plan_dead_torrents(torrents: DataFrame, policy: Policy = DEFAULT_POLICY, rules: DataFrame | None = None) -> DataFrame:
+    """Downloading torrents whose last tracker message holds a dead-torrent keyword.
+
+    A rule table replaces the policy's keywords.
+    """
     t = torrents.filter(F.col("state_group") == "downloading")
     msg = F.try_element_at(F.col("trackers"), F.lit(-1)).getField("msg")
     dead = F.lit(False)
     for kw in policy.dead_keywords:
         dead = dead | F.coalesce(msg.contains(kw), F.lit(False))
-    return t.filter(dead).select(
+    if rules is None:
+        t = t.filter(dead)
+    else:
+        t = t.withColumn("text", msg)
+        t = t.join(R.dead_messages(t, rules), "text", "left_semi")
+    return t.select(
         "hash", "name", P.idiv(F.col("size"), 1 << 30).cast("long").alias("size_gib"),
         F.round(F.col("progress") * 100, 2).alias("progress_pct"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import paths as P
 from shelfsync.functions.text import normalise_label
+from shelfsync.operators import rules as R
 from shelfsync.operators.inventory import accepted
 from shelfsync.policy import (
     ACTIVE_STATUSES, DEFAULT_POLICY, FAILED_STATUSES, GIB, STATE_PREFIX, STATUS_STATE, Policy,
@@ -130,8 +131,15 @@ def plan_uploads(df: DataFrame) -> DataFrame:
     return uploads.unionByName(folders)
 
 
-def attach_group_wait(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """First release group, in rule order, that is a case-sensitive substring of the name."""
+def attach_group_wait(df: DataFrame, policy: Policy = DEFAULT_POLICY, rules: DataFrame | None = None) -> DataFrame:
+    """First release group, in rule order, that is a case-sensitive substring of the name.
+
+    A rule table replaces the policy's groups.
+    """
+    if rules is not None:
+        found = R.group_waits(df, rules).select(F.col("text").alias("_name"), F.col("keyword").alias("release_group"),
+                                                F.col("amount").alias("group_wait_hours"))
+        return df.join(found, df["name"] == found["_name"], "left").drop("_name")
     group = F.lit(None).cast("string")
     hours = F.lit(None).cast("long")
     for g, h in reversed(policy.group_waits):
@@ -150,16 +158,20 @@ def size_wait(basis: Column, policy: Policy = DEFAULT_POLICY) -> Column:
 
 
 def attach_size_wait(df: DataFrame, staging_folders: DataFrame,
-                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """basis_bytes (a Movie's own size, a Series' parent-folder total), size wait, base wait."""
+                     policy: Policy = DEFAULT_POLICY, rules: DataFrame | None = None) -> DataFrame:
+    """basis_bytes (a Movie's own size, a Series' parent-folder total), size wait, base wait.
+
+    A rule table replaces the policy's size bands.
+    """
     parents = staging_folders.select(F.col("folder").alias("_pf"), F.col("total_bytes").alias("_pb"))
     basis = F.when(F.col("program_type") == "Movie", F.col("size_bytes")).otherwise(F.col("_pb"))
-    band = size_wait(basis, policy)
-    return df.join(parents, df["parent"] == parents["_pf"], "left").withColumns({
-        "basis_bytes": basis,
-        "size_wait_hours": band,
-        "wait_hours": F.coalesce(F.col("group_wait_hours"), band),
-    }).drop("_pf", "_pb")
+    sized = df.join(parents, df["parent"] == parents["_pf"], "left").withColumn("basis_bytes", basis).drop("_pf", "_pb")
+    if rules is None:
+        sized = sized.withColumn("size_wait_hours", size_wait(F.col("basis_bytes"), policy))
+    else:
+        bands = R.size_waits(sized, rules).select(F.col("basis_bytes").alias("_size"), F.col("amount").alias("size_wait_hours"))
+        sized = sized.join(bands, sized["basis_bytes"] == bands["_size"], "left").drop("_size")
+    return sized.withColumn("wait_hours", F.coalesce("group_wait_hours", "size_wait_hours"))
 
 
 def advance_ledger(df: DataFrame, ledger: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -28,7 +28,7 @@ def default_run_id(as_of: datetime) -> str:
 class FileStates:
     def __init__(self, snap: Snapshot, as_of: datetime = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY,
                  run_id: str | None = None, ledger: DataFrame | None = None,
-                 link_mode: str | None = None, materialize: bool = False):
+                 link_mode: str | None = None, materialize: bool = False, rules: DataFrame | None = None):
         self.snap = snap
         self.as_of = as_of
         self.policy = policy
@@ -36,6 +36,7 @@ class FileStates:
         self._ledger = ledger
         self.link_mode = link_mode or policy.part_link_mode
         self.materialize = materialize
+        self.rules = rules  # a rule table that replaces the policy's upload waits
         self._scratch: Scratch | None = None
 
     def __enter__(self):
@@ -95,8 +96,8 @@ class FileStates:
 
     @cached_property
     def waits(self) -> DataFrame:
-        df = up.attach_group_wait(self.labelled, self.policy)
-        return up.attach_size_wait(df, self.staging_folders, self.policy)
+        df = up.attach_group_wait(self.labelled, self.policy, self.rules)
+        return up.attach_size_wait(df, self.staging_folders, self.policy, self.rules)
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -8,6 +8,8 @@ UTC and the run id derived from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,12 @@ def _run(spark: SparkSession, folder: str, **kw) -> ReconcileRun:
     return ReconcileRun(Snapshot(spark, folder), **kw)
 
 
+def _finish(spark: SparkSession, folder: str, result: Callable[[ReconcileRun], DataFrame]) -> DataFrame:
+    """The result of a run whose plans share tables: it is checkpointed, and the shared tables are deleted."""
+    with _run(spark, folder, materialize=True) as run:
+        return result(run).checkpoint()
+
+
 # inventory ---------------------------------------------------------------------
 def scan_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).scan.select(*inv.SCAN_COLUMNS)
@@ -165,11 +173,11 @@ def plan_purge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).cleanup
+    return _finish(spark, folder, lambda r: r.cleanup)
 
 
 def affected_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).affected
+    return _finish(spark, folder, lambda r: r.affected)
 
 
 def link_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,15 +206,15 @@ def match_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_refresh_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).refresh_targets
+    return _finish(spark, folder, lambda r: r.refresh_targets)
 
 
 def plan_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).refresh.select("target")
+    return _finish(spark, folder, lambda r: r.refresh.select("target"))
 
 
 def library_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).refresh
+    return _finish(spark, folder, lambda r: r.refresh)
 
 
 # torrents ----------------------------------------------------------------------
@@ -224,15 +232,15 @@ def rollup_torrent_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plan_category_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).category_updates
+    return _finish(spark, folder, lambda r: r.category_updates)
 
 
 def missing_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).missing_categories
+    return _finish(spark, folder, lambda r: r.missing_categories)
 
 
 def torrent_labeling(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).torrent_labels
+    return _finish(spark, folder, lambda r: r.torrent_labels)
 
 
 def _cleanup(spark: SparkSession, folder: str) -> TorrentCleanup:
@@ -276,18 +284,18 @@ def daily_storage_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, materialize=True).run_report()
+    return _finish(spark, folder, lambda r: r.run_report())
 
 
 def write_action_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The whole plan of a reconcile run, with the day's torrent clean-up folded in."""
-    r = _run(spark, folder, materialize=True)
-    return r.action_plan(TorrentCleanup(r.snap.torrents, r.snap.torrent_categories).action_rows(), STRM_BASE_URL)
+    return _finish(spark, folder, lambda r: r.action_plan(
+        TorrentCleanup(r.snap.torrents, r.snap.torrent_categories).action_rows(), STRM_BASE_URL))
 
 
 def reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
     """The reconcile run's action plan: uploads, links, purges, clean-up, control, labels, refreshes."""
-    return _run(spark, folder, materialize=True).action_plan(base_url=STRM_BASE_URL)
+    return _finish(spark, folder, lambda r: r.action_plan(base_url=STRM_BASE_URL))
 
 
 # history and audits --------------------------------------------------------------
@@ -317,6 +325,16 @@ def episode_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return au.episode_gaps(Snapshot(spark, folder).file_listing)
 
 
+def preview_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upload wait and torrent decision that the edited rules of ``policy_rules`` would change."""
+    snap = Snapshot(spark, folder)
+    rules, torrents = snap.policy_rules, snap.torrents
+    return au.preview_rules(
+        ReconcileRun(snap).waits, ReconcileRun(snap, rules=rules).waits,
+        tr.plan_retention(torrents), tr.plan_retention(torrents, rules=rules),
+        torrents.filter("state_group = 'downloading'"), tr.plan_dead_torrents(torrents), tr.plan_dead_torrents(torrents, rules=rules))
+
+
 # streams -------------------------------------------------------------------------
 def _watch(spark: SparkSession, folder: str, tasks: bool = False):
     from shelfsync.streaming.runner import stream_root
@@ -337,7 +355,9 @@ def plan_sidecar_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pause_new_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return _watch(spark, folder, tasks=True).pauses()
+    from shelfsync.streaming.pauses import LivePauses
+    from shelfsync.streaming.runner import stream_root
+    return LivePauses(spark, folder, stream_root(spark, "pause_new_uploads")).run().decisions()
 
 
 def live_watch(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,3 +381,10 @@ def track_retries(spark: SparkSession, folder: str) -> DataFrame:
     from shelfsync.streaming.retries import RetryTracker
     from shelfsync.streaming.runner import stream_root
     return RetryTracker(spark, folder, stream_root(spark, "track_retries")).run().ledger()
+
+
+def failed_requeues(spark: SparkSession, folder: str) -> DataFrame:
+    """Upload tasks that were put back and went on all the same."""
+    from shelfsync.streaming.retries import failed_requeues as failed
+    snap = Snapshot(spark, folder)
+    return failed(snap.upload_observations, snap.observed_tasks)

@@ -82,6 +82,11 @@ LIBRARY_SNAPSHOTS = _s(
     ("file_id", LongType()), ("taken_at", TimestampType()), ("path", StringType()),
     ("size_bytes", LongType()),
 )
+POLICY_RULES = _s(
+    ("rule_id", LongType()), ("kind", StringType()), ("priority", LongType()), ("keyword", StringType()),
+    ("up_to_bytes", LongType()), ("amount", LongType()),
+)
+OBSERVED_TASKS = _s(("run_seq", LongType()), ("cloud_path", StringType()), ("task_seq", LongType()))
 
 TABLES: dict[str, StructType] = {
     "file_listing": FILE_LISTING,
@@ -97,4 +102,6 @@ TABLES: dict[str, StructType] = {
     "upload_observations": UPLOAD_OBSERVATIONS,
     "link_results": LINK_RESULTS,
     "library_snapshots": LIBRARY_SNAPSHOTS,
+    "policy_rules": POLICY_RULES,
+    "observed_tasks": OBSERVED_TASKS,
 }
