@@ -39,7 +39,7 @@ PERCENT = 85
 #: Shingles that a range holds on average, at the least set size of its class.
 RANGE = 2.5
 #: Weight of a binary search against a merge step when long lists are set aside.
-PROBE = 0.05
+PROBE = 0.003
 #: Shingles that one search holds in memory at a time; crowded lists are cut into blocks of this size.
 BLOCK = 200_000
 #: A table of up to so many short rows is broadcast, a larger one is shuffled for its join.
@@ -215,7 +215,7 @@ def _hub_members(rows: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFram
     """``hub``, ``id`` and ``size``: the sets that may have a partner, with the one of them that shares most signatures."""
     marks = rows.select("row", F.explode("classes").alias("class")).select("row", "class.need", F.explode("class.marks").alias("mark"))
     repeated = scratch.write(marks.groupBy("mark").count().filter("count > 1").select("mark"), "repeated")
-    lists = scratch.write(marks.join(repeated, "mark").join(sets.select(F.col("id").alias("row"), "size"), "row")
+    lists = scratch.write(marks.join(repeated.hint("shuffle_hash"), "mark").join(sets.select(F.col("id").alias("row"), "size"), "row")
                           .select("mark", F.col("row").alias("id"), "size", "need"), "lists")
     # A set that shares fewer signatures with all others together than it must share with one has no partner.
     enough = lists.groupBy("id", "need").agg(F.count("*").alias("lists")).filter("lists >= need")
