@@ -1,8 +1,8 @@
 """Block web pages by their address: host and path rules first, a weighted vocabulary for the rest.
 
 One Aho-Corasick pass over the address finds every vocabulary term. A hit counts only where it stands
-alone, with no letter or digit on either side. The plural of a term counts as the term. One strict term blocks the page; soft terms block it
-once the weights of the distinct ones found reach the limit.
+alone, with no letter or digit on either side. The plural of a term counts as the term. One strict term blocks
+the page; soft terms block it once the weights of the distinct ones found reach the limit.
 """
 
 from __future__ import annotations
@@ -45,17 +45,36 @@ def plural(term: str) -> str:
     return term + ("es" if re.search(r"(s|x|z|ch|sh)$", term) else "s")
 
 
+#: Terms that hardly stand in the address of a harmless page, in English, German, French and Spanish.
+STRICT = (
+    "porn porno pornstar xxx hentai milf camgirl camgirls blowjob creampie gangbang bukkake upskirt escorts pornos "
+    "pornographie pornofilm pornofilme sexfilm sexfilme nackedeis porno-gratuit peliculas-porno "
+    "warez keygen serialz nulled cracked-software viagra-online cialis-online"
+).split()
+#: Terms that name a topic to block but also occur elsewhere: gambling, sex, drugs sold by spam, piracy.
+TOPICS = (
+    "bet betting bookmaker casino jackpot lottery poker roulette slots baccarat sportsbook "
+    "wetten sportwetten spielautomat spielautomaten glücksspiel paris-sportifs machines-a-sous apuestas tragaperras ruleta "
+    "sex sexy erotic erotica erotik erotique erotico nude nudes naked fetish stripper webcam-girls sexe sexo "
+    "viagra cialis levitra xanax tramadol pills steroids potenzmittel pilules pastillas "
+    "torrent crack payday"
+).split()
+#: Words of advertising and of those topics that are common on other pages.
+COMMON = (
+    "adult bonus cheap dating discount download free gratis gratuit hot instant loan offer prize promo singles "
+    "spam spin win winner billig bonos descuento gewinn kostenlos kredit premio prestamo rencontre"
+).split()
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Lower-case terms. ``soft`` gives each term's weight; ``limit`` is the weight that blocks a page.
 
-    Terms that name a topic to block, such as gambling, weigh 2, and words that are common elsewhere weigh 1.
+    Terms that name a topic to block weigh 2, and words that are common elsewhere weigh 1.
     """
 
-    strict: tuple[str, ...] = ("porn", "xxx", "hentai", "camgirls", "escorts", "cheap-pills", "spam-farm", "warez")
-    soft: dict[str, int] = field(default_factory=lambda: {
-        "adult": 1, "bet": 2, "bonus": 1, "casino": 2, "cheap": 1, "crack": 1, "dating": 1, "free": 1, "loan": 1,
-        "pills": 2, "poker": 2, "sex": 2, "slots": 2, "spam": 1, "torrent": 1, "viagra": 2, "win": 1})
+    strict: tuple[str, ...] = tuple(STRICT)
+    soft: dict[str, int] = field(default_factory=lambda: dict.fromkeys(TOPICS, 2) | dict.fromkeys(COMMON, 1))
     limit: int = 3
 
     def automaton(self) -> ahocorasick.Automaton:

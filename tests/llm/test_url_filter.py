@@ -1,4 +1,7 @@
-from shelfsync.llm.url_filter import Vocabulary, judge_urls, term_weight
+import random
+import re
+
+from shelfsync.llm.url_filter import Vocabulary, judge_urls, plural, term_weight
 
 
 def test_hosts_paths_and_rules(spark):
@@ -12,10 +15,10 @@ def test_hosts_paths_and_rules(spark):
         ("http://É.ORG#/fr/", "É.org", "", None, "allow"),
         ("a://b://c/d", "b:", "//c/d", None, "allow"),
         ("no address", "", "", None, "allow"), ("", "", "", None, "allow"), (None, "", "", None, "allow"),
-        ("http://cheap-pills.example.com/en/1", "cheap-pills.example.com", "/en/1", None, "block"),
+        ("http://shop.example.com/en/discount-viagra", "shop.example.com", "/en/discount-viagra", None, "block"),
         ("http://x.com/\nbonus-casino?win", "x.com", "/\nbonus-casino", None, "block"),
         ("http://x.com/casinos/bonuses", "x.com", "/casinos/bonuses", None, "block"),
-        ("http://free-bets.x.com/", "free-bets.x.com", "/", None, "block"),
+        ("http://roulettes.x.com/promo", "roulettes.x.com", "/promo", None, "block"),
     ]
     pages = spark.createDataFrame([(i, c[0], "kept", "old") for i, c in enumerate(cases)] * 2, "page_id int, url string, html string, Verdict string")
     got = judge_urls(pages)
@@ -40,3 +43,16 @@ def test_plurals_count_as_their_singular():
     assert [term_weight(a, terms) for a in ("/bonuses", "/bets", "/lotteries", "/slots", "/bads")] == [1, 2, 4, 8, 16]
     assert term_weight("/bet/bets", terms) == 2
     assert term_weight("/betst/abets", terms) == 0
+
+
+def test_weights_equal_a_plain_search_for_every_term():
+    rng, vocabulary = random.Random(6), Vocabulary()
+    weights = vocabulary.soft | dict.fromkeys(vocabulary.strict, vocabulary.limit)
+    terms = vocabulary.automaton()
+    forms = {plural(term): term for term in weights} | {term: term for term in weights}
+    words = [*forms, "x", "news", "é"]
+    for _ in range(2000):
+        address = "".join(rng.choice(words) + rng.choice(["/", "-", ".", "", "s/", "1"]) for _ in range(4))
+        alone = lambda form: re.search(rf"(?<![^\W_]){re.escape(form)}(?![^\W_])", address)
+        found = {term for form, term in forms.items() if alone(form)}
+        assert term_weight(address, terms) == sum(weights[t] for t in found), address
