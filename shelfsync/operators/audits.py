@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions import paths as P
-from shelfsync.operators.inventory import is_media
+from shelfsync.operators.inventory import extract_titles, is_media
 from shelfsync.operators.torrents import _CLEANUP_SQL, PLAN_DEAD_TORRENTS_SQL, PLAN_RETENTION_SQL
-from shelfsync.operators.uploads import _MEDIA_SQL, ATTACH_SIZE_WAIT_SQL, attach_group_wait
+from shelfsync.operators.uploads import _MEDIA_SQL, _TITLE_SQL, ATTACH_SIZE_WAIT_SQL, attach_group_wait
 from shelfsync.policy import DEFAULT_POLICY, Policy
 
 #: Section, subtype and title folder lie between a store's root and the files of a title.
@@ -117,6 +117,33 @@ def episode_gaps(listing: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         "title", "season", "before + 1 AS first_missing", "episode - 1 AS last_missing", "episode - before - 1 AS missing")
 
 
+def misnamed_items(items: DataFrame) -> DataFrame:
+    """Where a media-server item differs from its title folder: ``issue``, the ``expected`` and the ``found`` value.
+
+    Refreshes look items up by name and year, so they miss such an item. Movies go by the title without hyphens,
+    series by the title as written. If the folder's name has no title, year and TMDB id, that is the only issue.
+    """
+    folder = F.try_element_at(P.segments(F.col("path")), F.lit(-1))
+    titled = extract_titles(
+        items.filter(F.col("item_type").isin("Movie", "Series"))
+        .select("item_id", "item_type", "name", "production_year", F.col("provider_ids")["Tmdb"].alias("tmdb"), folder.alias("folder")),
+        "folder", skip_col=None)
+    name = F.when(F.col("item_type") == "Movie", F.col("title")).otherwise(F.col("title_raw"))
+    parsed = F.col("title_raw").isNotNull()
+
+    def issue(holds: Column, kind: str, expected: Column, found: Column) -> Column:
+        return F.when(holds, F.struct(F.lit(kind).alias("issue"), expected.cast("string").alias("expected"),
+                                      found.cast("string").alias("found")))
+
+    issues = F.array_compact(F.array(
+        issue(~parsed, "folder", F.lit(None), F.col("folder")),
+        issue(parsed & ~name.eqNullSafe(F.col("name")), "name", name, F.col("name")),
+        issue(parsed & ~F.coalesce(F.col("production_year") == F.col("year").try_cast("int"), F.lit(False)), "year",
+              F.col("year"), F.col("production_year")),
+        issue(parsed & (F.col("tmdb") != F.col("tmdb_id")), "tmdb", F.col("tmdb_id"), F.col("tmdb"))))
+    return titled.select("item_id", F.inline(issues))
+
+
 # Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark operators.
 CATALOG_AUDIT_SQL = """
 WITH p AS (
@@ -231,3 +258,21 @@ changes AS (
 )
 SELECT * FROM changes WHERE before IS DISTINCT FROM after
 """
+
+MISNAMED_ITEMS_SQL = f"""
+WITH i AS (
+  SELECT *, list_filter(string_split(path, '/'), lambda x: x <> '')[-1] AS folder, provider_ids['Tmdb'] AS tmdb
+  FROM catalog_items WHERE item_type IN ('Movie', 'Series')
+),
+t AS (
+  SELECT *, regexp_extract(folder, '{_TITLE_SQL}', 1) AS raw, regexp_extract(folder, '{_TITLE_SQL}', 2) AS year,
+    regexp_extract(folder, '{_TITLE_SQL}', 3) AS tmdb_id
+  FROM i WHERE regexp_matches(folder, '{_TITLE_SQL}')
+),
+n AS (SELECT *, if(item_type = 'Movie', replace(raw, '-', ''), raw) AS title FROM t)
+SELECT item_id, 'folder' AS issue, NULL AS expected, folder AS found FROM i WHERE item_id NOT IN (SELECT item_id FROM t)
+UNION ALL SELECT item_id, 'name', title, name FROM n WHERE title IS DISTINCT FROM name
+UNION ALL SELECT item_id, 'year', year, CAST(production_year AS VARCHAR) FROM n
+  WHERE production_year IS DISTINCT FROM TRY_CAST(year AS INTEGER)
+UNION ALL SELECT item_id, 'tmdb', tmdb_id, tmdb FROM n WHERE tmdb <> tmdb_id
+"""

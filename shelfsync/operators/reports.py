@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfsync.functions import paths as P
 from shelfsync.functions.text import readable_size
 from shelfsync.operators.inventory import TITLE_PATTERN, accepted
-from shelfsync.operators.uploads import LABELLED_FILES_SQL, _TITLE_SQL, _staged_sql, queue_summary
+from shelfsync.operators.uploads import (
+    _MEDIA_SQL, _TITLE_SQL, LABELLED_FILES_SQL, _staged_sql, _waits_sql, is_large, queue_summary,
+)
 from shelfsync.policy import DEFAULT_POLICY, TIB, Policy
 
 
@@ -125,6 +127,26 @@ def affected_titles(purge: DataFrame, links: DataFrame, current: DataFrame) -> D
     return media.join(paths, "path", "left_semi").select("label").distinct()
 
 
+def upload_forecast(files: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per hour from now on: files and bytes that become due for upload, and the space that then remains.
+
+    ``files`` are staged files after ``advance_ledger``. Files that no wait binds are due now: exhausted ones, small
+    ones and those that aren't media. Each hard link counts, since each is uploaded. ``free_after`` falls below zero
+    where the account is too small, and is null if no account has the cloud library's top folder as its root.
+    """
+    waits = ~F.coalesce("exhausted", F.lit(False)) & (F.col("kind") == "media") & is_large(policy)
+    left = F.greatest(F.col("effective_wait_hours") - F.col("age_hours"), F.lit(0))
+    due = (files.filter(~F.col("in_cloud") & (F.col("state") != "rescrape"))
+           .groupBy(F.when(waits, left).otherwise(0).cast("long").alias("due_in_hours"))
+           .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes")))
+    top = "/" + policy.roots.cloud.strip("/").split("/")[0]
+    free = accounts.filter(F.col("root") == top).agg(F.min_by("free_bytes", "account_id").alias("free"))
+    # One row for each hour of a wait is left here, so that one task can add them up.
+    so_far = F.sum("bytes").over(Window.orderBy("due_in_hours"))
+    return (due.withColumn("bytes_so_far", so_far).join(F.broadcast(free), how="cross")
+            .select("due_in_hours", "files", "bytes", "bytes_so_far", (F.col("free") - F.col("bytes_so_far")).alias("free_after")))
+
+
 # Reference SQL (DuckDB dialect) over the snapshot tables, used to test the Spark operators.
 STORAGE_REPORT_SQL = """
 WITH a AS (
@@ -220,3 +242,17 @@ UNION ALL SELECT 9, 'library_size', {_readable_sql("b")} FROM j
 UNION ALL SELECT 10, 'library_files', CAST(f AS VARCHAR) FROM j
 UNION ALL SELECT 11, 'library_folders', CAST(d AS VARCHAR) FROM j
 """
+
+UPLOAD_FORECAST_SQL = f"""
+WITH {_staged_sql()}, {LABELLED_FILES_SQL}, {_waits_sql()},
+due AS (
+  SELECT size_bytes, CASE WHEN NOT exhausted AND ext IN {_MEDIA_SQL} AND size_bytes > 10485760
+    THEN greatest(effective_wait_hours - age_hours, 0) ELSE 0 END AS due_in_hours
+  FROM subsets WHERE NOT in_cloud AND state <> 'rescrape'
+),
+hours AS (SELECT due_in_hours, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes FROM due GROUP BY 1)
+SELECT *, CAST((SELECT sum(size_bytes) FROM due WHERE due.due_in_hours <= hours.due_in_hours) AS BIGINT) AS bytes_so_far,
+  (SELECT free_bytes FROM storage_accounts WHERE root = '/netdisk(acct01)' ORDER BY account_id LIMIT 1)
+    - CAST((SELECT sum(size_bytes) FROM due WHERE due.due_in_hours <= hours.due_in_hours) AS BIGINT) AS free_after
+FROM hours
+"""

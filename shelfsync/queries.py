@@ -278,6 +278,12 @@ def storage_report(spark: SparkSession, folder: str) -> DataFrame:
     return rp.storage_report(r.scan, r.snap.storage_accounts, r.policy)
 
 
+def upload_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """When the waiting files become due for upload, and whether the cloud account has room for them."""
+    r = _run(spark, folder)
+    return rp.upload_forecast(r.advanced, r.snap.storage_accounts, r.policy)
+
+
 def daily_storage_digest(spark: SparkSession, folder: str) -> DataFrame:
     r = _run(spark, folder)
     return rp.daily_storage_digest(r.scan, r.snap.storage_accounts, r.snap.upload_tasks, r.policy)
@@ -312,6 +318,11 @@ def catalog_audit(spark: SparkSession, folder: str) -> DataFrame:
     return au.catalog_audit(snap.file_listing, snap.catalog_items)
 
 
+def misnamed_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Media-server items whose name, year or TMDB id differs from their title folder's."""
+    return au.misnamed_items(Snapshot(spark, folder).catalog_items)
+
+
 def upload_wait_report(spark: SparkSession, folder: str) -> DataFrame:
     return au.upload_wait_report(Snapshot(spark, folder).upload_observations)
 

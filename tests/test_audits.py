@@ -2,8 +2,8 @@
 
 from datetime import datetime, timezone
 
-from shelfsync.operators import audits, history
-from shelfsync.schemas import FILE_LISTING, LIBRARY_SNAPSHOTS, TORRENTS
+from shelfsync.operators import audits, history, reports
+from shelfsync.schemas import CATALOG_ITEMS, FILE_LISTING, LIBRARY_SNAPSHOTS, TORRENTS
 
 ROOT = "/netdisk(acct01)/media"
 
@@ -52,3 +52,28 @@ def test_gaps_are_runs_of_episodes_that_no_store_holds(spark):
                             episode("cloud", ROOT, "t S01E05.nfo"), episode("cloud", ROOT, "t S02E01.mkv")])
     got = {tuple(r) for r in audits.episode_gaps(files).collect()}
     assert got == {("a/b/t", 1, 1, 2, 2), ("a/b/t", 1, 5, 6, 2)}
+
+
+def test_items_are_held_against_their_title_folder(spark):
+    items = [("m1", "AB", 2020, "Movie", {"Tmdb": "7"}, "/x/A-B (2020) {tmdb=7}/"), ("m2", "A-B", None, "Movie", {"Tmdb": "8"}, "/x/A-B (2020) {tmdb=7}"),
+             ("s1", "A-B", 2021, "Series", None, "/x/A-B (2020) {tmdb=7}"), ("s2", "A ", 2020, "Series", {"Tmdb": None}, "/x/A (2020) {tmdb=7}"),
+             ("m3", "A", None, "Movie", None, "/x/A"), ("e1", "A", None, "Episode", None, "/x/A"), ("m4", "A", 2020, "Movie", {}, "/")]
+    rows = spark.createDataFrame([(*i, 1, None) for i in items], CATALOG_ITEMS)
+    assert {tuple(r) for r in audits.misnamed_items(rows).collect()} == {
+        ("m2", "name", "AB", "A-B"), ("m2", "year", "2020", None), ("m2", "tmdb", "7", "8"), ("s1", "year", "2020", "2021"),
+        ("s2", "name", "A", "A "), ("m3", "folder", None, "A"), ("m4", "folder", None, None)}
+
+
+def test_forecast_adds_up_what_becomes_due(spark):
+    big = 20 << 20
+    files = spark.createDataFrame(
+        [(False, "paused", "media", big, 9, 2, False), (False, "paused", "media", big, 5, 30, False), (False, "error", "media", big, None, 2, True),
+         (False, "metadata", "sidecar", 5, 9, 2, False), (False, "paused", "media", 10 << 20, 9, 2, False),
+         (True, "uploaded", "media", big, 9, 2, False), (False, "rescrape", "media", big, 9, 2, False)],
+        "in_cloud boolean, state string, kind string, size_bytes long, effective_wait_hours long, age_hours long, exhausted boolean")
+    accounts = spark.createDataFrame([("b", "/netdisk(acct01)", 1), ("a", "/netdisk(acct01)", big), ("0", "/other", 5)],
+                                     "account_id string, root string, free_bytes long")
+    now = 2 * big + (10 << 20) + 5
+    got = sorted(tuple(r) for r in reports.upload_forecast(files, accounts).collect())
+    assert got == [(0, 4, now, now, big - now), (7, 1, big, now + big, -now)]
+    assert {r.free_after for r in reports.upload_forecast(files, accounts.filter("root = '/other'")).collect()} == {None}
