@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsync import jobs
 from shelfsync.policy import DEFAULT_POLICY
+from shelfsync.schemas import FILE_LISTING
 from shelfsync.sources.checkpoints import checkpoint_dir
 from shelfsync.sources.ledger import ledger_carry_over, read_ledger
 
@@ -149,7 +150,7 @@ def test_read_listing_walks_a_tree(spark):
     os.link(movie, staged)
     os.symlink(staged, os.path.join(stage, "电影", "link.mkv"))
     rows = {r["path"]: r for r in read_listing(spark, {"staging": stage, "downloads": dl}).collect()}
-    deep = read_listing(spark, {"staging": stage, "downloads": dl}, split_depth=1).collect()
+    deep = read_listing(spark, {"staging": stage, "downloads": dl}, share=1).collect()
     assert sorted(r["path"] for r in deep) == sorted(rows)
     assert len(rows) == 8
     assert rows[staged]["size_bytes"] == 100 and rows[staged]["nlink"] == 2
@@ -160,6 +161,30 @@ def test_read_listing_walks_a_tree(spark):
     assert rows[movie]["store"] == "downloads"
 
 
+def test_read_listing_spreads_one_large_folder(spark):
+    from shelfsync.sources.listing import _walk, read_listing
+    base = tempfile.mkdtemp(prefix="listing-")
+    hot = os.path.join(base, "a", "b")
+    for i in range(40):
+        os.makedirs(os.path.join(hot, f"t{i}", "s"))
+        for j in range(5):
+            open(os.path.join(hot, f"t{i}", "s", f"f{j}"), "w").close()
+    expected = {base} | {os.path.join(folder, n) for folder, dirs, files in os.walk(base) for n in dirs + files}
+    got = read_listing(spark, {"staging": base}, share=30)
+    assert sorted(r["path"] for r in got.collect()) == sorted(expected)
+    assert got.schema.names == FILE_LISTING.names and got.select("scanned_at").distinct().count() == 1
+    rows = list(_walk(iter([("staging", base)]), {base}, 30))
+    assert sum(not r[-1] for r in rows) <= 36 and sum(r[-1] for r in rows) >= 10
+    assert read_listing(spark, {}).count() == 0
+
+
+def test_read_listing_refuses_a_missing_store(spark):
+    from shelfsync.sources.listing import read_listing
+    base = tempfile.mkdtemp(prefix="listing-")
+    with pytest.raises(Exception, match="No such file"):
+        read_listing(spark, {"staging": base, "cloud": os.path.join(base, "gone")}).count()
+
+
 def test_storage_digest_job_reports_an_empty_queue(spark, sf0001):
     from shelfsync.schemas import UPLOAD_TASKS
     snap = tempfile.mkdtemp(prefix="digest-snapshot-")
