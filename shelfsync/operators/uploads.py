@@ -26,23 +26,25 @@ def mark_in_cloud(staged: DataFrame, scan: DataFrame) -> DataFrame:
         .withColumn("in_cloud", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
 
 
-def _task_candidates(tasks: DataFrame, root: str) -> DataFrame:
-    """Every substring of source_path or dest_path that starts where ``root`` occurs.
+def _containing_tasks(staged: DataFrame, tasks: DataFrame, root: str) -> DataFrame:
+    """``_k`` (a cloud path), ``task_seq`` and ``status`` of every task whose source or destination contains that path.
 
-    A cloud path always starts with the cloud root, so a task contains a cloud
-    path exactly when one of these candidates equals it. This turns the
-    substring test into an equi-join whose size grows with path length only.
+    A cloud path starts with ``root``. So from each place where a task's text has the root, only the pieces as long as
+    some cloud path are hashed, and hashes are joined. The texts themselves then decide.
     """
-    n = len(root)
-    out = []
-    for field in ("source_path", "dest_path"):
-        f = F.col(field)
-        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.length(f) - n + 1, F.lit(1))),
-                          lambda i: F.substring(f, i, n) == F.lit(root))
-        cands = F.flatten(F.transform(starts, lambda p: F.transform(
-            F.sequence(p + n - 1, F.length(f)), lambda e: F.substring(f, p, e - p + 1))))
-        out.append(tasks.select(F.explode(cands).alias("cand"), "task_seq", "status"))
-    return out[0].unionByName(out[1])
+    wanted = staged.select(F.col("cloud_path").alias("_k")).distinct()
+    # One row; its array has at most as many numbers as the longest path has characters.
+    lengths = wanted.agg(F.collect_set(F.length("_k")).alias("lengths"))
+    text = F.col("text")
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.length(text) - len(root) + 1, F.lit(1))),
+                      lambda i: F.substring(text, i, len(root)) == root)
+    pieces = F.flatten(F.transform(starts, lambda i: F.transform(
+        F.filter("lengths", lambda n: i + n - 1 <= F.length(text)), lambda n: F.xxhash64(F.substring(text, i, n)))))
+    hashed = (tasks.select("task_seq", F.explode(F.array("source_path", "dest_path")).alias("text")).filter(text.contains(root))
+              .join(F.broadcast(lengths), how="cross").select("task_seq", F.explode(F.array_distinct(pieces)).alias("_h")))
+    likely = wanted.withColumn("_h", F.xxhash64("_k")).join(hashed, "_h").select("_k", "task_seq").distinct()
+    holds = F.col("source_path").contains(F.col("_k")) | F.col("dest_path").contains(F.col("_k"))
+    return likely.join(tasks, "task_seq").filter(holds).select("_k", "task_seq", "status")
 
 
 def attach_upload_status(staged: DataFrame, tasks: DataFrame, match: str = "exact",
@@ -51,7 +53,7 @@ def attach_upload_status(staged: DataFrame, tasks: DataFrame, match: str = "exac
     if match == "exact":
         keyed = tasks.select(F.col("dest_path").alias("_k"), "task_seq", "status")
     elif match == "contains":
-        keyed = _task_candidates(tasks, policy.roots.cloud).withColumnRenamed("cand", "_k")
+        keyed = _containing_tasks(staged, tasks, policy.roots.cloud)
     else:
         raise ValueError(f"match must be exact or contains, not {match!r}")
     first = keyed.groupBy("_k").agg(F.min(F.struct("task_seq", "status")).alias("_t"))

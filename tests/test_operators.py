@@ -3,6 +3,7 @@
 Every input here is made up for the test: invented paths, titles, trackers and tasks.
 """
 
+import random
 from datetime import datetime
 
 import pytest
@@ -397,3 +398,19 @@ def test_the_reconcile_plan_does_not_contradict_itself(spark, sf001):
     assert all(s.startswith("http://") for t, s in rows["create"].items() if t.endswith(".strm"))
     phase = {r["action"]: r["phase"] for r in plan.select("action", "phase").distinct().collect()}
     assert phase.get("cancel_purge", 0) < phase["purge"] < phase["create"]
+
+
+def test_tasks_that_contain_a_cloud_path(spark):
+    root, rng = "/netdisk(acct01)/media", random.Random(3)
+    def tail():
+        return "".join(rng.choice("ab/é𝄞") for _ in range(rng.randint(0, 5)))
+    paths = [root + "/" + tail() for _ in range(60)] + [root]
+    def text():
+        return rng.choice([None, "", tail(), "/x" + rng.choice(paths) + tail(), rng.choice(paths) + rng.choice(paths)])
+    tasks = [(i, text(), text(), rng.choice(["Pause", None])) for i in range(80)]
+    first = {p: next(((i, status) for i, a, b, status in tasks if p in (a or "") or p in (b or "")), (None, None)) for p in paths}
+    got = up.attach_upload_status(
+        spark.createDataFrame([(p,) for p in paths], "cloud_path string"),
+        spark.createDataFrame(tasks, "task_seq long, source_path string, dest_path string, status string"), match="contains").collect()
+    assert len(got) == len(paths) and {r.cloud_path: (r.task_seq, r.status) for r in got} == first
+    assert len(set(first.values())) > 5
