@@ -17,11 +17,12 @@ Shared lengths are checked against the bytes themselves, so a hash collision can
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.llm.common import KEY, read_corpus, release_memory, with_text_key, without
@@ -29,10 +30,8 @@ from shelfsync.llm.lattice import BASE, range_hashes
 from shelfsync.sources.checkpoints import write_shared_table
 
 LENGTH = 200
-#: Anchors that one sorting task takes on.
+#: Anchors that one sorting task takes on. Grams that occur more often are divided by more of the text around them.
 BUCKET = 20_000
-#: Grams that occur more often are not sorted in one task: their strings are counted one by one instead.
-CROWD = 100_000
 #: Results up to about this size are broadcast to the documents; larger ones are joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 PORTION = 750_000
@@ -142,14 +141,16 @@ class Suffixes:
         return order, np.array([agree(strings[order[i - 1]], strings[order[i]]) if place[i] else -1 for i in range(len(order))])
 
 
-def repeated_strings(gram: np.ndarray, left: list[bytes], right: list[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def repeated_strings(gram: np.ndarray, left: list[bytes], right: list[bytes], copies: np.ndarray, length: int,
+                     low: np.ndarray | int = 0, high: np.ndarray | int | None = None) -> tuple[np.ndarray, ...]:
     """Runs of repeated strings around anchors, as (row, first start, last start), with starts relative to the anchor.
 
     ``gram`` must ascend. ``right`` starts at the anchor, ``left`` ends before it; ``copies`` counts equal texts.
+    Only strings that start ``low`` to ``high`` bytes before a row's anchor count.
     """
     reach = length - gram_size(length)
     after, before = Suffixes(right, length), Suffixes([s[::-1] for s in left], reach)
-    n = len(gram)
+    n, high = len(gram), reach if high is None else high
     sorted_ = [s.sort(gram) for s in (after, before)]
 
     def classes(side: int, depth: int) -> np.ndarray:
@@ -161,7 +162,7 @@ def repeated_strings(gram: np.ndarray, left: list[bytes], right: list[bytes], co
 
     repeated = np.zeros((n, reach + 3), dtype=bool)  # column s + 1 is the string that starts reach - s bytes before the anchor
     for back in range(reach + 1):
-        fits = np.flatnonzero((before.size >= back) & (after.size >= length - back))
+        fits = np.flatnonzero((before.size >= back) & (after.size >= length - back) & (low <= back) & (back <= high))
         both = classes(0, length - back)[fits] * (n + 1) + classes(1, back)[fits]
         ranked = np.argsort(both)
         same = np.flatnonzero(both[ranked][1:] == both[ranked][:-1])
@@ -173,7 +174,7 @@ def repeated_strings(gram: np.ndarray, left: list[bytes], right: list[bytes], co
     return row, first - reach, last - 1 - reach
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, crowd: int = CROWD) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET) -> DataFrame:
     """Byte ranges of repeated strings: the text's key and ``spans``, for each distinct text that has any. Ranges may overlap."""
     keyed = with_text_key(docs.select("text"))
     reach = length - gram_size(length)
@@ -189,7 +190,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
     key = ", ".join(f"{k} long" for k in KEY)
     found = keyed.mapInArrow(anchors, f"{key}, place int, gram long")
     # As a written table, its size is known, and a join that shuffles can split grams that very many rows share.
-    again = write_shared_table(found.groupBy("gram").count().filter("count > 1").select("gram", (F.col("count") > crowd).alias("crowded")), "grams")
+    again = write_shared_table(found.groupBy("gram").count().filter("count > 1").select("gram", (F.col("count") > bucket).alias("crowded")), "grams")
     places = lambda crowded: F.collect_set(F.when(F.col("crowded") == crowded, F.col("place")))
     # Copies of a text have the same anchors, so each place comes once for every copy.
     marks = (found.join(small_side(again, 32 * again.count()), "gram").groupBy(*KEY)
@@ -235,30 +236,50 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, cr
     spans = (surroundings("calm").withColumn("gram", gram).groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
              .applyInPandas(sort, f"{key}, {SPAN}"))
     if total["crowded"]:
-        spans = spans.unionByName(_count_strings(surroundings("crowded"), length))
+        spans = spans.unionByName(_sort_crowded(surroundings("crowded"), length, bucket))
     return spans.groupBy(*KEY).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def _count_strings(around: DataFrame, length: int) -> DataFrame:
-    """Repeated strings of crowded grams: each string is a key of its own, so no task gets them all.
+def _sort_crowded(around: DataFrame, length: int, bucket: int) -> DataFrame:
+    """Repeated strings at anchors whose gram occurs too often for one task.
 
-    Equal surroundings are taken apart once. A string may hold several anchors and then comes up once for
-    each, so it is compared at one anchor's place only.
+    Strings that start ``low`` to ``high`` bytes before their anchor all hold the text from ``low`` bytes before it to
+    ``length - high`` bytes after it. Only anchors that agree there can share such a string, so they are dealt by that text and
+    sorted like all others. Where too many agree, the range is halved, which makes the text longer. A range of one
+    value leaves nothing to sort: its text is the string.
     """
-    sides = [F.xxhash64("left", "right"), F.xxhash64(F.lit(1), "left", "right")]
-    around = around.withColumns({"side_1": sides[0], "side_2": sides[1]})
-    size = F.length("left")
-    string = lambda back: F.md5(F.concat(F.col("left").substr(size - back + 1, back), F.col("right").substr(F.lit(1), length - back)))
-    backs = F.filter(F.sequence(F.lit(0), size), lambda back: F.length("right") >= length - back)
-    strings = (around.groupBy("side_1", "side_2", "left", "right").agg(F.sum("count").alias("n"))
-               .select("side_1", "side_2", "n", F.explode(F.transform(backs, lambda b: F.struct(b.alias("back"), string(b).alias("string")))).alias("s"))
-               .select("side_1", "side_2", "n", "s.*"))
-    again = strings.groupBy("string", "back").agg(F.sum("n").alias("n")).filter("n > 1").select("string", "back")
-    order = Window.partitionBy("side_1", "side_2").orderBy("back")
-    runs = (strings.join(again, ["string", "back"]).withColumn("run", F.col("back") - F.row_number().over(order))
-            .groupBy("side_1", "side_2", "run").agg(F.min("back").alias("low"), F.max("back").alias("high")))
-    return around.join(runs, ["side_1", "side_2"]).select(
-        *KEY, (F.col("place") - F.col("high")).alias("start"), (F.col("place") - F.col("low") + length).alias("end"))
+    sides, runs = ["side_1", "side_2"], "side_1 long, side_2 long, first long, last long"
+    around = around.withColumns({"side_1": F.xxhash64("left", "right"), "side_2": F.xxhash64(F.lit(1), "left", "right")}).checkpoint()
+
+    def sort(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("key", kind="stable")
+        found, first, last = repeated_strings(rows["key"].to_numpy(), rows["left"].tolist(), rows["right"].tolist(), rows["n"].to_numpy(),
+                                              length, rows["low"].to_numpy(), rows["high"].to_numpy())
+        release_memory()
+        return pd.DataFrame({**{side: rows[side].to_numpy()[found] for side in sides}, "first": first, "last": last})
+
+    found = []
+    # Equal surroundings are sorted once, and repeat each other.
+    waiting = around.groupBy(*sides, "left", "right").agg(F.sum("count").alias("n")).withColumns(
+        {"low": F.lit(0).cast("long"), "high": F.lit(length - gram_size(length)).cast("long")}).checkpoint()
+    while size := waiting.count():
+        rows = waiting.withColumn("text", F.expr(f"substring(left, int(length(left) - low + 1), int(low)) || substring(right, 1, int({length} - high))"))
+        rows = rows.withColumn("key", F.xxhash64("low", "high", "text"))
+        crowded = rows.groupBy("key").count().filter(F.col("count") > bucket).select("key").checkpoint()
+        crowded = small_side(crowded, 16 * crowded.count())
+        found.append(rows.join(crowded, "key", "left_anti").drop("text")
+                     .groupBy(F.pmod("key", F.lit(-(-size // bucket))).alias("bucket")).applyInPandas(sort, runs))
+        rows = rows.join(crowded, "key", "left_semi")
+        strings = rows.filter("low = high")
+        again = strings.groupBy("low", "text").agg(F.sum("n").alias("n")).filter("n > 1").select("low", "text").checkpoint()
+        found.append(strings.join(small_side(again, 2 * length * again.count()), ["low", "text"], "left_semi")
+                     .select(*sides, (-F.col("low")).alias("first"), (-F.col("low")).alias("last")))
+        halves = F.expr("array(named_struct('low', low, 'high', (low + high) div 2), named_struct('low', (low + high) div 2 + 1, 'high', high))")
+        waiting = (rows.filter("low < high").select(*sides, "left", "right", "n", F.inline(halves))
+                   .filter(f"length(left) >= low AND length(right) >= {length} - high").checkpoint())
+    repeated = reduce(DataFrame.unionByName, found).checkpoint()
+    return around.join(small_side(repeated, 40 * repeated.count()), sides).select(
+        *KEY, (F.col("place") + F.col("first")).cast("int").alias("start"), (F.col("place") + F.col("last") + length).cast("int").alias("end"))
 
 
 def small_side(df: DataFrame, size: int) -> DataFrame:
@@ -282,7 +303,7 @@ def cut_runs(data: bytes, edges: list[int]) -> bytes:
     return b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])])
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET, crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET) -> DataFrame:
     """Add ``kept`` (the bytes that are not repeated), ``n_bytes`` and ``n_spans`` (runs removed) to every row.
 
     Every occurrence of a repeated string goes, the first one too. A null text is empty. Texts below ``length``
@@ -292,7 +313,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, bucket: int = BUCKET,
     def merge(ranges: pd.Series) -> pd.Series:
         return pd.Series([[edge for run in merge_spans(r) for edge in run] for r in ranges], dtype=object)
 
-    runs = find_repeats(docs, length, bucket, crowd).select(*KEY, merge("spans").alias("_runs")).checkpoint()
+    runs = find_repeats(docs, length, bucket).select(*KEY, merge("spans").alias("_runs")).checkpoint()
     size = runs.agg(F.count("*"), F.sum(F.size("_runs"))).first()
     kept = without(docs, "kept", "n_bytes", "n_spans")
     rows = with_text_key(kept).join(small_side(runs, 40 * size[0] + 4 * (size[1] or 0)), KEY, "left")

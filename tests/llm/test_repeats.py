@@ -32,11 +32,11 @@ def corpus():
     return texts
 
 
-@pytest.mark.parametrize("crowd", [20_000, 3])
-def test_equals_brute_force(spark, crowd):
+@pytest.mark.parametrize("bucket", [20_000, 50, 3])
+def test_equals_brute_force(spark, bucket):
     texts = corpus()
     frame = spark.createDataFrame([(i, t, "s", None, None) for i, t in enumerate(texts)], SCHEMA)
-    found = {r["doc_id"]: r for r in R.remove_repeats(frame, 20, bucket=50, crowd=crowd).collect()}
+    found = {r["doc_id"]: r for r in R.remove_repeats(frame, 20, bucket=bucket).collect()}
     assert len(found) == len(texts)
     for i, (kept, runs) in enumerate(brute_force(texts, 20)):
         assert (bytes(found[i]["kept"]), found[i]["n_spans"]) == (kept, runs), texts[i]
