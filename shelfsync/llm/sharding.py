@@ -18,6 +18,8 @@ from shelfsync.llm.common import read_corpus, without
 
 TABLE_SIZE = 65_537
 SHARDS = tuple(f"shard-{i:03d}" for i in range(128))
+#: Rows of a shard that one task takes on, on average.
+TASK_ROWS = 200_000
 
 
 def fill_slots(shards: Sequence[str], size: int = TABLE_SIZE) -> list[int]:
@@ -64,10 +66,17 @@ def assign_shards(df: DataFrame, key: str, shards: Sequence[str] = SHARDS, size:
             .select(*rows.columns, "slot", "shard"))
 
 
-def move_to_shards(df: DataFrame, key: str, shards: Sequence[str] = SHARDS, size: int = TABLE_SIZE) -> DataFrame:
-    """``assign_shards``, with whole rows moved together: partition i holds the rows of the i-th shard and no others."""
+def move_to_shards(df: DataFrame, key: str, shards: Sequence[str] = SHARDS, size: int = TABLE_SIZE, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``assign_shards``, with whole rows moved together: no partition holds rows of two shards.
+
+    Every shard gets the same number of partitions, in the order of ``shards``: one, or more where it has over ``task_rows``
+    rows on average. Within a shard, rows are spread by all their columns, so rows that share a key are too.
+    """
+    parts = max(1, -(-df.count() // (len(shards) * task_rows)))
     number = F.array_position(F.array(*[F.lit(s) for s in shards]), F.col("shard")) - 1
-    return assign_shards(df, key, shards, size).repartitionById(len(shards), number.cast("int"))
+    spread = F.pmod(F.xxhash64(F.lit(1), *[F.col(f"`{c}`") for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]), F.lit(parts))
+    placed = assign_shards(df, key, shards, size)
+    return placed.repartitionById(len(shards) * parts, (number * parts + (spread if parts > 1 else 0)).cast("int"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

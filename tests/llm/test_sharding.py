@@ -1,9 +1,10 @@
+import hashlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsync.llm.sharding import assign_shards, fill_slots, shard_documents, SHARDS
+from shelfsync.llm.sharding import assign_shards, fill_slots, move_to_shards, shard_documents, SHARDS
 from tests.llm.rows import SCHEMA, odd_documents
 
 
@@ -45,3 +46,24 @@ def test_whole_documents_move_to_their_shard(spark, tmp_path):
     assert placed.columns == [*docs.columns, "slot", "shard"]
     assert placed.select(docs.columns).exceptAll(docs).count() == 0 and placed.count() == docs.count()
     assert all(SHARDS[r["at"]] == r["shard"] for r in placed.select("shard", F.spark_partition_id().alias("at")).collect())
+
+
+def test_a_large_shard_has_several_tasks(spark):
+    rows = spark.range(400).select(F.lit(7).alias("key"), "id")
+    placed = move_to_shards(rows, "key", ["a", "b"], 101, task_rows=50).withColumn("at", F.spark_partition_id()).collect()
+    assert sorted(r["id"] for r in placed) == list(range(400))
+    assert len({r["at"] for r in placed}) == 4 and {"ab"[r["at"] // 4] for r in placed} == {r["shard"] for r in placed}
+
+
+def test_slots_follow_the_turns_of_the_shards():
+    def preferences(name, size):
+        digest = hashlib.sha256(name.encode()).digest()
+        start, step = int.from_bytes(digest[:8], "big") % size, int.from_bytes(digest[8:16], "big") % (size - 1) + 1
+        return [(start + i * step) % size for i in range(size)]
+
+    names, size = ["a", "b", "c"], 31
+    owner = {}
+    for turn in range(size):
+        i = turn % len(names)
+        owner[next(slot for slot in preferences(names[i], size) if slot not in owner)] = i
+    assert fill_slots(names, size) == [owner[slot] for slot in range(size)]
