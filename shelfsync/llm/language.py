@@ -23,8 +23,6 @@ from shelfsync.llm.lattice import Lattice, Vocabulary
 UNKNOWN = "und"
 #: Documents of each language that the models are fitted on.
 SAMPLE = 400
-#: Parts that the documents of a language are ranked in before the best of all parts are.
-PARTS = 256
 ROUNDS = 4
 #: Expected count that every piece starts with in every language.
 PRIOR = 0.1
@@ -102,10 +100,14 @@ def train(labelled: DataFrame, vocabulary_file: str, sample: int = SAMPLE) -> La
     Rows without text or language teach nothing; if no row is left, there are no models.
     """
     usable = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("pick"))
-    picks = usable.select("lang", "pick", F.pmod("pick", F.lit(PARTS)).alias("part")).distinct()
-    # Of each part no more than the sample can be among the first of a language, so the last task has a fixed size.
-    for group in (["lang", "part"], ["lang"]):
-        picks = picks.withColumn("at", F.row_number().over(Window.partitionBy(*group).orderBy("pick"))).filter(F.col("at") <= sample)
+    # The top ten bits of the hash cut each language into ranges. Their counts tell which ranges the sample lies in,
+    # and only those are ranked.
+    picks = usable.select("lang", "pick", F.shiftright("pick", 54).alias("range")).distinct().checkpoint()
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("range")) - F.col("count")
+    ranges = picks.groupBy("lang", "range").count().withColumn("before", before).filter(F.col("before") < sample)
+    order = Window.partitionBy("lang").orderBy("pick")
+    picks = (picks.join(F.broadcast(ranges.select("lang", "range")), ["lang", "range"], "left_semi")
+             .withColumn("at", F.row_number().over(order)).filter(F.col("at") <= sample))
     rows = usable.join(F.broadcast(picks), ["lang", "pick"], "left_semi").dropDuplicates(["lang", "pick"]).collect()
     if not rows:
         return None
