@@ -331,6 +331,14 @@ def test_orphan_links(spark):
                    ("symlink", "A/a.nfo"): "dangling"}
 
 
+def test_orphan_links_derives_each_target_once(spark):
+    scan = _scan(spark, [("cloud", "/netdisk(acct01)/media/A/a.mkv", False), ("strm", "/mnt/pool/link/strm/A/a.strm", False)])
+    plan = lk.orphan_links(scan)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" in plan
+    # A filter that holds the rule for a target would apply it to every cloud file once more.
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_" in line]
+
+
 def test_plan_cleanup_prunes_only_emptied_parents(spark):
     h = "/mnt/pool/dl/hlink/电影/国产/T"
     scan = _scan(spark, [
