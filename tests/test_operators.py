@@ -422,3 +422,26 @@ def test_tasks_that_contain_a_cloud_path(spark):
         spark.createDataFrame(tasks, "task_seq long, source_path string, dest_path string, status string"), match="contains").collect()
     assert len(got) == len(paths) and {r.cloud_path: (r.task_seq, r.status) for r in got} == first
     assert len(set(first.values())) > 5
+
+
+def test_a_run_writes_only_what_its_plans_read(spark):
+    from types import SimpleNamespace
+
+    from shelfsync.plans.reconcile import ReconcileRun
+    snap = SimpleNamespace(spark=spark, file_listing=spark.createDataFrame([], FILE_LISTING))
+    with ReconcileRun(snap, materialize=True) as run:
+        assert run.scan.columns == inv.SCAN_COLUMNS
+
+
+def test_path_rules_agree_with_patterns(spark):
+    rng = random.Random(5)
+    p = F.col("p")
+    df = spark.createDataFrame([("".join(rng.choice("a./B\n字𝄞") for _ in range(rng.randint(0, 8))),) for _ in range(3000)]
+                               + [(None,)], "p string")
+    patterns = [
+        (P.parent_of(p), F.regexp_extract(p, r"(?s)^(.*)/[^/]*$", 1)),
+        (P.ext_of(p), F.when(p.rlike(r"(?s)^.+\.[^.]*$"), F.lower(F.regexp_extract(p, r"(?s)^.+\.([^.]*)$", 1)))),
+        (P.strip_ext(p), F.regexp_replace(p, r"(?s)(/[^/]*?[^/])\.[^./]*$", "$1")),
+    ]
+    for rule, pattern in patterns:
+        assert df.filter(~rule.eqNullSafe(pattern)).count() == 0
